@@ -1,0 +1,21 @@
+"""Joins against small catalogs.
+
+A catalog (loading jobs, declared vertex types) is broadcast only after its
+row count is checked against a bound; a larger one is joined by shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest catalog, in rows, that is broadcast to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with a catalog, broadcasting it when it has at most
+    ``max_rows`` rows (a cheap count of the catalog decides)."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on=on, how=how)
+    return big.join(small, on=on, how=how)
