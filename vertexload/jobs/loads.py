@@ -308,3 +308,19 @@ def stale_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     line_ids, _ = line_winners(spark, data_dir)
     mentioned = feed_ids.unionByName(line_ids.select("id")).filter(F.col("id").isNotNull())
     return stored(spark, data_dir).join(mentioned, "id", "left_anti").select("id", "name", "age", "loaded_at")
+
+
+STALE_VERTICES_SQL = """
+WITH dl AS (
+  SELECT DISTINCT ON (l.file_name, l.line_no) l.file_name, l.line_no, l.line, s.separator, s.header, s.positions
+  FROM person_lines l JOIN load_specs s ON s.job_name = regexp_extract(l.file_name, 'inbound/([^/]+)/', 1)
+  ORDER BY l.file_name, l.line_no),
+d AS (SELECT *, string_split(line, separator) AS pieces FROM dl WHERE NOT (header AND line_no = 1)),
+m AS (SELECT len(pieces) AS n_fields, list_max(positions) + 1 AS n_needed,
+             trim(pieces[positions[1] + 1], E' \\t\\r') AS k, trim(pieces[positions[3] + 1], E' \\t\\r') AS a FROM d),
+ok AS (SELECT TRY_CAST(k AS BIGINT) AS id FROM m
+       WHERE n_fields >= n_needed AND regexp_full_match(k, '[+-]?[0-9]+') AND TRY_CAST(k AS BIGINT) IS NOT NULL
+         AND (coalesce(a, '') = '' OR (regexp_full_match(a, '[+-]?[0-9]+') AND TRY_CAST(a AS BIGINT) IS NOT NULL)))
+SELECT id, name, age, loaded_at FROM vertex_person
+WHERE id NOT IN (SELECT id FROM person_feed WHERE id IS NOT NULL) AND id NOT IN (SELECT id FROM ok)
+"""

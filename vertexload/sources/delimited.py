@@ -70,9 +70,11 @@ def read_quoted(spark: SparkSession, path: str, schema: T.StructType, fmt: TextF
     """Read quoted-dialect records back into typed columns. A quoted line feed
     stays inside its record. With ``header`` the first record of each file is
     dropped, whatever it holds."""
+    opts = csv_options(fmt)
+    opts["emptyValue"] = ""
     return (
         spark.read.schema(schema)
-        .options(**csv_options(fmt))
+        .options(**opts)
         .option("header", str(header).lower())
         .option("enforceSchema", "true")
         .csv(path)
