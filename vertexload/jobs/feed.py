@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vertexload.functions.text import nfc_lower
 from vertexload.operators import feed as feed_ops
@@ -205,7 +206,7 @@ def write_feed_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed as Parquet partitioned by landing day and read it back."""
     target = new_work_dir(spark, "feed_by_day")
     write_partitioned_by_day(feed(spark, data_dir), target, "ingested_at", "ingest_day")
-    schema = feed(spark, data_dir).schema.add("ingest_day", "date")
+    schema = feed(spark, data_dir).schema.add("ingest_day", T.DateType())
     return spark.read.schema(schema).parquet(target)
 
 

@@ -324,3 +324,25 @@ ok AS (SELECT TRY_CAST(k AS BIGINT) AS id FROM m
 SELECT id, name, age, loaded_at FROM vertex_person
 WHERE id NOT IN (SELECT id FROM person_feed WHERE id IS NOT NULL) AND id NOT IN (SELECT id FROM ok)
 """
+
+
+LOAD_DELIMITED_FILES_SQL = """
+WITH dl AS (
+  SELECT DISTINCT ON (l.file_name, l.line_no) l.file_name, l.line_no, l.line, s.separator, s.header, s.positions
+  FROM person_lines l JOIN load_specs s ON s.job_name = regexp_extract(l.file_name, 'inbound/([^/]+)/', 1)
+  ORDER BY l.file_name, l.line_no),
+d AS (SELECT *, string_split(line, separator) AS pieces FROM dl WHERE NOT (header AND line_no = 1)),
+m AS (SELECT file_name, line_no, len(pieces) AS n_fields, list_max(positions) + 1 AS n_needed,
+             trim(pieces[positions[1] + 1], E' \\t\\r') AS k, pieces[positions[2] + 1] AS name,
+             trim(pieces[positions[3] + 1], E' \\t\\r') AS a FROM d),
+ok AS (SELECT file_name, line_no, TRY_CAST(k AS BIGINT) AS id, name,
+              CASE WHEN coalesce(a, '') = '' THEN NULL ELSE TRY_CAST(a AS BIGINT) END AS age FROM m
+       WHERE n_fields >= n_needed AND regexp_full_match(k, '[+-]?[0-9]+') AND TRY_CAST(k AS BIGINT) IS NOT NULL
+         AND (coalesce(a, '') = '' OR (regexp_full_match(a, '[+-]?[0-9]+') AND TRY_CAST(a AS BIGINT) IS NOT NULL))),
+w AS (SELECT id, name, age FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_name DESC, line_no DESC) AS rn FROM ok)
+      WHERE rn = 1)
+SELECT id, name, age FROM w
+UNION ALL
+SELECT id, name, age FROM vertex_person WHERE id NOT IN (SELECT id FROM w)
+"""
