@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 BATCH = ["write_id", "partition_id", "seq_no"]
 ATTEMPT = BATCH + ["attempt"]
-COMMITTED = F.col("status") == "committed"
+
+
+def committed():
+    return F.col("status") == "committed"
 
 
 def distinct_acks(acks: DataFrame) -> DataFrame:
@@ -34,12 +37,12 @@ def settle_batches(acks: DataFrame) -> DataFrame:
     return distinct_acks(acks).groupBy(*BATCH).agg(
         F.max("job_name").alias("job_name"),
         F.count(F.lit(1)).alias("n_attempts"),
-        F.count_if(COMMITTED).alias("n_committed"),
-        F.min(F.when(COMMITTED, attempt)).alias("_first_ok"),
+        F.count_if(committed()).alias("n_committed"),
+        F.min(F.when(committed(), attempt)).alias("_first_ok"),
         F.max(attempt).alias("_last"),
-        F.sum(F.when(COMMITTED, F.col("n_lines"))).alias("n_lines_committed"),
-        F.sum(F.when(COMMITTED, F.col("n_accepted"))).alias("n_accepted"),
-        F.sum(F.when(COMMITTED, F.col("n_rejected"))).alias("n_rejected"),
+        F.sum(F.when(committed(), F.col("n_lines"))).alias("n_lines_committed"),
+        F.sum(F.when(committed(), F.col("n_accepted"))).alias("n_accepted"),
+        F.sum(F.when(committed(), F.col("n_rejected"))).alias("n_rejected"),
         F.min("acked_at").alias("first_ack_at"),
         F.max("acked_at").alias("last_ack_at"),
     )
@@ -95,7 +98,7 @@ def reconcile_runs(acks: DataFrame) -> DataFrame:
 def reject_rate_by_day(acks: DataFrame) -> DataFrame:
     """Per loading job and calendar day of acknowledgement, over committed
     attempts: n_batches, n_lines, n_accepted, n_rejected and reject_rate."""
-    ok = distinct_acks(acks).filter(COMMITTED)
+    ok = distinct_acks(acks).filter(committed())
     daily = ok.groupBy("job_name", F.to_date("acked_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_batches"),
         F.sum("n_lines").alias("n_lines"),

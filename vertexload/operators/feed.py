@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from vertexload.operators.dedup import count_copies
 
-DAY = F.expr("INTERVAL 24 HOURS")
+
 
 
 def late_by(landed: str, changed: str):
     """True when a row landed more than 24 hours after its change."""
-    return F.col(landed) > F.col(changed) + DAY
+    return F.col(landed) > F.col(changed) + F.expr("INTERVAL 24 HOURS")
 
 
 def per_batch_metrics(

@@ -99,7 +99,7 @@ class BatchReplay:
             part = feed.filter((F.col(self.batch) >= F.lit(lo)) & (F.col(self.batch) <= F.lit(hi)))
             rejected = part.filter(F.col(self.key).isNull())
             quarantine_path = f"{self.state_dir}/quarantine/{tag}"
-            rejected.withColumn("reason", F.lit("missing_key")).write.partitionBy(self.batch).parquet(quarantine_path)
+            rejected.withColumn("reason", F.lit("missing_key")).write.parquet(quarantine_path)
             winners = latest_per_key(
                 part, self.key, [self.batch, *self.order_by, *self.attrs], keep=cols
             )
