@@ -69,7 +69,7 @@ class GraphCatalog:
     # tables ----------------------------------------------------------------
     def exists(self, graph: str, vertex_type: str) -> bool:
         return self.graph_exists(graph) and self.spark.catalog.tableExists(
-            _ident(vertex_type), self.namespace(graph)
+            f"`{self.namespace(graph)}`.`{_ident(vertex_type)}`"
         )
 
     def read(self, graph: str, vertex_type: str) -> DataFrame:
