@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Sketch size of distinct-count estimates: 2^14 buckets, about 0.8% error.
+LG_K = 14
 
 
 def describe_source(df: DataFrame) -> DataFrame:
@@ -26,17 +30,35 @@ def describe_source(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
-def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def sketchable(c, data_type: T.DataType):
+    """A column as a type the HLL sketch accepts: integers and strings as
+    they are, anything else through its (injective) string form."""
+    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return c.cast("bigint")
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        return c
+    return c.cast("string")
+
+
+def approx_distinct(c, data_type: T.DataType, lg_k: int = LG_K):
+    """Estimate of the distinct non-NULL values of a column from a mergeable
+    HyperLogLog sketch (2^lg_k buckets; relative error about 1.04 / 2^(lg_k/2))."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(sketchable(c, data_type), lg_k)), F.lit(0))
+
+
+def column_profile(df: DataFrame, lg_k: int = LG_K) -> DataFrame:
     """One row per column: ordinal, column_name, n_rows, n_null (exact) and
-    approx_distinct (HyperLogLog++ estimate of distinct non-NULL values).
+    approx_distinct (HyperLogLog estimate of distinct non-NULL values).
 
-    Everything comes from one aggregation with map-side combining; the
-    sketches are a few kilobytes per column whatever the table size.
+    Everything comes from one aggregation with map-side combining; each
+    sketch is a few kilobytes whatever the table size, and sketches merge
+    across tasks.
     """
     aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count(F.col(f"`{c}`")).alias(f"nn{i}"))
-        aggs.append(F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"d{i}"))
+    for i, f in enumerate(df.schema.fields):
+        col = F.col(f"`{f.name}`")
+        aggs.append(F.count(col).alias(f"nn{i}"))
+        aggs.append(approx_distinct(col, f.dataType, lg_k).alias(f"d{i}"))
     stats = df.agg(*aggs)
     rows = [
         F.struct(
@@ -62,9 +84,11 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: list[float], acc
     ).filter(F.col(f"{column}_q").isNotNull())
 
 
-def approx_distinct_by(df: DataFrame, group: str, column: str, name: str, rsd: float = 0.01) -> DataFrame:
-    """Per group, an estimate of the distinct non-NULL values of ``column``."""
-    return df.groupBy(group).agg(F.approx_count_distinct(column, rsd).alias(name))
+def approx_distinct_by(df: DataFrame, group: str, column: str, name: str, lg_k: int = LG_K) -> DataFrame:
+    """Per group, an estimate of the distinct non-NULL values of ``column``
+    (0 when all are NULL)."""
+    dt = df.schema[column].dataType
+    return df.groupBy(group).agg(approx_distinct(F.col(column), dt, lg_k).alias(name))
 
 
 def key_counts(df: DataFrame, key: str) -> DataFrame:
