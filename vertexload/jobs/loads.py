@@ -306,7 +306,9 @@ def stale_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored vertices that neither the feed nor the delimited files mention."""
     feed_ids = read_table(spark, data_dir, "person_feed").select("id")
     line_ids, _ = line_winners(spark, data_dir)
-    mentioned = feed_ids.unionByName(line_ids.select("id")).filter(F.col("id").isNotNull())
+    # Distinct first: a hot id is folded map-side instead of being shuffled
+    # once per feed row into one task.
+    mentioned = feed_ids.unionByName(line_ids.select("id")).filter(F.col("id").isNotNull()).distinct()
     return stored(spark, data_dir).join(mentioned, "id", "left_anti").select("id", "name", "age", "loaded_at")
 
 
