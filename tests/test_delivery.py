@@ -36,3 +36,25 @@ def test_each_delivery_has_its_own_write_id(spark, tmp_path):
     b = deliver_batches(spark, v, str(tmp_path), batch_rows=4)
     assert a != b
     assert read_delivered(spark, str(tmp_path), a).count() == 10
+
+
+def test_failed_batches_are_rebuilt_and_sent_again(spark, tmp_path):
+    from vertexload.plans.delivery import redeliver_failed
+
+    vertices = spark.range(0, 1000).select("id", F.concat(F.lit("P"), "id").alias("name"), (F.col("id") % 50).alias("age"))
+    target = str(tmp_path / "loader")
+    wid = deliver_batches(spark, vertices, target, batch_rows=100, partitions=3)
+    delivered = read_delivered(spark, target, wid)
+    # Made-up acknowledgements: batch (1, 2) failed twice, batch (2, 0) used all attempts.
+    failed = spark.createDataFrame(
+        [(wid, 3, 1, 2, "load_person", 100, 2), (wid, 3, 2, 0, "load_person", 100, 4)],
+        "write_id string, n_partitions int, partition_id int, seq_no long, job_name string, n_lines long, last_attempt int",
+    )
+    out = {(r["partition_id"], r["seq_no"]): r for r in
+           redeliver_failed(spark, vertices, failed, str(tmp_path / "again"), 100).collect()}
+    assert out[(1, 2)]["status"] == "committed" and out[(1, 2)]["final_attempt"] == 3
+    assert out[(2, 0)]["status"] == "exhausted" and out[(2, 0)]["n_lines_sent"] == 0
+    again = spark.read.text(str(tmp_path / "again")).filter("partition_id = 1 AND seq_no = 2 AND attempt = 3")
+    original = delivered.filter(F.col("batch_file").contains("partition_id=1/batch-00000002.txt"))
+    assert sorted(r[0] for r in again.select("value").collect()) == sorted(r[0] for r in original.select("line").collect())
+    assert again.count() == out[(1, 2)]["n_lines_sent"] > 0

@@ -153,3 +153,29 @@ def test_other_declared_types_load_through_the_string_form(spark):
     df = spark.createDataFrame([("1", "2.5", "true")], "k string, score string, ok string")
     out = coerce_types(df, vt)
     assert [tuple(r) for r in out.collect()] == [(1, 2.5, True)]
+
+
+def test_incompatible_source_stops_the_load_before_any_write(spark, work_dir):
+    catalog = GraphCatalog(spark, f"{work_dir}/wh", prefix="t_types_")
+    df = spark.createDataFrame([(1, "Ann", 2.5)], "id long, name string, age double")
+    with pytest.raises(ValueError):
+        load_vertices(catalog, df, SPEC)
+    assert not catalog.exists("g", "Person")
+
+
+def test_generated_sample_people(spark):
+    from vertexload.sources.parquet import generate_persons
+
+    df = generate_persons(spark, 1000)
+    assert df.agg(F.sum("id"), F.sum("age"), F.countDistinct("age")).first() == (500500, 39500, 40)
+    got = {r["id"]: (r["name"], r["age"]) for r in df.filter(F.col("id").isin(1, 39, 40, 1000)).collect()}
+    assert got == {1: ("Person_1", 21), 39: ("Person_39", 59), 40: ("Person_40", 20), 1000: ("Person_1000", 20)}
+
+
+def test_object_store_reader_path(spark, data_root, tmp_path):
+    from vertexload.sources.parquet import scan_object_store
+    from vertexload.specs import SourceSpec
+
+    src = SourceSpec(kind="object_store", uri=f"file://{data_root}/sf0.001/supplier.parquet",
+                     account="acct", account_key="made-up-key")
+    assert scan_object_store(spark, src).count() == spark.read.parquet(f"{data_root}/sf0.001/supplier.parquet").count()

@@ -11,7 +11,8 @@ from vertexload.functions.scalar import derive_cyclic_int, derive_label as label
 from vertexload.operators.mapping import key_as_attribute
 from vertexload.operators.profile import column_profile
 from vertexload.operators.schema import vertex_types
-from vertexload.plans.delivery import deliver_batches, read_delivered
+from vertexload.operators.acks import failed_batches
+from vertexload.plans.delivery import deliver_batches, read_delivered, redeliver_failed
 from vertexload.session import new_work_dir
 from vertexload.sources.delimited import QUOTED, RAW, encode_delimited, raw_conflict, read_quoted, write_headed_csv, write_records
 from vertexload.specs import PERSON
@@ -133,3 +134,21 @@ def roundtrip_documents_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROUNDTRIP_DOCUMENTS_QUOTED_SQL = "SELECT doc_id, text, n_chars FROM documents"
+
+
+def retry_failed_deliveries(spark: SparkSession, data_dir: str, batch_rows: int = 5000,
+                            max_attempts: int = 4) -> DataFrame:
+    """Deliver again every acknowledged batch that never committed.
+
+    The acknowledgements name batches of deterministic deliveries of the
+    stored vertices: a delivery's partition count is one more than its
+    greatest partition id, and ``batch_rows`` is the delivery batch size.
+    Each failed batch is rebuilt from the stored table and sent again until
+    it commits or has used ``max_attempts``.
+    """
+    acks = read_table(spark, data_dir, "load_stats")
+    parts = acks.groupBy("write_id").agg((F.max("partition_id") + 1).alias("n_partitions"))
+    failed = failed_batches(acks).join(parts, "write_id")
+    target = f"{new_work_dir(spark, 'redelivery')}/loader"
+    return redeliver_failed(spark, _stored(spark, data_dir).select(*VERTEX_COLUMNS), failed, target,
+                            batch_rows, max_attempts)

@@ -46,6 +46,25 @@ def map_positional(
     return df.select(*mapped, *[df[c] for c in carry if c not in attributes])
 
 
+def incompatible_attributes(df: DataFrame, positions: Sequence[int], vertex_type: VertexType) -> list[str]:
+    """Attributes whose mapped source column cannot load: an INT attribute
+    needs an integer of at most 64 bits or text (parsed strictly), a STRING
+    attribute needs text; a position past the source's width is missing."""
+    fields = df.schema.fields
+    bad = []
+    for p, attr in zip(positions, vertex_type.attributes):
+        if p >= len(fields):
+            bad.append(attr.name)
+            continue
+        src = fields[p].dataType
+        kind = attr.attr_type.upper()
+        if kind == "INT" and not isinstance(src, (*INTEGRAL, T.StringType)):
+            bad.append(attr.name)
+        elif kind == "STRING" and not isinstance(src, T.StringType):
+            bad.append(attr.name)
+    return bad
+
+
 def _coerce(c: Column, source: T.DataType, target: T.DataType) -> Column:
     """Cast one value to an attribute type without silent truncation."""
     if isinstance(target, T.StringType):
