@@ -55,3 +55,15 @@ def test_redaction_leaves_no_secret(configs):
         for secret in ("pw-1", "k-1", "pw-2", "k-2"):
             assert secret not in text
     assert json.loads(out[1]["config_redacted"])["tg_user"] == "u"
+
+
+def test_storage_key_stays_out_of_printed_plans(spark, data_root):
+    from vertexload.sources.parquet import scan_object_store
+    from vertexload.specs import SourceSpec
+
+    # A made-up storage key.
+    src = SourceSpec(kind="object_store", uri=f"file://{data_root}/sf0.001/nation.parquet",
+                     account="acct", account_key="zz-made-up-storage-key")
+    df = scan_object_store(spark, src)
+    text = df._jdf.queryExecution().toString() + df._jdf.queryExecution().executedPlan().toString()
+    assert "zz-made-up-storage-key" not in text

@@ -35,7 +35,9 @@ def upsert_vertices(
     """
     stamps = dict(stamps or {})
     cols = stored.columns
-    attrs = [c for c in cols if c not in stamps]
+    # Stored columns the batch does not carry (and no stamp fills) keep their
+    # stored value, NULL on inserted rows.
+    attrs = [c for c in cols if c not in stamps and c in batch.columns]
     others = [c for c in attrs if c != key]
     s = stored.select(*cols, F.lit(True).alias("_stored"))
     b = batch.select(*[F.col(c) for c in attrs], F.lit(True).alias("_from_batch"))
@@ -48,8 +50,10 @@ def upsert_vertices(
             out.append(F.col(key))
         elif c in stamps:
             out.append(F.when(changed, stamps[c]).otherwise(F.col(f"s.{c}")).alias(c))
-        else:
+        elif c in attrs:
             out.append(F.when(in_batch, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
+        else:
+            out.append(F.col(f"s.{c}").alias(c))
     return joined.select(*out)
 
 
