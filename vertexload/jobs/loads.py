@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -279,27 +280,37 @@ SELECT user_id, event_id, event_type FROM (
 """
 
 
-def line_winners(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def line_winners(spark: SparkSession, data_dir: str, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Valid delimited lines reduced to one (id, name, age) per id (the
     greatest file, then line), and the rejected lines."""
-    classified = line_ops.classify(read_table(spark, data_dir, "person_lines"),
-                                   read_table(spark, data_dir, "load_specs"))
+    if classified is None:
+        classified = classify_lines(spark, data_dir)
     valid = classified.filter(F.col("reason").isNull())
     winners = latest_per_key(valid, "id", ["file_name", "line_no"], keep=VERTEX_COLUMNS)
     rejected = classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return winners, rejected
 
 
+def classify_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return line_ops.classify(read_table(spark, data_dir, "person_lines"), read_table(spark, data_dir, "load_specs"))
+
+
 def load_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared loading jobs on the landed delimited files and upsert
     the resulting vertices into the stored table."""
     catalog, work = new_catalog(spark, "delimited")
     catalog.register_external(GRAPH, PERSON.name, table_path(data_dir, "vertex_person"))
-    winners, rejected = line_winners(spark, data_dir)
-    rejected.write.mode("append").parquet(f"{work}/quarantine")
-    current = catalog.read(GRAPH, PERSON.name)
-    new = upsert_vertices(current, winners, "id", load_stamps())
-    return catalog.replace(GRAPH, PERSON.name, new, key="id").select(*VERTEX_COLUMNS)
+    # Classified once, used by the quarantine write and the load.
+    classified = classify_lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        winners, rejected = line_winners(spark, data_dir, classified)
+        rejected.write.mode("append").parquet(f"{work}/quarantine")
+        current = catalog.read(GRAPH, PERSON.name)
+        new = upsert_vertices(current, winners, "id", load_stamps())
+        table = catalog.replace(GRAPH, PERSON.name, new, key="id")
+    finally:
+        classified.unpersist()
+    return table.select(*VERTEX_COLUMNS)
 
 
 def stale_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,7 +148,6 @@ def redeliver_failed(
         F.broadcast(pending.select("write_id", "n_partitions", "partition_id", "seq_no", "last_attempt")),
         ["n_partitions", "partition_id", "seq_no"],
     )
-    rounds_left = max_attempts
     committed_round = None
     for r in range(1, max_attempts + 1):
         sendable = batches.filter(F.col("last_attempt") + r <= max_attempts)
@@ -162,7 +161,7 @@ def redeliver_failed(
             committed_round = r
             break
         except Exception:
-            rounds_left -= 1
+            # The round failed as a whole; the next round is the next attempt.
             continue
     sent = (
         batches.groupBy("write_id", "partition_id", "seq_no").agg(F.count(F.lit(1)).alias("n_lines_sent"))
