@@ -7,6 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from vertexload.operators import acks as ack_ops
 from vertexload.tables import read_table
 
+__all__ = [
+    "FAILED_BATCHES_TO_RETRY_SQL",
+    "LATEST_ACK_PER_BATCH_SQL",
+    "LOADER_REJECT_RATE_BY_DAY_SQL",
+    "RECONCILE_DELIVERIES_SQL",
+    "failed_batches_to_retry",
+    "latest_ack_per_batch",
+    "loader_reject_rate_by_day",
+    "reconcile_deliveries",
+]
+
 
 def _acks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "load_stats")

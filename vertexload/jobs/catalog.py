@@ -14,6 +14,22 @@ from vertexload.sources import configs as config_ops
 from vertexload.specs import PERSON
 from vertexload.tables import read_table, table_path
 
+__all__ = [
+    "LIST_GRAPH_CATALOG_SQL",
+    "RESOLVE_SOURCE_CONFIGS_SQL",
+    "SCHEMA_DRIFT_REPORT_SQL",
+    "SETUP_GRAPH_SCHEMA_SQL",
+    "VALIDATE_LOAD_SPECS_SQL",
+    "audit_graph",
+    "list_graph_catalog",
+    "redact_configs",
+    "resolve_source_configs",
+    "schema_drift_report",
+    "setup_graph_schema",
+    "validate_feed_schema",
+    "validate_load_specs",
+]
+
 
 def _schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vertex_schema")

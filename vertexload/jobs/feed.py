@@ -26,6 +26,36 @@ from vertexload.sources.parquet import scan_configured_source as scan_config
 from vertexload.sources.parquet import scan_parquet, write_partitioned_by_day
 from vertexload.tables import read_table, table_path
 
+__all__ = [
+    "DEDUP_FEED_BY_KEY_SQL",
+    "DESCRIBE_SOURCE_SQL",
+    "DUPLICATE_KEY_VERSIONS_SQL",
+    "EXACT_DUPLICATE_ROWS_SQL",
+    "HOT_KEYS_TOPK_SQL",
+    "LATE_ROWS_REPORT_SQL",
+    "PER_BATCH_FEED_METRICS_SQL",
+    "PREVIEW_ROWS_SQL",
+    "SCAN_CONFIGURED_SOURCE_SQL",
+    "SCAN_FEED_PARQUET_SQL",
+    "WRITE_FEED_PARTITIONED_SQL",
+    "approx_age_quantiles",
+    "approx_distinct_ids_per_batch",
+    "approx_heavy_hitter_ids",
+    "cosmetic_name_changes",
+    "dedup_feed_by_key",
+    "describe_source",
+    "duplicate_key_versions",
+    "exact_duplicate_rows",
+    "hot_keys_topk",
+    "late_rows_report",
+    "per_batch_feed_metrics",
+    "preview_rows",
+    "sample_feed_rows",
+    "scan_configured_source",
+    "scan_feed_parquet",
+    "write_feed_partitioned",
+]
+
 FEED = "person_feed"
 FEED_COLUMNS = ["id", "name", "age", "updated_at", "batch_id", "src_path", "ingested_at"]
 # The full tie rule of a feed key: change time, landing time, then the rest.

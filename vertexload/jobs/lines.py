@@ -15,6 +15,25 @@ from vertexload.operators import lines as line_ops
 from vertexload.session import new_work_dir
 from vertexload.tables import read_table
 
+__all__ = [
+    "COERCE_LINE_FIELDS_SQL",
+    "EOL_MISMATCH_FILES_SQL",
+    "INFER_LINE_FIELD_TYPES_SQL",
+    "KEY_COLLISIONS_AFTER_CAST_SQL",
+    "MAP_POSITIONAL_LINES_SQL",
+    "REJECT_COUNTS_BY_FILE_SQL",
+    "REJECT_INVALID_LINES_SQL",
+    "SKIP_HEADER_LINES_SQL",
+    "coerce_line_fields",
+    "eol_mismatch_files",
+    "infer_line_field_types",
+    "key_collisions_after_cast",
+    "map_positional_lines",
+    "reject_counts_by_file",
+    "reject_invalid_lines",
+    "skip_header_lines",
+]
+
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "person_lines"), read_table(spark, data_dir, "load_specs")

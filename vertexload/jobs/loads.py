@@ -26,6 +26,33 @@ from vertexload.sources.parquet import scan_configured_source
 from vertexload.specs import PERSON, LoadSpec
 from vertexload.tables import read_table, table_path
 
+__all__ = [
+    "CHANGED_ROWS_ONLY_SQL",
+    "DEDUP_EVENTS_BY_USER_SQL",
+    "INGEST_FEED_TO_VERTICES_SQL",
+    "LOAD_CUSTOMERS_AS_PERSONS_SQL",
+    "LOAD_DELIMITED_FILES_SQL",
+    "LOAD_RESULT_COUNTS_SQL",
+    "REBUILD_GRAPH_FROM_FEED_SQL",
+    "RESUME_INTERRUPTED_LOAD_SQL",
+    "STALE_VERTICES_SQL",
+    "UPSERT_FEED_BATCH_SQL",
+    "VERTEX_CHANGE_LOG_SQL",
+    "VERTEX_COUNTS_BY_AGE_SQL",
+    "changed_rows_only",
+    "dedup_events_by_user",
+    "ingest_feed_to_vertices",
+    "load_customers_as_persons",
+    "load_delimited_files",
+    "load_result_counts",
+    "rebuild_graph_from_feed",
+    "resume_interrupted_load",
+    "stale_vertices",
+    "upsert_feed_batch",
+    "vertex_change_log",
+    "vertex_counts_by_age",
+]
+
 GRAPH = "people_graph"
 LOAD_JOB = "load_person"
 # Competing feed rows of one id: latest change, then latest landing, then
@@ -316,7 +343,7 @@ def load_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored vertices that neither the feed nor the delimited files mention."""
     feed_ids = read_table(spark, data_dir, "person_feed").select("id")
-    line_ids, _ = line_winners(spark, data_dir)
+    line_ids = classify_lines(spark, data_dir).filter(F.col("reason").isNull())
     # Distinct first: a hot id is folded map-side instead of being shuffled
     # once per feed row into one task.
     mentioned = feed_ids.unionByName(line_ids.select("id")).filter(F.col("id").isNotNull()).distinct()

@@ -14,6 +14,23 @@ from vertexload.session import new_work_dir
 from vertexload.streaming import monitors, upserts
 from vertexload.tables import read_table, table_path
 
+__all__ = [
+    "STREAM_ACK_MONITOR_SQL",
+    "STREAM_DEDUP_FEED_SQL",
+    "STREAM_FEED_UPSERT_SQL",
+    "STREAM_FEED_UPSERT_VERSIONED_SQL",
+    "STREAM_FEED_WINDOW_COUNTS_SQL",
+    "STREAM_LATE_ROW_MONITOR_SQL",
+    "STREAM_LINES_LOAD_SQL",
+    "stream_ack_monitor",
+    "stream_dedup_feed",
+    "stream_feed_upsert",
+    "stream_feed_upsert_versioned",
+    "stream_feed_window_counts",
+    "stream_late_row_monitor",
+    "stream_lines_load",
+]
+
 
 def exact_glob(path: str) -> str:
     """A glob pattern matching exactly ``path``: the file stream source takes a

@@ -18,6 +18,27 @@ from vertexload.sources.delimited import QUOTED, RAW, encode_delimited, raw_conf
 from vertexload.specs import PERSON
 from vertexload.tables import read_table
 
+__all__ = [
+    "DELIVER_VERTEX_BATCHES_SQL",
+    "DERIVE_CYCLIC_AGE_SQL",
+    "DERIVE_LABEL_SQL",
+    "ENCODE_DELIMITED_QUOTED_SQL",
+    "EXPORT_VERTEX_CSV_SQL",
+    "KEY_AS_ATTRIBUTE_VIEW_SQL",
+    "RAW_DIALECT_CONFLICTS_SQL",
+    "ROUNDTRIP_DOCUMENTS_QUOTED_SQL",
+    "approx_column_profile",
+    "deliver_vertex_batches",
+    "derive_cyclic_age",
+    "derive_label",
+    "encode_delimited_quoted",
+    "export_vertex_csv",
+    "key_as_attribute_view",
+    "raw_dialect_conflicts",
+    "retry_failed_deliveries",
+    "roundtrip_documents_quoted",
+]
+
 VERTEX_COLUMNS = ["id", "name", "age"]
 
 
