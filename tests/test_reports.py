@@ -107,3 +107,14 @@ def test_validate_feed_schema(spark, data_root):
     assert got["id"]["source_column"] == "id" and got["id"]["compatible"]
     assert got["name"]["source_type"] == "string" and got["name"]["compatible"]
     assert got["age"]["position"] == 2 and got["age"]["compatible"]
+
+
+def test_one_day_folder_holds_exactly_that_days_rows(spark, data_root):
+    from pyspark.sql import functions as F
+
+    out = feed.write_feed_partitioned(spark, f"{data_root}/odd")
+    root = out.inputFiles()[0].split("/ingest_day=")[0]
+    day = out.select("ingest_day").first()[0]
+    one = spark.read.parquet(f"{root}/ingest_day={day}")
+    src = spark.read.parquet(f"{data_root}/odd/person_feed.parquet").filter(F.to_date("ingested_at") == F.lit(day))
+    assert Counter(map(tuple, one.collect())) == Counter(map(tuple, src.collect()))

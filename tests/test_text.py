@@ -92,3 +92,37 @@ def test_separators_are_literal_and_headers_belong_to_files(spark):
         ("pipe/b.txt", 6): (9, "Gus", None, None),
     }
     assert TextFormat(separator="|").separator == "|"
+
+
+def test_decode_raw_splits_literally_and_flags_short_records(spark):
+    from vertexload.sources.delimited import decode_delimited
+
+    df = spark.createDataFrame([("1.Ann.30",), ("2.Bo",), ("3..x.extra",)], "line string")
+    out = decode_delimited(df, "line", 3, TextFormat(separator="."))
+    got = [tuple(r) for r in out.orderBy("line").collect()]
+    assert got == [("1.Ann.30", "1", "Ann", "30", 3, False), ("2.Bo", "2", "Bo", None, 2, True),
+                   ("3..x.extra", "3", "", "x", 4, False)]
+
+
+def test_decode_quoted_keeps_separators_and_quotes(spark):
+    from vertexload.sources.delimited import decode_delimited
+
+    df = spark.createDataFrame([('1,"Doe, J",30',), ('2,"say ""hi""",\\N',)], "line string")
+    got = [tuple(r)[1:] for r in decode_delimited(df, "line", 3, QUOTED).orderBy("line").collect()]
+    assert got == [("1", "Doe, J", "30"), ("2", 'say "hi"', None)]
+
+
+def test_headers_are_dropped_per_file_only_when_declared(spark, tmp_path):
+    from vertexload.sources.delimited import read_delimited
+    from vertexload.sources.parquet import generate_persons
+
+    people = generate_persons(spark, 1000)
+    lines = people.select(F.concat_ws(",", F.col("id").cast("string"), "name", F.col("age").cast("string")).alias("l"))
+    plain = str(tmp_path / "plain")
+    lines.repartition(4).write.text(plain)
+    headed = str(tmp_path / "headed")
+    write_headed_csv(people, headed, 4)
+    assert read_delimited(spark, plain, SCHEMA, TextFormat(header=False)).count() == 1000
+    assert read_delimited(spark, headed, SCHEMA, TextFormat(header=True)).count() == 1000
+    # A wrong header flag on headerless files loses one row per file.
+    assert read_delimited(spark, plain, SCHEMA, TextFormat(header=True)).count() == 996

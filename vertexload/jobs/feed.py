@@ -19,6 +19,7 @@ from vertexload.operators.profile import (
     approx_quantiles,
     describe_source as describe,
     heavy_hitters,
+    preview,
     top_keys,
 )
 from vertexload.session import new_work_dir
@@ -106,7 +107,7 @@ PREVIEW_ORDER = ["ingested_at", "updated_at", "id", "name", "age", "batch_id", "
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` feed rows in landing order (ties by every other
     column, ascending, NULL first): a top-n, not a sort of the feed."""
-    return feed(spark, data_dir).orderBy(*[F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]).limit(n)
+    return preview(feed(spark, data_dir), n, PREVIEW_ORDER)
 
 
 PREVIEW_ROWS_SQL = """

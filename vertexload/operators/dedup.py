@@ -52,3 +52,8 @@ def count_copies(df: DataFrame, name: str = "n_copies") -> DataFrame:
 def exact_duplicates(df: DataFrame, name: str = "n_copies") -> DataFrame:
     """Whole rows that occur more than once, with their number of copies."""
     return count_copies(df, name).filter(F.col(name) > 1)
+
+
+def dedup_by_key(df: DataFrame, key: str, order_by: Sequence[str] = ()) -> DataFrame:
+    """One whole row per non-NULL key within a batch; see :func:`latest_per_key`."""
+    return latest_per_key(df, key, order_by)

@@ -128,3 +128,12 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
         .filter(F.col("n_rows") > F.col("n_total") * F.lit(min_share))
         .select(F.col(key), F.col("n_rows").alias("est_rows"))
     )
+
+
+def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """Up to ``n`` whole rows. Without ``order_by`` any ``n`` rows (the scan
+    stops early); with it the first ``n`` in that order, ascending with NULL
+    first, as a top-n rather than a full sort."""
+    if not order_by:
+        return df.limit(n)
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)

@@ -96,3 +96,45 @@ def write_headed_csv(df: DataFrame, path: str, n_files: int, fmt: TextFormat = Q
         .option("header", "true")
         .csv(path)
     )
+
+
+def decode_delimited(df: DataFrame, column: str, n_fields: int, fmt: TextFormat, prefix: str = "f") -> DataFrame:
+    """Split a text column into positional string fields ``f0 .. f{n-1}``.
+
+    Raw dialect: a literal split on the separator (never a regular
+    expression), empty pieces kept; missing fields are NULL, and the output
+    adds ``n_fields`` (pieces found) and ``short`` (fewer than asked for);
+    extra pieces are ignored. Quoted dialect: Spark's CSV parser with the
+    dialect's options, so quoted separators, quotes and line breaks stay
+    inside their field and the null marker becomes NULL.
+    """
+    line = F.col(column)
+    if not fmt.quoted:
+        out = df.withColumn("_pieces", F.split(line, F.lit("\\Q" + fmt.separator + "\\E"), -1))
+        cols = [F.get(F.col("_pieces"), F.lit(i)).alias(f"{prefix}{i}") for i in range(n_fields)]
+        count = F.size("_pieces")
+        return out.select(*df.columns, *cols, count.alias("n_fields"), (count < n_fields).alias("short"))
+    schema = ", ".join(f"{prefix}{i} string" for i in range(n_fields))
+    opts = {k: v for k, v in csv_options(fmt).items() if k not in ("multiLine", "lineSep", "mode")}
+    opts["emptyValue"] = ""
+    parsed = df.withColumn("_rec", F.from_csv(line, F.lit(schema), opts))
+    return parsed.select(*df.columns, *[F.col(f"_rec.{prefix}{i}").alias(f"{prefix}{i}") for i in range(n_fields)])
+
+
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, fmt: TextFormat) -> DataFrame:
+    """Read delimited files into typed columns, leaving out line 1 of every
+    file when the format has a header (a header belongs to a file; no other
+    line is dropped for looking like one)."""
+    if fmt.quoted:
+        return read_quoted(spark, path, schema, fmt, header=fmt.header)
+    return (
+        spark.read.schema(schema)
+        .option("sep", fmt.separator)
+        .option("quote", "")
+        .option("header", str(fmt.header).lower())
+        .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("lineSep", fmt.terminator)
+        .csv(path)
+    )
