@@ -1,8 +1,9 @@
 """Unicode normalisation of names.
 
-Spark has no built-in Unicode normal form, so this one step runs in Python
-on Arrow batches (a vectorised pandas UDF). It is a small helper: case
-folding and white-space handling stay in Spark.
+Spark has no built-in Unicode normal form, so NFC and the full Unicode
+lower case that follows it run in Python on Arrow batches (a vectorised
+pandas UDF), once per distinct spelling. White-space handling stays in
+Spark.
 """
 
 from __future__ import annotations

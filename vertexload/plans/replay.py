@@ -20,10 +20,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from vertexload.operators.dedup import latest_per_key
-from vertexload.operators.upsert import differs, upsert_vertices
+from vertexload.operators.upsert import upsert_vertices
 
 
 class BatchReplay:

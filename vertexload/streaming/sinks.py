@@ -33,7 +33,7 @@ def append_changes(path: str) -> Callable[[DataFrame, int], None]:
 
 def read_changes(spark: SparkSession, path: str, schema) -> DataFrame:
     """The change rows written so far (none yet gives an empty frame)."""
-    from pyspark.sql.utils import AnalysisException
+    from pyspark.errors import AnalysisException
 
     try:
         return spark.read.parquet(path)

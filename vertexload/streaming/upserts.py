@@ -79,7 +79,7 @@ def stream_lines_load(
     rows, and finally records the files as processed. All lines of a landed
     file arrive in one micro-batch (one input file per landed file).
     """
-    from pyspark.sql.utils import AnalysisException
+    from pyspark.errors import AnalysisException
 
     from vertexload.operators import lines as line_ops
     from vertexload.operators.dedup import latest_per_key
