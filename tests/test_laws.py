@@ -33,9 +33,9 @@ def test_loading_the_same_feed_twice_gives_the_same_table(spark, data_root, tmp_
     catalog = GraphCatalog(spark, str(tmp_path / "wh"), prefix="t_twice_")
     catalog.register_external("people_graph", "Person", table_path(data, "vertex_person"))
     source = read_table(spark, data, "person_feed")
-    once = rows(load_vertices(catalog, source, FEED_SPEC).select("id", "name", "age"))
+    once = rows(load_vertices(catalog, source, FEED_SPEC).table.select("id", "name", "age"))
     before = rows(catalog.read("people_graph", "Person"))
-    twice = rows(load_vertices(catalog, source, FEED_SPEC).select("id", "name", "age"))
+    twice = rows(load_vertices(catalog, source, FEED_SPEC).table.select("id", "name", "age"))
     assert once == twice
     # Bookkeeping is untouched too: nothing changed, so nothing was stamped.
     assert rows(catalog.read("people_graph", "Person")) == before
@@ -71,3 +71,14 @@ def test_rejects_are_quarantined(spark, data_root, tmp_path):
     quarantined = spark.read.parquet(q)
     assert quarantined.count() == read_table(spark, data, "person_feed").filter(F.col("id").isNull()).count()
     assert {r[0] for r in quarantined.select("reason").distinct().collect()} == {"missing_key"}
+
+
+def test_load_counts_are_observed_during_the_load(spark, data_root, tmp_path):
+    data = f"{data_root}/odd"
+    catalog = GraphCatalog(spark, str(tmp_path / "wh"), prefix="t_counts_")
+    catalog.register_external("people_graph", "Person", table_path(data, "vertex_person"))
+    result = load_vertices(catalog, read_table(spark, data, "person_feed"), FEED_SPEC, quarantine=str(tmp_path / "q"))
+    expected = loads.load_result_counts(spark, data).first()
+    assert result.counts["n_input"] == expected["n_input"]
+    assert result.counts["n_rejected"] == expected["n_rejected"] == result.rejected.count()
+    assert result.counts["n_superseded"] == expected["n_superseded"]

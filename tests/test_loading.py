@@ -111,17 +111,17 @@ def test_upsert_stamps_only_rows_it_changes(spark):
 def test_load_replay_and_empty_batch_leave_the_table_unchanged(spark, work_dir):
     catalog = GraphCatalog(spark, f"{work_dir}/wh", prefix="t_replay_")
     df = spark.createDataFrame([(1, "Ann", 30), (2, "Bob", 40), (2, "Bob", 41)], "id long, name string, age long")
-    first = rows(load_vertices(catalog, df, SPEC))
+    first = rows(load_vertices(catalog, df, SPEC).table)
     assert first == [(1, "Ann", 30), (2, "Bob", 41)]
-    assert rows(load_vertices(catalog, df, SPEC)) == first
+    assert rows(load_vertices(catalog, df, SPEC).table) == first
     empty = spark.createDataFrame([], "id long, name string, age long")
-    assert rows(load_vertices(catalog, empty, SPEC)) == first
+    assert rows(load_vertices(catalog, empty, SPEC).table) == first
 
 
 def test_update_with_null_replaces_the_stored_value(spark, work_dir):
     catalog = GraphCatalog(spark, f"{work_dir}/wh", prefix="t_update_")
     load_vertices(catalog, spark.createDataFrame([(1, "Ann", 30)], "id long, name string, age long"), SPEC)
-    out = load_vertices(catalog, spark.createDataFrame([(1, "Ann", None)], "id long, name string, age long"), SPEC)
+    out = load_vertices(catalog, spark.createDataFrame([(1, "Ann", None)], "id long, name string, age long"), SPEC).table
     assert rows(out) == [(1, "Ann", None)]
 
 

@@ -99,7 +99,7 @@ def ingest_feed_to_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     source = scan_configured_source(spark, conf)
     source.printSchema()
     source.show(20, truncate=False)
-    table = load_vertices(catalog, source, FEED_SPEC, quarantine=f"{work}/quarantine", stamps=load_stamps())
+    table = load_vertices(catalog, source, FEED_SPEC, quarantine=f"{work}/quarantine", stamps=load_stamps()).table
     return table.select(*VERTEX_COLUMNS)
 
 
@@ -283,7 +283,7 @@ def load_customers_as_persons(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("c_custkey"), F.col("c_name"), (F.lit(20) + F.pmod(F.col("c_custkey"), F.lit(40))).alias("age")
     )
     spec = LoadSpec(name="load_customers", graph=GRAPH, vertex_type=PERSON, positions=(0, 1, 2))
-    return load_vertices(catalog, people, spec).select(*VERTEX_COLUMNS)
+    return load_vertices(catalog, people, spec).table.select(*VERTEX_COLUMNS)
 
 
 LOAD_CUSTOMERS_AS_PERSONS_SQL = """
