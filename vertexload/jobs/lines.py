@@ -23,6 +23,7 @@ __all__ = [
     "MAP_POSITIONAL_LINES_SQL",
     "REJECT_COUNTS_BY_FILE_SQL",
     "REJECT_INVALID_LINES_SQL",
+    "REJECT_SUMMARY_SQL",
     "SKIP_HEADER_LINES_SQL",
     "coerce_line_fields",
     "eol_mismatch_files",
@@ -31,6 +32,7 @@ __all__ = [
     "map_positional_lines",
     "reject_counts_by_file",
     "reject_invalid_lines",
+    "reject_summary",
     "skip_header_lines",
 ]
 
@@ -192,3 +194,26 @@ SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE suffix(line, E'\\r
 FROM (SELECT DISTINCT file_name, line_no, line FROM person_lines)
 GROUP BY file_name HAVING count(*) FILTER (WHERE suffix(line, E'\\r')) > 0
 """
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records of both landed sources by reason: source, reason,
+    n_rows (the feed's NULL keys; the delimited files' data lines by their
+    first reason)."""
+    feed_rejects = read_table(spark, data_dir, "person_feed").filter(F.col("id").isNull()).agg(
+        F.count(F.lit(1)).alias("n_rows")
+    ).select(F.lit("person_feed").alias("source"), F.lit("missing_key").alias("reason"), "n_rows")
+    line_rejects = (
+        line_ops.classify(*_inputs(spark, data_dir)).filter(F.col("reason").isNotNull())
+        .groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+        .select(F.lit("person_lines").alias("source"), "reason", "n_rows")
+    )
+    return feed_rejects.filter(F.col("n_rows") > 0).unionByName(line_rejects)
+
+
+REJECT_SUMMARY_SQL = DATA_LINES_CTE + """
+SELECT 'person_feed' AS source, 'missing_key' AS reason, count(*) AS n_rows FROM person_feed
+WHERE id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'person_lines', reason, count(*) FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""

@@ -29,24 +29,28 @@ from vertexload.tables import read_table, table_path
 __all__ = [
     "CHANGED_ROWS_ONLY_SQL",
     "DEDUP_EVENTS_BY_USER_SQL",
+    "INGEST_FEED_BUCKETED_SQL",
     "INGEST_FEED_TO_VERTICES_SQL",
     "LOAD_CUSTOMERS_AS_PERSONS_SQL",
     "LOAD_DELIMITED_FILES_SQL",
     "LOAD_RESULT_COUNTS_SQL",
     "REBUILD_GRAPH_FROM_FEED_SQL",
     "RESUME_INTERRUPTED_LOAD_SQL",
+    "SOURCE_DISAGREEMENTS_SQL",
     "STALE_VERTICES_SQL",
     "UPSERT_FEED_BATCH_SQL",
     "VERTEX_CHANGE_LOG_SQL",
     "VERTEX_COUNTS_BY_AGE_SQL",
     "changed_rows_only",
     "dedup_events_by_user",
+    "ingest_feed_bucketed",
     "ingest_feed_to_vertices",
     "load_customers_as_persons",
     "load_delimited_files",
     "load_result_counts",
     "rebuild_graph_from_feed",
     "resume_interrupted_load",
+    "source_disagreements",
     "stale_vertices",
     "upsert_feed_batch",
     "vertex_change_log",
@@ -366,7 +370,8 @@ WHERE id NOT IN (SELECT id FROM person_feed WHERE id IS NOT NULL) AND id NOT IN
 """
 
 
-LOAD_DELIMITED_FILES_SQL = """
+# Winning (id, name, age) per id of the valid delimited data lines, as w.
+LINE_WINNERS_CTE = """
 WITH dl AS (
   SELECT DISTINCT ON (l.file_name, l.line_no) l.file_name, l.line_no, l.line, s.separator, s.header, s.positions
   FROM person_lines l JOIN load_specs s ON s.job_name = regexp_extract(l.file_name, 'inbound/([^/]+)/', 1)
@@ -382,7 +387,55 @@ ok AS (SELECT file_name, line_no, TRY_CAST(k AS BIGINT) AS id, name,
 w AS (SELECT id, name, age FROM (
         SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_name DESC, line_no DESC) AS rn FROM ok)
       WHERE rn = 1)
+"""
+
+LOAD_DELIMITED_FILES_SQL = LINE_WINNERS_CTE + """
 SELECT id, name, age FROM w
 UNION ALL
 SELECT id, name, age FROM vertex_person WHERE id NOT IN (SELECT id FROM w)
 """
+
+
+def ingest_feed_bucketed(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """The feed load of :func:`ingest_feed_to_vertices` into a vertex table
+    kept bucketed by id.
+
+    The stored table is first rewritten bucketed (a one-time migration);
+    from then on every load reads the stored side already partitioned by id,
+    so only the feed's winners are shuffled. ``buckets`` defaults to the
+    session's shuffle partition count.
+    """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work = new_work_dir(spark, "ingest_bucketed")
+    catalog = GraphCatalog(spark, f"{work}/warehouse", prefix=f"g{uuid.uuid4().hex[:8]}_", buckets=n)
+    catalog.replace(GRAPH, PERSON.name, stored(spark, data_dir), key="id")
+    result = load_vertices(catalog, read_table(spark, data_dir, "person_feed"), FEED_SPEC,
+                           quarantine=f"{work}/quarantine", stamps=load_stamps())
+    return result.table.select(*VERTEX_COLUMNS)
+
+
+INGEST_FEED_BUCKETED_SQL = INGEST_FEED_TO_VERTICES_SQL
+
+
+def source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that both the feed and the delimited files deliver, with different
+    names or ages: which source is loaded last decides the stored vertex."""
+    from_feed = feed_winners(spark, data_dir).select(
+        "id", F.col("name").alias("feed_name"), F.col("age").alias("feed_age"))
+    from_lines, _ = line_winners(spark, data_dir)
+    from_lines = from_lines.select("id", F.col("name").alias("lines_name"), F.col("age").alias("lines_age"))
+    both = from_feed.join(from_lines, "id")
+    differs = ~F.col("feed_name").eqNullSafe(F.col("lines_name")) | ~F.col("feed_age").eqNullSafe(F.col("lines_age"))
+    return both.filter(differs)
+
+
+SOURCE_DISAGREEMENTS_SQL = LINE_WINNERS_CTE.rstrip() + """,
+fw AS (
+  SELECT id, name, age FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+        ingested_at DESC NULLS LAST, name DESC NULLS LAST, age DESC NULLS LAST) AS rn
+    FROM person_feed WHERE id IS NOT NULL) WHERE rn = 1)
+SELECT fw.id, fw.name AS feed_name, fw.age AS feed_age, w.name AS lines_name, w.age AS lines_age
+FROM fw JOIN w ON w.id = fw.id
+WHERE fw.name IS DISTINCT FROM w.name OR fw.age IS DISTINCT FROM w.age
+"""

@@ -92,22 +92,28 @@ class FolderBatchWriter(DataSourceArrowWriter):
             flush(pending, seq)
         return message
 
+    def _drop_staging(self, fs, root: str) -> None:
+        """Remove this write's staging folder, including files of task
+        attempts that failed or lost to a speculative copy."""
+        import pyarrow.fs as pafs
+
+        stage = f"{root}/_staging/write_id={self.write_id}"
+        if fs.get_file_info(stage).type != pafs.FileType.NotFound:
+            fs.delete_dir(stage)
+
     def commit(self, messages: list) -> None:
-        fs, _ = _fs(self.root)
+        fs, root = _fs(self.root)
         for m in messages:
             if m is None:
                 continue
             for staged, final in m.files:
                 fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
                 fs.move(staged, final)
+        self._drop_staging(fs, root)
 
     def abort(self, messages: list) -> None:
-        fs, _ = _fs(self.root)
-        for m in messages:
-            if m is None:
-                continue
-            for staged, _final in m.files:
-                fs.delete_file(staged)
+        fs, root = _fs(self.root)
+        self._drop_staging(fs, root)
 
 
 class FolderLoaderSink(DataSource):
