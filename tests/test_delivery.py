@@ -58,3 +58,32 @@ def test_failed_batches_are_rebuilt_and_sent_again(spark, tmp_path):
     original = delivered.filter(F.col("batch_file").contains("partition_id=1/batch-00000002.txt"))
     assert sorted(r[0] for r in again.select("value").collect()) == sorted(r[0] for r in original.select("line").collect())
     assert again.count() == out[(1, 2)]["n_lines_sent"] > 0
+
+
+def test_a_retried_task_publishes_its_batches_once(tmp_path, monkeypatch):
+    import pyarrow as pa
+    import pyspark
+
+    from vertexload.sources.delivery import FolderBatchWriter
+
+    class Attempt:
+        def __init__(self, attempt_id):
+            self.attempt_id = attempt_id
+
+        def partitionId(self):
+            return 0
+
+        def taskAttemptId(self):
+            return self.attempt_id
+
+    writer = FolderBatchWriter({"path": str(tmp_path), "write_id": "w1", "batch_rows": "2"}, None)
+    rows = pa.record_batch([pa.array(["a", "b", "c"])], names=["line"])
+    monkeypatch.setattr(pyspark.TaskContext, "get", staticmethod(lambda: Attempt(7)))
+    writer.write(iter([rows]))  # the first attempt dies before Spark commits it
+    monkeypatch.setattr(pyspark.TaskContext, "get", staticmethod(lambda: Attempt(8)))
+    second = writer.write(iter([rows]))
+    writer.commit([second])
+    published = sorted(p.relative_to(tmp_path).as_posix() for p in tmp_path.rglob("*.txt"))
+    assert published == ["write_id=w1/partition_id=0/batch-00000000.txt", "write_id=w1/partition_id=0/batch-00000001.txt"]
+    assert (tmp_path / published[0]).read_text() == "a\nb\n"
+    assert (tmp_path / published[1]).read_text() == "c\n"
