@@ -67,3 +67,13 @@ def test_storage_key_stays_out_of_printed_plans(spark, data_root):
     df = scan_object_store(spark, src)
     text = df._jdf.queryExecution().toString() + df._jdf.queryExecution().executedPlan().toString()
     assert "zz-made-up-storage-key" not in text
+
+
+def test_only_strict_json_objects_parse(spark):
+    # Made-up documents that lenient JSON parsing would accept.
+    docs = spark.createDataFrame(
+        [(1, "{'tg_graph': 'g'}"), (2, '{"tg_graph": "g"} trailing'), (3, '{"tg_graph": "g"}')],
+        "config_id long, config_json string",
+    )
+    got = {r["config_id"]: r["parse_ok"] for r in resolve_sources(docs).collect()}
+    assert got == {1: False, 2: False, 3: True}
