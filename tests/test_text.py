@@ -42,7 +42,7 @@ NAMES = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\n\r\t
 def test_quoted_dialect_round_trips(spark, tmp_path_factory, names):
     rows = [(i, n, i * 3 - 7) for i, n in enumerate(names) if n != "\\N"]
     df = spark.createDataFrame(rows, SCHEMA)
-    path = str(tmp_path_factory.mktemp("quoted"))
+    path = str(tmp_path_factory.mktemp("quoted") / "records")
     write_records(df.select(encode_delimited(df, QUOTED)), path)
     back = read_quoted(spark, path, SCHEMA)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)

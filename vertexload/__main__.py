@@ -4,7 +4,8 @@
     python -m vertexload run ingest_feed_to_vertices /data/landing --show 20
     python -m vertexload run export_vertex_csv /data/landing --output /data/out/vertices
 
-``--output`` writes the job's result as Parquet; ``--show`` prints rows.
+``--output`` writes the job's result as Parquet into a new folder;
+``--show`` prints rows.
 The session comes from ``SparkSession.builder.getOrCreate()``, so
 ``spark-submit`` settings (master, ``spark.checkpoint.dir``) apply.
 """
@@ -56,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"vertexload-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.output and not args.show:

@@ -41,7 +41,7 @@ def setup_graphs(catalog: GraphCatalog, schema: DataFrame, specs: DataFrame | No
     if specs is not None:
         for g in graphs:
             jobs = specs.filter(F.col("graph_name") == g)
-            jobs.write.mode("overwrite").saveAsTable(f"`{catalog.namespace(g)}`.`{JOBS_TABLE}`")
+            jobs.write.saveAsTable(f"`{catalog.namespace(g)}`.`{JOBS_TABLE}`")
     rows = []
     for g, vt in declared:
         table = catalog.read(g, vt.name)

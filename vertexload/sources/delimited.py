@@ -59,10 +59,11 @@ def csv_options(fmt: TextFormat) -> dict[str, str]:
 
 
 def write_records(records: DataFrame, path: str, column: str = "line", fmt: TextFormat = QUOTED) -> None:
-    """Write one record per row as text files, each ended by the terminator.
+    """Write one record per row as text files, each ended by the terminator,
+    into a new folder (an existing one is an error, never overwritten).
 
     Every task writes its own file; no shuffle."""
-    records.select(column).write.mode("overwrite").option("lineSep", fmt.terminator).text(path)
+    records.select(column).write.mode("errorifexists").option("lineSep", fmt.terminator).text(path)
 
 
 def read_quoted(spark: SparkSession, path: str, schema: T.StructType, fmt: TextFormat = QUOTED,
@@ -82,8 +83,8 @@ def read_quoted(spark: SparkSession, path: str, schema: T.StructType, fmt: TextF
 
 
 def write_headed_csv(df: DataFrame, path: str, n_files: int, fmt: TextFormat = QUOTED) -> None:
-    """Write ``df`` as exactly ``n_files`` quoted-dialect CSV files, each
-    beginning with a header line of the column names.
+    """Write ``df`` into a new folder as exactly ``n_files`` quoted-dialect
+    CSV files, each beginning with a header line of the column names.
 
     Rows are spread round-robin, so every file gets rows when there are at
     least ``n_files`` of them.
@@ -91,7 +92,7 @@ def write_headed_csv(df: DataFrame, path: str, n_files: int, fmt: TextFormat = Q
     opts = {k: v for k, v in csv_options(fmt).items() if k not in ("multiLine", "mode")}
     (
         df.repartition(n_files)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .options(**opts)
         .option("header", "true")
         .csv(path)
