@@ -73,3 +73,18 @@ def test_stream_monitors_survive_a_restart(spark, data_root, tmp_path):
     d = str(tmp_path / "distinct")
     once = distinct_rows(spark, read_stream(spark, data, "person_feed"), d).count()
     assert distinct_rows(spark, read_stream(spark, data, "person_feed"), d).count() == once
+
+
+def test_stream_result_does_not_depend_on_micro_batches(spark, data_root, tmp_path):
+    from vertexload.jobs.loads import ingest_feed_to_vertices
+
+    data = f"{data_root}/odd"
+    feed = read_table(spark, data, "person_feed")
+    landed = str(tmp_path / "landed")
+    feed.repartition(5).write.parquet(landed)
+    stored = read_table(spark, data, "vertex_person")
+    stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(landed)
+    work = str(tmp_path / "versioned")
+    out = stream_upsert(spark, stream, stored, work, ["updated_at", "ingested_at"])
+    assert rows(out) == rows(ingest_feed_to_vertices(spark, data))
+    assert spark.read.parquet(f"{work}/changes").select("_epoch").distinct().count() == 5

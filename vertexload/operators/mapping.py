@@ -98,14 +98,12 @@ def coerce_types(df: DataFrame, vertex_type: VertexType) -> DataFrame:
     return df.select(*out)
 
 
-def reject_reason(
-    raw: DataFrame, vertex_type: VertexType, n_fields: Column | None = None, n_needed: Column | None = None
-) -> Column:
-    """The first reason that applies to a mapped, not yet cast, record.
-
-    ``raw`` holds the attribute columns before the cast. ``n_fields`` and
-    ``n_needed`` (optional) describe how many fields a text record had and
-    needed. Returns NULL for a valid record.
+def reject_reason(raw: DataFrame, vertex_type: VertexType) -> Column:
+    """The first reason that applies to a mapped, not yet cast, record:
+    ``missing_key``, ``bad_key`` or ``bad_attribute``; NULL for a valid
+    record. ``raw`` holds the attribute columns before the cast. (Text
+    records that are too short are caught earlier, see
+    :mod:`vertexload.operators.lines`.)
     """
     types = {f.name: f.dataType for f in raw.schema.fields}
     key = vertex_type.key
@@ -128,10 +126,7 @@ def reject_reason(
     for a in vertex_type.attributes:
         if a.name != key:
             bad_attr = bad_attr | ~converts(a.name, a.spark_type)
-    reason = F.when(missing, "missing_key").when(bad_key, "bad_key").when(bad_attr, "bad_attribute")
-    if n_fields is not None and n_needed is not None:
-        reason = F.when(n_fields < n_needed, "too_few_fields").otherwise(reason)
-    return reason
+    return F.when(missing, "missing_key").when(bad_key, "bad_key").when(bad_attr, "bad_attribute")
 
 
 def reject_invalid(
