@@ -156,9 +156,8 @@ def load_result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row of one load as rejected, superseded, inserted, updated
     or unchanged."""
     feed = read_table(spark, data_dir, "person_feed")
-    inputs = feed.agg(
-        F.count(F.lit(1)).alias("n_input"), F.count_if(F.col("id").isNull()).alias("n_rejected")
-    )
+    n_input = feed.select(F.count(F.lit(1))).scalar()
+    n_rejected = feed.select(F.count_if(F.col("id").isNull())).scalar()
     cls = classify_changes(stored(spark, data_dir), feed_winners(spark, data_dir), "id", ["name", "age"])
     outcome = cls.agg(
         F.count(F.lit(1)).alias("_n_winners"),
@@ -166,11 +165,9 @@ def load_result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("change") == "update").alias("n_updated"),
         F.count_if(F.col("change") == "unchanged").alias("n_unchanged"),
     )
-    # Two single-row aggregates side by side.
-    both = inputs.join(outcome, how="inner", on=F.lit(True))
-    return both.select(
-        "n_input", "n_rejected",
-        (F.col("n_input") - F.col("n_rejected") - F.col("_n_winners")).alias("n_superseded"),
+    return outcome.select(
+        n_input.alias("n_input"), n_rejected.alias("n_rejected"),
+        (n_input - n_rejected - F.col("_n_winners")).alias("n_superseded"),
         "n_inserted", "n_updated", "n_unchanged",
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,18 +99,15 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
 def top_keys(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     """The ``k`` keys with the most rows (ties to the smaller key) with rank,
     n_rows and share of all rows, NULL-key rows included in the divisor."""
-    total = df.agg(F.count(F.lit(1)).alias("n_total"))
+    total = df.select(F.count(F.lit(1))).scalar()
     top = key_counts(df, key).orderBy(F.col("n_rows").desc(), F.col(key).asc()).limit(k)
-    ranked = top.join(F.broadcast(total), how="inner", on=F.lit(True))
-    from pyspark.sql import Window
-
     # The window runs over at most k rows.
     w = Window.orderBy(F.col("n_rows").desc(), F.col(key).asc())
-    return ranked.select(
+    return top.select(
         F.row_number().over(w).cast("int").alias("rank"),
         F.col(key),
         F.col("n_rows"),
-        (F.col("n_rows") / F.col("n_total")).alias("share"),
+        (F.col("n_rows") / total).alias("share"),
     )
 
 
@@ -119,13 +116,12 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
 
     Counts are exact (a map-side combined aggregation), which satisfies any
     approximate heavy-hitter bound; the threshold is applied against the total
-    row count, NULL keys included.
+    row count, NULL keys included, taken as a scalar subquery.
     """
-    total = df.agg(F.count(F.lit(1)).alias("n_total"))
-    counts = key_counts(df, key)
+    total = df.select(F.count(F.lit(1))).scalar()
     return (
-        counts.join(F.broadcast(total), how="inner", on=F.lit(True))
-        .filter(F.col("n_rows") > F.col("n_total") * F.lit(min_share))
+        key_counts(df, key)
+        .filter(F.col("n_rows") > total * F.lit(min_share))
         .select(F.col(key), F.col("n_rows").alias("est_rows"))
     )
 
