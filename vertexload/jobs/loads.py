@@ -230,11 +230,17 @@ SELECT id, name, age FROM (
 """
 
 
-def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the feed batch by batch with durable progress; a rerun resumes
-    after the last committed batch."""
+def resume_interrupted_load(spark: SparkSession, data_dir: str, batches_per_step: int | None = None) -> DataFrame:
+    """Apply the feed batch by batch in landing order with durable progress;
+    a rerun resumes after the last committed batch.
+
+    Every step rewrites the whole vertex table, so by default one step
+    applies all pending batches (ranked by batch first, which gives the table
+    that applying them one at a time would); ``batches_per_step`` bounds the
+    work a stop can lose at the price of more rewrites."""
     replay = BatchReplay(spark, new_work_dir(spark, "replay"))
-    final = replay.run(read_table(spark, data_dir, "person_feed"), stored(spark, data_dir))
+    final = replay.run(read_table(spark, data_dir, "person_feed"), stored(spark, data_dir),
+                       batches_per_step=batches_per_step)
     return final.select(*VERTEX_COLUMNS)
 
 
