@@ -400,7 +400,7 @@ SELECT id, name, age FROM vertex_person WHERE id NOT IN (SELECT id FROM w)
 
 
 def ingest_feed_bucketed(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
-    """The feed load of :func:`ingest_feed_to_vertices` into a vertex table
+    """The feed load of `ingest_feed_to_vertices` into a vertex table
     kept bucketed by id.
 
     The stored table is first rewritten bucketed (a one-time migration);
