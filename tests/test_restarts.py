@@ -88,3 +88,26 @@ def test_stream_result_does_not_depend_on_micro_batches(spark, data_root, tmp_pa
     out = stream_upsert(spark, stream, stored, work, ["updated_at", "ingested_at"])
     assert rows(out) == rows(ingest_feed_to_vertices(spark, data))
     assert spark.read.parquet(f"{work}/changes").select("_epoch").distinct().count() == 5
+
+
+def test_compacted_stream_continues_from_its_snapshot(spark, data_root, tmp_path):
+    from vertexload.jobs.loads import ingest_feed_to_vertices
+
+    data = f"{data_root}/odd"
+    feed = read_table(spark, data, "person_feed")
+    stored = read_table(spark, data, "vertex_person")
+    landed = str(tmp_path / "landed")
+    part = F.xxhash64(*feed.columns) % 2 == 0
+    feed.filter(part).repartition(2).write.parquet(landed)
+    stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(landed)
+    work = str(tmp_path / "compacted")
+    stream_upsert(spark, stream, stored, work, ["updated_at", "ingested_at"], compact=True)
+    snapshots = spark.read.parquet(f"{work}/snapshots")
+    assert snapshots.select("upto_epoch").distinct().count() == 1
+
+    # The rest lands later; the next run reads the snapshot plus the new epochs.
+    feed.filter(~part).repartition(2).write.mode("append").parquet(landed)
+    stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(landed)
+    out = stream_upsert(spark, stream, stored, work, ["updated_at", "ingested_at"], compact=True)
+    assert rows(out) == rows(ingest_feed_to_vertices(spark, data))
+    assert spark.read.parquet(f"{work}/snapshots").select("upto_epoch").distinct().count() == 2

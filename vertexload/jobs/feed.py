@@ -237,7 +237,7 @@ def write_feed_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed as Parquet partitioned by landing day and read it back."""
     target = new_work_dir(spark, "feed_by_day")
     write_partitioned_by_day(feed(spark, data_dir), target, "ingested_at", "ingest_day")
-    schema = feed(spark, data_dir).schema.add("ingest_day", T.DateType())
+    schema = T.StructType(feed(spark, data_dir).schema.fields + [T.StructField("ingest_day", T.DateType())])
     return spark.read.schema(schema).parquet(target)
 
 

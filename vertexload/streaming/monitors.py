@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vertexload.streaming.sinks import EPOCH, append_changes, latest_versions, read_changes, run_until_caught_up
+from vertexload.streaming.sinks import EPOCH, ChangeLog, run_until_caught_up, with_field
 
 
 def running_aggregate(
@@ -23,13 +23,12 @@ def running_aggregate(
 ) -> DataFrame:
     """Run a streaming aggregation to completion of the available input and
     return the latest version of each group."""
-    path = f"{work_dir}/{name}"
+    log = ChangeLog(spark, f"{work_dir}/{name}", with_field(grouped.schema, EPOCH, T.LongType()), list(key), [EPOCH])
     run_until_caught_up(
-        grouped.writeStream.outputMode("update").foreachBatch(append_changes(path)),
+        grouped.writeStream.outputMode("update").foreachBatch(log.sink()),
         f"{work_dir}/checkpoints/{name}",
     )
-    changes = read_changes(spark, path, grouped.schema.add(EPOCH, T.LongType()))
-    return latest_versions(changes, list(key)).drop(EPOCH)
+    return log.current().drop(EPOCH)
 
 
 def window_counts(spark: SparkSession, stream: DataFrame, work_dir: str, time_col: str = "ingested_at",

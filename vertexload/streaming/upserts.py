@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vertexload.operators.upsert import upsert_vertices
-from vertexload.streaming.sinks import append_changes, latest_versions, read_changes, run_until_caught_up
+from vertexload.streaming.sinks import EPOCH, ChangeLog, run_until_caught_up, with_field
 
 
 def stream_upsert(
@@ -31,9 +31,12 @@ def stream_upsert(
     rank: Sequence[str],
     key: str = "id",
     attrs: Sequence[str] = ("name", "age"),
+    compact: bool = False,
 ) -> DataFrame:
     """Upsert a stream of rows into ``stored`` by ``key``; return the table
-    after everything available has been processed.
+    after everything available has been processed. With ``compact`` the
+    emitted versions are folded into a snapshot afterwards, so later reads
+    skip the older change rows.
 
     The row of a key with the greatest ``rank`` (then attributes) wins, NULL
     lowest. With ``rank`` starting at the landing time the last arrival
@@ -44,11 +47,10 @@ def stream_upsert(
     ranked = list(rank) + attrs
     valid = stream.filter(F.col(key).isNotNull())
     winners = valid.groupBy(key).agg(F.max(F.struct(*ranked)).alias("_w"))
-    changes_path = f"{work_dir}/changes"
+    versions = winners.select(key, *[F.col(f"_w.{c}").alias(c) for c in ranked])
+    log = ChangeLog(spark, work_dir, with_field(versions.schema, EPOCH, T.LongType()), [key], ranked)
     run_until_caught_up(
-        winners.select(key, *[F.col(f"_w.{c}").alias(c) for c in ranked])
-        .writeStream.outputMode("update")
-        .foreachBatch(append_changes(changes_path)),
+        versions.writeStream.outputMode("update").foreachBatch(log.sink()),
         f"{work_dir}/checkpoints/winners",
     )
     run_until_caught_up(
@@ -56,9 +58,9 @@ def stream_upsert(
         .writeStream.format("parquet").option("path", f"{work_dir}/quarantine"),
         f"{work_dir}/checkpoints/quarantine",
     )
-    schema = winners.select(key, *[F.col(f"_w.{c}").alias(c) for c in ranked]).schema.add("_epoch", T.LongType())
-    changes = read_changes(spark, changes_path, schema)
-    current = latest_versions(changes, [key], order=ranked)
+    if compact:
+        log.compact()
+    current = log.current()
     return upsert_vertices(stored.select(key, *attrs), current.select(key, *attrs), key)
 
 
@@ -86,7 +88,13 @@ def stream_lines_load(
 
     attrs = list(attrs)
     processed = f"{work_dir}/processed_files"
-    changes_path = f"{work_dir}/changes"
+    schema = T.StructType(
+        [T.StructField(key, T.LongType()), T.StructField("file_name", T.StringType()),
+         T.StructField("line_no", T.LongType())]
+        + [T.StructField(a, T.StringType() if a == "name" else T.LongType()) for a in attrs]
+        + [T.StructField(EPOCH, T.LongType())]
+    )
+    log = ChangeLog(spark, work_dir, schema, [key], ["file_name", "line_no"])
 
     def sink(batch: DataFrame, epoch: int) -> None:
         try:
@@ -100,7 +108,8 @@ def stream_lines_load(
                 .write.mode("append").parquet(f"{work_dir}/quarantine")
             valid = classified.filter(F.col("reason").isNull())
             winners = latest_per_key(valid, key, ["file_name", "line_no"], keep=[key, "file_name", "line_no", *attrs])
-            winners.write.mode("append").parquet(changes_path)
+            winners.withColumn(EPOCH, F.lit(epoch).cast("bigint")).write.mode("append") \
+                .partitionBy(EPOCH).parquet(log.changes_path)
             fresh.select("file_name").distinct().withColumn("epoch", F.lit(epoch).cast("bigint")) \
                 .write.mode("append").parquet(processed)
             classified.unpersist()
@@ -108,9 +117,5 @@ def stream_lines_load(
             fresh.unpersist()
 
     run_until_caught_up(lines.writeStream.foreachBatch(sink), f"{work_dir}/checkpoints/lines")
-    schema = f"{key} bigint, file_name string, line_no bigint, " + ", ".join(
-        f"{a} {t}" for a, t in zip(attrs, ["string", "bigint"])
-    )
-    changes = read_changes(spark, changes_path, schema)
-    current = latest_versions(changes, [key], order=["file_name", "line_no"])
+    current = log.current()
     return upsert_vertices(stored.select(key, *attrs), current.select(key, *attrs), key)
