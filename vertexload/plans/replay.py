@@ -20,10 +20,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from vertexload.operators.dedup import latest_per_key
 from vertexload.operators.upsert import upsert_vertices
+from vertexload.tables import path_exists
 
 
 class BatchReplay:
@@ -52,10 +52,9 @@ class BatchReplay:
 
     def progress(self) -> DataFrame | None:
         """The committed steps: step, batch_id, table_path, quarantine_path."""
-        try:
-            return self.spark.read.parquet(self.progress_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.progress_path):
             return None
+        return self.spark.read.parquet(self.progress_path)
 
     def _last_commit(self) -> tuple[int, int | None, str | None]:
         p = self.progress()

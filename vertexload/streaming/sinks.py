@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from vertexload.tables import read_parquet_or_empty
+
 EPOCH = "_epoch"
 
 
@@ -41,18 +43,9 @@ def append_changes(path: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def read_changes(spark: SparkSession, path: str, schema) -> DataFrame:
     """The change rows written so far (none yet gives an empty frame)."""
-    return _read_or_empty(spark, path, schema)
+    return read_parquet_or_empty(spark, path, schema)
 
 
 class ChangeLog:
@@ -84,7 +77,7 @@ class ChangeLog:
         return append_changes(self.changes_path)
 
     def _snapshot(self) -> tuple[DataFrame | None, int | None]:
-        snaps = _read_or_empty(self.spark, self.snapshots_path, with_field(self.schema, "upto_epoch", T.LongType()))
+        snaps = read_parquet_or_empty(self.spark, self.snapshots_path, with_field(self.schema, "upto_epoch", T.LongType()))
         # Reads no data columns: upto_epoch is a partition value.
         upto = snaps.select(F.max("upto_epoch")).first()[0]
         if upto is None:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from vertexload.operators.upsert import upsert_vertices
 from vertexload.streaming.sinks import EPOCH, ChangeLog, run_until_caught_up, with_field
+from vertexload.tables import read_parquet_or_empty
 
 
 def stream_upsert(
@@ -81,8 +82,6 @@ def stream_lines_load(
     rows, and finally records the files as processed. All lines of a landed
     file arrive in one micro-batch (one input file per landed file).
     """
-    from pyspark.errors import AnalysisException
-
     from vertexload.operators import lines as line_ops
     from vertexload.operators.dedup import latest_per_key
 
@@ -97,10 +96,7 @@ def stream_lines_load(
     log = ChangeLog(spark, work_dir, schema, [key], ["file_name", "line_no"])
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        try:
-            seen = spark.read.parquet(processed).select("file_name")
-        except AnalysisException:
-            seen = spark.createDataFrame([], "file_name string")
+        seen = read_parquet_or_empty(spark, processed, "file_name string, epoch bigint").select("file_name")
         fresh = batch.join(seen, "file_name", "left_anti").persist()
         try:
             classified = line_ops.classify(fresh, specs).persist()
