@@ -1,5 +1,7 @@
 """Edge cases of mapping, casting, rejecting, deduplicating and upserting."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,3 +181,57 @@ def test_object_store_reader_path(spark, data_root, tmp_path):
     src = SourceSpec(kind="object_store", uri=f"file://{data_root}/sf0.001/supplier.parquet",
                      account="acct", account_key="made-up-key")
     assert scan_object_store(spark, src).count() == spark.read.parquet(f"{data_root}/sf0.001/supplier.parquet").count()
+
+
+def _files_by_shard(spark, catalog):
+    by_shard = {}
+    for f in spark.table(catalog.table("g", "Person")).inputFiles():
+        by_shard.setdefault(int(re.search(r"_shard=(\d+)", f).group(1)), set()).add(f)
+    return by_shard
+
+
+def _ids_in_shard(spark, catalog, shard, n, start=1):
+    ids = spark.range(start, start + 10_000).select("id", catalog.shard_of("id")).filter(F.col("_shard") == shard)
+    return [r["id"] for r in ids.orderBy("id").limit(n).collect()]
+
+
+def test_sharded_load_rewrites_only_the_shards_it_touches(spark, work_dir):
+    catalog = GraphCatalog(spark, f"{work_dir}/wh", prefix="t_shards_", shards=8)
+    plain = GraphCatalog(spark, f"{work_dir}/wh_plain", prefix="t_plain_")
+    base = spark.range(1, 201).select(
+        "id", F.concat(F.lit("p"), F.col("id").cast("string")).alias("name"), (F.col("id") % 50).alias("age")
+    )
+    load_vertices(catalog, base, SPEC)
+    load_vertices(plain, base, SPEC)
+    assert catalog.is_sharded("g", "Person") and not plain.is_sharded("g", "Person")
+    before = _files_by_shard(spark, catalog)
+    assert sorted(before) == list(range(8))
+
+    a, b = _ids_in_shard(spark, catalog, 3, 2)
+    new_key = _ids_in_shard(spark, catalog, 3, 1, start=1_000)[0]
+    (d,) = _ids_in_shard(spark, catalog, 5, 1)
+    # Made-up batch: an update, a NULL attribute, a new key and a repeated key.
+    batch = spark.createDataFrame(
+        [(a, "changed", 1), (b, f"p{b}", None), (new_key, "new", 7), (d, "x", 2), (d, "y", 2)],
+        "id long, name string, age long",
+    )
+    out = load_vertices(catalog, batch, SPEC).table
+    expected = load_vertices(plain, batch, SPEC).table
+    assert rows(out) == rows(expected)
+    assert (new_key, "new", 7) in rows(out) and (d, "y", 2) in rows(out)
+
+    after = _files_by_shard(spark, catalog)
+    assert {s for s in range(8) if after[s] != before[s]} == {3, 5}
+    # Replaying the batch changes no row.
+    assert rows(load_vertices(catalog, batch, SPEC).table) == rows(expected)
+    # Full refreshes replace every shard and leave each new table whole.
+    for i, source in enumerate([base, batch, base]):
+        rebuild_graph(catalog, "g", {"Person": (source, SPEC)})
+        fresh = GraphCatalog(spark, f"{work_dir}/wh_fresh{i}", prefix=f"t_fresh{i}_")
+        assert rows(catalog.read("g", "Person")) == rows(load_vertices(fresh, source, SPEC).table)
+    assert catalog.read("g", "Person").count() == 200
+
+
+def test_a_catalog_is_either_bucketed_or_sharded(spark, work_dir):
+    with pytest.raises(ValueError):
+        GraphCatalog(spark, f"{work_dir}/wh", buckets=4, shards=4)

@@ -30,6 +30,7 @@ __all__ = [
     "CHANGED_ROWS_ONLY_SQL",
     "DEDUP_EVENTS_BY_USER_SQL",
     "INGEST_FEED_BUCKETED_SQL",
+    "INGEST_FEED_SHARDED_SQL",
     "INGEST_FEED_TO_VERTICES_SQL",
     "LOAD_CUSTOMERS_AS_PERSONS_SQL",
     "LOAD_DELIMITED_FILES_SQL",
@@ -44,6 +45,7 @@ __all__ = [
     "changed_rows_only",
     "dedup_events_by_user",
     "ingest_feed_bucketed",
+    "ingest_feed_sharded",
     "ingest_feed_to_vertices",
     "load_customers_as_persons",
     "load_delimited_files",
@@ -420,6 +422,28 @@ def ingest_feed_bucketed(spark: SparkSession, data_dir: str, buckets: int | None
 INGEST_FEED_BUCKETED_SQL = INGEST_FEED_TO_VERTICES_SQL
 
 
+def ingest_feed_sharded(spark: SparkSession, data_dir: str, shards: int | None = None) -> DataFrame:
+    """The feed load of `ingest_feed_to_vertices` into a vertex table kept
+    in hash shards of id.
+
+    The stored table is first rewritten sharded (a one-time migration); the
+    load then rewrites only the shards that hold an id of the feed and
+    repoints those partitions, so the cost of a load follows the shards it
+    touches rather than the size of the table. ``shards`` defaults to the
+    session's shuffle partition count.
+    """
+    n = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work = new_work_dir(spark, "ingest_sharded")
+    catalog = GraphCatalog(spark, f"{work}/warehouse", prefix=f"g{uuid.uuid4().hex[:8]}_", shards=n)
+    catalog.replace(GRAPH, PERSON.name, stored(spark, data_dir), key="id")
+    result = load_vertices(catalog, read_table(spark, data_dir, "person_feed"), FEED_SPEC,
+                           quarantine=f"{work}/quarantine", stamps=load_stamps())
+    return result.table.select(*VERTEX_COLUMNS)
+
+
+INGEST_FEED_SHARDED_SQL = INGEST_FEED_TO_VERTICES_SQL
+
+
 def source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that both the feed and the delimited files deliver, with different
     names or ages: which source is loaded last decides the stored vertex."""

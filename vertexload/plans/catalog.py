@@ -7,6 +7,17 @@ under a staging name, the old one renamed aside, the new one renamed in, and
 the old one dropped. Only tables this catalog created (marked by a table
 property) are ever dropped with their data; a registered external table is
 only unregistered.
+
+A catalog made with ``shards=N`` keeps each vertex table partitioned by a
+hash of its key into N shards (partition column ``_shard``, hidden from
+readers). A load into such a table rewrites only the shards its batch
+touches, each into a new folder, and then points those partitions of the
+table at the new folders, one catalog call per shard. Readers see every
+shard either before or after the load, never half-written; a load stopped
+midway can simply be run again. Sharded tables are defined over their shard
+folders: replacing or dropping such a table removes only its definition, and
+shard folders a later load supersedes are left in place for a separate
+clean-up.
 """
 
 from __future__ import annotations
@@ -14,11 +25,18 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vertexload.operators.upsert import upsert_vertices
+from vertexload.tables import list_partition_values
+
 OWNER_PROPERTY = "vertexload.owned"
 JOBS_TABLE = "_loading_jobs"
+SHARD = "_shard"
 
 
 def _ident(name: str) -> str:
@@ -31,15 +49,21 @@ class GraphCatalog:
     """Graphs of one warehouse folder.
 
     ``prefix`` is prepended to every namespace, so several catalogs (for
-    example, concurrent test runs) can share one session.
+    example, concurrent test runs) can share one session. ``buckets`` keeps
+    tables bucketed by key (the next upsert joins without shuffling the
+    stored side); ``shards`` keeps them hash-partitioned by key so a load
+    rewrites only the shards it touches. The two exclude each other.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str, prefix: str = "",
-                 buckets: int | None = None) -> None:
+                 buckets: int | None = None, shards: int | None = None) -> None:
+        if buckets and shards:
+            raise ValueError("a catalog keeps tables either bucketed or sharded, not both")
         self.spark = spark
         self.warehouse = warehouse.rstrip("/")
         self.prefix = _ident(prefix) if prefix else ""
         self.buckets = buckets
+        self.shards = shards
 
     # names -----------------------------------------------------------------
     def namespace(self, graph: str) -> str:
@@ -73,7 +97,16 @@ class GraphCatalog:
         )
 
     def read(self, graph: str, vertex_type: str) -> DataFrame:
-        return self.spark.table(self.table(graph, vertex_type))
+        df = self.spark.table(self.table(graph, vertex_type))
+        return df.drop(SHARD) if SHARD in df.columns else df
+
+    def is_sharded(self, graph: str, vertex_type: str) -> bool:
+        """Whether the stored table is an owned, sharded table of this catalog."""
+        name = self.table(graph, vertex_type)
+        return SHARD in self.spark.table(name).columns and self._owned(name)
+
+    def shard_of(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.shards)).cast("int").alias(SHARD)
 
     def _owned(self, name: str) -> bool:
         props = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
@@ -96,9 +129,26 @@ class GraphCatalog:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
         return name
 
+    def _shard_run_dir(self, graph: str, vertex_type: str) -> str:
+        """A new folder for shards written by one load or refresh."""
+        return f"{self.warehouse}/{self.namespace(graph)}.db/{_ident(vertex_type)}__shards/{uuid.uuid4().hex[:12]}"
+
     def _write_staged(self, graph: str, vertex_type: str, df: DataFrame, key: str | None) -> str:
         ns = self.ensure_graph(graph)
         staged = f"`{ns}`.`{_ident(vertex_type)}__staged_{uuid.uuid4().hex[:10]}`"
+        if self.shards and key:
+            # A sharded table is defined over folders of its own, so renaming
+            # or dropping the definition never moves or deletes shard data
+            # (its partitions may point into several load folders).
+            path = f"{self._shard_run_dir(graph, vertex_type)}/table"
+            df.select(*df.columns, self.shard_of(key)).write.partitionBy(SHARD).parquet(path)
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE {staged} ({cols}, {SHARD} int) USING parquet PARTITIONED BY ({SHARD}) "
+                f"LOCATION '{path}' TBLPROPERTIES ('{OWNER_PROPERTY}' = 'true')"
+            )
+            self.spark.sql(f"ALTER TABLE {staged} RECOVER PARTITIONS")
+            return staged
         w = df.write.format("parquet")
         if self.buckets and key:
             # Bucketing by key lets the next upsert join without shuffling
@@ -129,6 +179,41 @@ class GraphCatalog:
         self._swap_in(graph, vertex_type, staged)
         return self.read(graph, vertex_type)
 
+    def upsert_shards(
+        self, graph: str, vertex_type: str, batch: DataFrame, key: str,
+        stamps: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """Apply ``batch`` (unique by ``key``) to a sharded table, rewriting
+        only the shards that hold one of its keys.
+
+        The batch is first written once, split by shard; the shards it
+        touches are read from that folder's listing, not from the data. The
+        stored rows of those shards (the scan is pruned to them) are upserted
+        (:func:`upsert_vertices`) and written to a new folder, and the table's partitions are pointed at it shard by shard.
+        """
+        name = self.table(graph, vertex_type)
+        run = self._shard_run_dir(graph, vertex_type)
+        batch.select(*batch.columns, self.shard_of(key)).write.partitionBy(SHARD).parquet(f"{run}/batch")
+        touched = sorted(int(v) for v in list_partition_values(self.spark, f"{run}/batch", SHARD))
+        if not touched:
+            return self.read(graph, vertex_type)
+        current = self.spark.table(name)
+        staged_batch = self.spark.read.schema(
+            T.StructType(batch.schema.fields + [T.StructField(SHARD, T.IntegerType())])
+        ).parquet(f"{run}/batch").drop(SHARD)
+        stored = current.filter(F.col(SHARD).isin(touched)).drop(SHARD)
+        new = upsert_vertices(stored, staged_batch, key, stamps)
+        new.select(*new.columns, self.shard_of(key)).write.partitionBy(SHARD).parquet(f"{run}/table")
+        existing = {int(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for k in touched:
+            location = f"{run}/table/{SHARD}={k}"
+            if k in existing:
+                self.spark.sql(f"ALTER TABLE {name} PARTITION ({SHARD}={k}) SET LOCATION '{location}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({SHARD}={k}) LOCATION '{location}'")
+        self.spark.catalog.refreshTable(name)
+        return self.read(graph, vertex_type)
+
     def replace_all(self, graph: str, tables: dict[str, tuple[DataFrame, str | None]]) -> None:
         """Stage every new table of a graph first, then swap them all in."""
         staged = {vt: self._write_staged(graph, vt, df, key) for vt, (df, key) in tables.items()}

@@ -35,3 +35,19 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def list_partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of partition ``column`` written under ``path``, read from
+    the folder names (``column=value``) without touching the data."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    prefix = f"{column}="
+    return [
+        st.getPath().getName()[len(prefix):]
+        for st in fs.listStatus(hadoop_path)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    ]
