@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vertexload.operators.upsert import upsert_vertices
-from vertexload.tables import list_partition_values
+from vertexload.tables import list_partition_values, remove_folder_made_by_this_run
 
 OWNER_PROPERTY = "vertexload.owned"
 JOBS_TABLE = "_loading_jobs"
@@ -189,7 +189,9 @@ class GraphCatalog:
         The batch is first written once, split by shard; the shards it
         touches are read from that folder's listing, not from the data. The
         stored rows of those shards (the scan is pruned to them) are upserted
-        (:func:`upsert_vertices`) and written to a new folder, and the table's partitions are pointed at it shard by shard.
+        (:func:`upsert_vertices`) and written to a new folder, and the table's
+        partitions are pointed at it shard by shard. The staged batch is
+        removed once the table points at the new shards.
         """
         name = self.table(graph, vertex_type)
         run = self._shard_run_dir(graph, vertex_type)
@@ -212,6 +214,8 @@ class GraphCatalog:
             else:
                 self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({SHARD}={k}) LOCATION '{location}'")
         self.spark.catalog.refreshTable(name)
+        # The staged batch served only this load.
+        remove_folder_made_by_this_run(self.spark, f"{run}/batch")
         return self.read(graph, vertex_type)
 
     def replace_all(self, graph: str, tables: dict[str, tuple[DataFrame, str | None]]) -> None:

@@ -51,3 +51,11 @@ def list_partition_values(spark: SparkSession, path: str, column: str) -> list[s
         for st in fs.listStatus(hadoop_path)
         if st.isDirectory() and st.getPath().getName().startswith(prefix)
     ]
+
+
+def remove_folder_made_by_this_run(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job itself created earlier in
+    the same run (never a path taken from an argument or the data)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
