@@ -111,3 +111,18 @@ def test_compacted_stream_continues_from_its_snapshot(spark, data_root, tmp_path
     out = stream_upsert(spark, stream, stored, work, ["updated_at", "ingested_at"], compact=True)
     assert rows(out) == rows(ingest_feed_to_vertices(spark, data))
     assert spark.read.parquet(f"{work}/snapshots").select("upto_epoch").distinct().count() == 2
+
+
+def test_compacted_monitor_continues_from_its_snapshot(spark, data_root, tmp_path):
+    data = f"{data_root}/odd"
+    feed = read_table(spark, data, "person_feed")
+    landed = str(tmp_path / "landed")
+    part = F.xxhash64(*feed.columns) % 2 == 0
+    feed.filter(part).write.parquet(landed)
+    work = str(tmp_path / "counts")
+    window_counts(spark, spark.readStream.schema(feed.schema).parquet(landed), work, compact=True)
+    feed.filter(~part).write.mode("append").parquet(landed)
+    later = window_counts(spark, spark.readStream.schema(feed.schema).parquet(landed), work, compact=True)
+    whole = window_counts(spark, spark.readStream.schema(feed.schema).parquet(landed), str(tmp_path / "once"))
+    assert rows(later) == rows(whole)
+    assert sum(r[2] for r in whole.collect()) == feed.count()

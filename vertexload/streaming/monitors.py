@@ -19,20 +19,25 @@ from vertexload.streaming.sinks import EPOCH, ChangeLog, run_until_caught_up, wi
 
 
 def running_aggregate(
-    spark: SparkSession, grouped: DataFrame, key: Sequence[str], work_dir: str, name: str
+    spark: SparkSession, grouped: DataFrame, key: Sequence[str], work_dir: str, name: str,
+    compact: bool = False,
 ) -> DataFrame:
     """Run a streaming aggregation to completion of the available input and
-    return the latest version of each group."""
+    return the latest version of each group. With ``compact`` the emitted
+    versions are folded into a snapshot afterwards, so later reads skip the
+    older change rows."""
     log = ChangeLog(spark, f"{work_dir}/{name}", with_field(grouped.schema, EPOCH, T.LongType()), list(key), [EPOCH])
     run_until_caught_up(
         grouped.writeStream.outputMode("update").foreachBatch(log.sink()),
         f"{work_dir}/checkpoints/{name}",
     )
+    if compact:
+        log.compact()
     return log.current().drop(EPOCH)
 
 
 def window_counts(spark: SparkSession, stream: DataFrame, work_dir: str, time_col: str = "ingested_at",
-                  key: str = "id", width: str = "1 hour") -> DataFrame:
+                  key: str = "id", width: str = "1 hour", compact: bool = False) -> DataFrame:
     """Per tumbling window of ``time_col``: n_rows, n_null_id, n_distinct_id.
 
     The stream keeps a row count per (window, key); distinct keys are counted
@@ -41,7 +46,7 @@ def window_counts(spark: SparkSession, stream: DataFrame, work_dir: str, time_co
     per_key = stream.groupBy(F.window(time_col, width).alias("w"), F.col(key)).agg(
         F.count(F.lit(1)).alias("n")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "n")
-    groups = running_aggregate(spark, per_key, ["window_start", "window_end", key], work_dir, "per_key")
+    groups = running_aggregate(spark, per_key, ["window_start", "window_end", key], work_dir, "per_key", compact)
     return groups.groupBy("window_start", "window_end").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(F.col(key).isNull(), F.col("n")).otherwise(0)).alias("n_null_id"),
@@ -50,7 +55,7 @@ def window_counts(spark: SparkSession, stream: DataFrame, work_dir: str, time_co
 
 
 def late_rows_per_day(spark: SparkSession, stream: DataFrame, work_dir: str,
-                      landed: str = "ingested_at", changed: str = "updated_at") -> DataFrame:
+                      landed: str = "ingested_at", changed: str = "updated_at", compact: bool = False) -> DataFrame:
     """Per calendar day of landing: n_rows, n_late (landed more than 24 hours
     after the change) and max_lag_seconds (whole seconds, rounded down)."""
     lag_us = F.timestamp_diff("MICROSECOND", F.col(changed), F.col(landed))
@@ -59,10 +64,11 @@ def late_rows_per_day(spark: SparkSession, stream: DataFrame, work_dir: str,
         F.count_if(F.col(landed) > F.col(changed) + F.expr("INTERVAL 24 HOURS")).alias("n_late"),
         F.max(F.floor(lag_us / F.lit(1_000_000))).cast("bigint").alias("max_lag_seconds"),
     )
-    return running_aggregate(spark, daily, ["day"], work_dir, "daily")
+    return running_aggregate(spark, daily, ["day"], work_dir, "daily", compact)
 
 
-def ack_windows(spark: SparkSession, stream: DataFrame, work_dir: str, width: str = "15 minutes") -> DataFrame:
+def ack_windows(spark: SparkSession, stream: DataFrame, work_dir: str, width: str = "15 minutes",
+                compact: bool = False) -> DataFrame:
     """Per 15-minute window of acked_at and loading job: n_acks, n_committed,
     n_failed, n_lines_committed, n_rejected. Repeated acknowledgements (same
     batch and attempt) count once, however far apart they arrive."""
@@ -76,7 +82,7 @@ def ack_windows(spark: SparkSession, stream: DataFrame, work_dir: str, width: st
         F.sum(F.when(ok, F.col("n_rejected"))).alias("n_rejected"),
     ).select(F.col("w.start").alias("window_start"), "job_name", "n_acks", "n_committed", "n_failed",
              "n_lines_committed", "n_rejected")
-    return running_aggregate(spark, per_window, ["window_start", "job_name"], work_dir, "ack_windows")
+    return running_aggregate(spark, per_window, ["window_start", "job_name"], work_dir, "ack_windows", compact)
 
 
 def distinct_rows(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
