@@ -1,6 +1,7 @@
 """Property tests against plain-Python statements of the same rules."""
 
 import re
+import uuid
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -70,3 +71,43 @@ def test_label_and_cyclic_age(spark, ids):
     assert got == [(i, f"Person_{i}", 20 + i % 40) for i in ids]
     assert all(20 <= r[2] <= 59 for r in got)
     assert df.select(F.min(derive_cyclic_int("id", 20, 40))).first()[0] >= 20
+
+
+def python_upsert(table, batch):
+    """Plain statement of a load: per id the greatest (name, age) row wins,
+    NULL lowest, strings in binary order; it replaces the stored row."""
+    def rank(r):
+        return (r[1] is not None, (r[1] or "").encode(), r[2] is not None, r[2] or 0)
+
+    winners = {}
+    for r in batch:
+        if r[0] is not None and (r[0] not in winners or rank(r) > rank(winners[r[0]])):
+            winners[r[0]] = r
+    out = dict(table)
+    out.update(winners)
+    return out
+
+
+PERSON_ROW = st.tuples(
+    st.one_of(st.none(), st.integers(0, 40)),
+    st.one_of(st.none(), st.text(alphabet="abZ", max_size=2)),
+    st.one_of(st.none(), st.integers(0, 3)),
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.integers(1, 6), st.lists(st.lists(PERSON_ROW, max_size=25), min_size=1, max_size=3))
+def test_sharded_loads_equal_plain_upserts(spark, tmp_path_factory, shards, batches):
+    from vertexload.plans.catalog import GraphCatalog
+    from vertexload.plans.load import load_vertices
+    from vertexload.specs import PERSON, LoadSpec
+
+    spec = LoadSpec(name="load_person", graph="g", vertex_type=PERSON, positions=(0, 1, 2))
+    work = str(tmp_path_factory.mktemp("sharded"))
+    catalog = GraphCatalog(spark, f"{work}/wh", prefix=f"p{uuid.uuid4().hex[:8]}_", shards=shards)
+    expected = {}
+    for batch in batches:
+        df = spark.createDataFrame(batch, "id long, name string, age long")
+        got = load_vertices(catalog, df, spec).table
+        expected = python_upsert(expected, batch)
+        assert sorted(map(tuple, got.collect())) == sorted(expected.values())
