@@ -20,8 +20,9 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 # Executors may not have this package installed: ship this module's code
 # with the tasks that use it.
@@ -40,6 +41,30 @@ def _fs(root: str):
     return pafs.LocalFileSystem(), root
 
 
+def _terminated(column, terminator: str):
+    """Each record of an Arrow string column followed by the terminator,
+    computed column-wise; a NULL record is an error."""
+    import pyarrow.compute as pc
+
+    if column.null_count:
+        raise ValueError("a delivered record must not be NULL")
+    if not (pa.types.is_string(column.type) or pa.types.is_large_string(column.type)):
+        column = column.cast(pa.large_string())
+    return pc.binary_join_element_wise(
+        column, pa.scalar("", type=column.type), pa.scalar(terminator, type=column.type)
+    )
+
+
+def _text_bytes(lines):
+    """The UTF-8 bytes of consecutive records of a string array: one slice of
+    its data buffer, without a copy per record."""
+    import numpy as np
+
+    offsets = np.frombuffer(lines.buffers()[1], dtype=np.int64 if pa.types.is_large_string(lines.type) else np.int32)
+    start, end = int(offsets[lines.offset]), int(offsets[lines.offset + len(lines)])
+    return lines.buffers()[2].slice(start, end - start)
+
+
 def batch_file(write_id: str, partition_id: int, seq_no: int) -> str:
     """Relative path of a published batch."""
     return f"write_id={write_id}/partition_id={partition_id}/batch-{seq_no:08d}.txt"
@@ -71,24 +96,22 @@ class FolderBatchWriter(DataSourceArrowWriter):
         stage = f"{root}/_staging/write_id={self.write_id}/task-{ctx.taskAttemptId()}"
         fs.create_dir(stage, recursive=True)
         message = StagedBatches()
-        pending: list[str] = []
+        pending = None
         seq = 0
 
-        def flush(lines: list[str], seq_no: int) -> None:
+        def flush(lines, seq_no: int) -> None:
             staged = f"{stage}/batch-{seq_no:08d}.txt"
             with fs.open_output_stream(staged) as out:
-                out.write("".join(line + self.terminator for line in lines).encode("utf-8"))
+                out.write(_text_bytes(lines))
             message.files.append((staged, f"{root}/{batch_file(self.write_id, pid, seq_no)}"))
 
         for batch in iterator:
-            for value in batch.column(self.column).to_pylist():
-                if value is None:
-                    raise ValueError("a delivered record must not be NULL")
-                pending.append(value)
-                if len(pending) == self.batch_rows:
-                    flush(pending, seq)
-                    pending, seq = [], seq + 1
-        if pending:
+            lines = _terminated(batch.column(self.column), self.terminator)
+            pending = lines if pending is None else pa.concat_arrays([pending, lines])
+            while len(pending) >= self.batch_rows:
+                flush(pending.slice(0, self.batch_rows), seq)
+                pending, seq = pending.slice(self.batch_rows), seq + 1
+        if pending is not None and len(pending):
             flush(pending, seq)
         return message
 
