@@ -1,6 +1,6 @@
 """Creating declared graphs and auditing stored vertex tables.
 
-Declared schemas are a small catalog: the driver reads them to issue DDL,
+Declared schemas are a small catalog: the Spark driver reads them to issue DDL,
 one statement per vertex type. Counting stored rows stays on the executors.
 """
 

@@ -5,7 +5,7 @@ Spark Python data source whose writer runs in every task: it cuts the task's
 records into batches of at most ``batch_rows`` lines and stages each batch as
 a file tagged with the write id, the partition id and a sequence number.
 Staged files are published (moved into the loader's folder) only by the
-driver's commit, and only for the task attempts Spark committed, so a
+Spark driver's commit, and only for the task attempts Spark committed, so a
 retried or speculative task never publishes a batch twice. An aborted write
 removes what it staged.
 

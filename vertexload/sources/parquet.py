@@ -72,7 +72,7 @@ def scan_configured_source(spark: SparkSession, conf: Mapping[str, str]) -> Data
 def generate_persons(spark: SparkSession, n: int = 1000, start: int = 1) -> DataFrame:
     """Sample people ``(id, name, age)`` for ids ``start .. start + n - 1``:
     name ``Person_<id>`` and age ``20 + id mod 40``. Generated by the
-    executors, not the driver."""
+    executors, not the Spark driver."""
     ids = spark.range(start, start + n).select(F.col("id"))
     return ids.select("id", derive_label("id", "Person_").alias("name"), derive_cyclic_int("id", 20, 40).alias("age"))
 

@@ -1,6 +1,6 @@
 """Declarative descriptions of vertex types, loading jobs and text formats.
 
-These are small frozen values built on the driver. They describe the target
+These are small frozen values built on the Spark driver. They describe the target
 of a load; the data itself never passes through them.
 """
 
