@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vertexload.operators.joins import join_small
 from vertexload.sources.delimited import RAW, encode_delimited, raw_conflict
 from vertexload.sources.delivery import FORMAT, FolderLoaderSink
 from vertexload.specs import TextFormat
@@ -144,8 +145,10 @@ def redeliver_failed(
             F.lit(0).cast("bigint").alias("n_lines_sent"), "final_attempt", "status",
         )
     laid = batch_layout(vertices, counts, batch_rows, key)
-    batches = laid.join(
-        F.broadcast(pending.select("write_id", "n_partitions", "partition_id", "seq_no", "last_attempt")),
+    # Failed batches are broadcast only while their count is within the catalog bound.
+    batches = join_small(
+        laid,
+        pending.select("write_id", "n_partitions", "partition_id", "seq_no", "last_attempt"),
         ["n_partitions", "partition_id", "seq_no"],
     )
     committed_round = None
