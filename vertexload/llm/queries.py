@@ -6,10 +6,10 @@ stand in for texts and token ids, so that results stay small and comparable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vertexload.llm import bpe, html_text, warc
+from vertexload.llm import bpe, html_text, language, quality, warc
 from vertexload.session import new_work_dir
 from vertexload.tables import read_table
 
@@ -42,3 +42,26 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sha2("payload", 256), F.regexp_replace("payload_digest", "^sha256:", "")).alias("payload_digest"),
         "record_type", page("refers_to").alias("refers_to"),
     )
+
+
+def _fold(folds: int) -> Column:
+    """The fold of a document, from the checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of four folds of
+    five: doc_id, held_out (the fifth fold), score, predicted."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit(docs, read_table(spark, data_dir, "labels").where(_fold(5) != 0))
+    scored = docs.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), quality.score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three folds of four:
+    doc_id, held_out (the fourth fold), lang_pred, score, ambiguous."""
+    docs = read_table(spark, data_dir, "documents")
+    languages = language.fit(docs.where(_fold(4) != 2))
+    found = docs.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), language.predict(docs, languages).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
