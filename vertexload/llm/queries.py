@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vertexload.llm import bpe, html_text, language, quality, warc
+from vertexload.llm import bpe, contamination, html_text, language, quality, top_scores, warc
 from vertexload.session import new_work_dir
 from vertexload.tables import read_table
 
@@ -65,3 +65,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     languages = language.fit(docs.where(_fold(4) != 2))
     found = docs.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), language.predict(docs, languages).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best inner products of every twentieth vector with all others:
+    query_id, rank, vec_id, score."""
+    vectors = top_scores.whole_vectors(read_table(spark, data_dir, "embeddings"))
+    return top_scores.top_scores(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents: doc_id, item_id, score, at_word."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = contamination.with_matches(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.explode("matches").alias("match")).select("doc_id", "match.*")
