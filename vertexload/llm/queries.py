@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vertexload.llm import bpe, contamination, html_text, language, quality, top_scores, warc
+from vertexload.llm import bpe, contamination, html_text, language, near_duplicates, quality, top_scores, warc
 from vertexload.session import new_work_dir
 from vertexload.tables import read_table
 
@@ -79,3 +79,8 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = contamination.with_matches(docs, read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", F.explode("matches").alias("match")).select("doc_id", "match.*")
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document: doc_id, group_id, group_size."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
