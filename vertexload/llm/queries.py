@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vertexload.llm import bpe, contamination, html_text, language, near_duplicates, quality, top_scores, warc
+from vertexload.llm import bpe, contamination, html_text, language, near_duplicates, near_lines, quality, top_scores, warc
 from vertexload.session import new_work_dir
 from vertexload.tables import read_table
 
@@ -84,3 +84,10 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document: doc_id, group_id, group_size."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without lines that repeat earlier ones: doc_id, text,
+    removed_lines."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_lines.without_repeated_lines(docs)
