@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vertexload.llm import bpe, contamination, html_text, language, near_duplicates, near_lines, quality, top_scores, warc
+from vertexload.llm import bpe, contamination, html_text, language, near_duplicates, near_lines, quality, repeated_passages, top_scores, warc
 from vertexload.session import new_work_dir
 from vertexload.tables import read_table
 
@@ -91,3 +91,10 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     removed_lines."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return near_lines.without_repeated_lines(docs)
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without words of repeated passages of 20 words or more:
+    doc_id, n_words, n_removed, and a digest of the kept words."""
+    docs = repeated_passages.without_repeated_passages(read_table(spark, data_dir, "documents"))
+    return docs.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
