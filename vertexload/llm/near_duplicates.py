@@ -161,3 +161,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     placed = all_docs.select("key", "copy").join(classes.withColumnRenamed("node", "copy"), "copy", "left").select("key", F.coalesce("component", "copy").alias("class"))
     groups = placed.where("class is not null").groupBy("class").agg(F.min("key").alias("group_id"), F.count("*").alias("group_size"))
     return placed.join(groups, "class", "left").select(F.col("key").alias(key), F.coalesce("group_id", F.when(F.col("class").isNull(), F.col("key"))).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+
+
+def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
+    """Keep one document of each class of :func:`near_duplicates`, the one with
+    the smallest key, with all its columns.
+
+    Of rows that repeat key and text, one is kept. Documents without a key are
+    only compared with each other, and only equal texts go.
+    """
+    groups = near_duplicates(docs, key, text, least)
+    first = groups.where(F.col("group_id") == F.col(key)).select(key).distinct().withColumn("__first", F.lit(True))
+    found = docs.join(first, key, "left").where(F.col("__first") | F.col(key).isNull())
+    return found.withColumn("__copy", F.md5(text)).dropDuplicates([key, "__copy"]).select(*docs.columns)
