@@ -64,13 +64,15 @@ def line_keys(tokens: Tokens, lines: np.ndarray, least_words: int) -> tuple[np.n
     return n, part_hash(sums, down, a, b), np.stack(halves, axis=1)
 
 
-def variants(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def variants(words: np.ndarray, left: bool, right: bool) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of a line's variants with one word deleted: first those in which
     the deleted word's place counts (a word was changed there), then those in
-    which it doesn't (a word was added)."""
+    which it doesn't (a word was added). If only the ``left`` or ``right`` half
+    is shared with other lines, the word is in the other one."""
     n = len(words)
     sums, up = prefix_sums(words), powers(n + 1)
-    at = np.arange(n)
+    middle = (n - 1) // 2
+    at = np.arange(0 if right else middle, n if left else middle + 1)
     rest = sums[at] + (sums[n] - sums[at + 1]) * _BACK
     return mixed(rest * np.uint64(5) + up[at]), mixed(rest + np.uint64(n - 1))
 
@@ -124,10 +126,10 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     first = lines.groupBy("whole").agg(F.min(where).alias("first"), F.count("*").alias("n"), F.any_value("halves").alias("halves"))
 
     # lines that share a half with a different line
-    halves = first.select("whole", F.explode(F.array_distinct("halves")).alias("half"))
+    halves = first.select("whole", F.posexplode("halves").alias("side", "half"))
     common = halves.groupBy("half").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least <> most").select("half")
-    close = halves.join(common, "half", "left_semi").select("whole").distinct()
-    close = first.join(close, "whole", "left_semi").select("whole", "first")
+    close = halves.join(common, "half", "left_semi").groupBy("whole").agg(F.bool_or(F.col("side") % 2 == 0).alias("left"), F.bool_or(F.col("side") % 2 == 1).alias("right"))
+    close = first.join(close, "whole").select("whole", "first", "left", "right")
 
     def words_of(texts: pa.Array, numbers: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
         for i in range(len(texts)):
@@ -153,17 +155,17 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
                 part = batch.slice(lo, 1000)
                 own = part.column(2)
                 variant, kind, sizes = [], [], []
-                for i, whole in enumerate(part.column(0).to_pylist()):
+                for i, (left, right) in enumerate(zip(part.column(3).to_pylist(), part.column(4).to_pylist(), strict=True)):
                     line = own[i].values.to_numpy().view(np.uint64)
-                    changed, added = variants(line)
+                    changed, added = variants(line, left, right)
                     itself = mixed(prefix_sums(line)[-1:] + np.uint64(len(line)))
                     variant += [changed, added, itself]
                     kind += [np.zeros(len(changed), np.int8), np.ones(len(added), np.int8), np.full(1, 2, np.int8)]
-                    sizes.append(2 * len(line) + 1)
+                    sizes.append(2 * len(changed) + 1)
                 at = pa.array(np.repeat(np.arange(len(part)), sizes))
                 yield pa.RecordBatch.from_arrays([part.column(0).take(at), part.column(1).take(at), pa.array(np.concatenate(variant).view(np.int64)), pa.array(np.concatenate(kind))], ["whole", "first", "variant", "kind"])
 
-    emitted = close.select("whole", "first", "words").mapInArrow(emit, "whole long, first struct<place: long, document: long, line: int>, variant long, kind byte")
+    emitted = close.select("whole", "first", "words", "left", "right").mapInArrow(emit, "whole long, first struct<place: long, document: long, line: int>, variant long, kind byte")
     # A changed word meets a changed word; a line with a word deleted meets a whole line, and the reverse.
     side = lambda kind: F.min(F.when(F.col("kind") == kind, F.struct("first", "whole")))
     earliest = emitted.groupBy("variant").agg(side(0).alias("changed"), side(1).alias("longer"), side(2).alias("shorter"), F.count("*").alias("n")).where("n > 1").drop("n")
