@@ -31,7 +31,9 @@ from vertexload.llm.text_blocks import pack_bytes, pack_numbers, unpack_bytes, u
 
 #: What splits a text into pre-tokens. White space is Unicode's property, as in the reference tokenizer.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_CHARS = 5_000_000
+CHUNK_CHARS = 14_000_000
+#: Compression of what chunks send; it moves twice, so it is worth more time than usual.
+LEVEL = 9
 
 _MESSAGE = "owner int, chunk long, kind string, codes binary, words binary, sizes binary"
 _MESSAGE_ARROW = pa.schema([("owner", pa.int32()), ("chunk", pa.int64()), ("kind", pa.string()), ("codes", pa.binary()), ("words", pa.binary()), ("sizes", pa.binary())])
@@ -79,12 +81,15 @@ def _chunk_messages(chunk: int, keys: pa.Array, texts: list[str | None], owners:
         words += found
     codes, distinct = pd.factorize(np.array(words, object)) if words else (np.zeros(0, np.int64), np.zeros(0, object))
     words.clear()
+    # Words are numbered as they appear, so a word's first place needs no number: 0 stands for the next new one.
+    new = np.zeros(len(codes), bool)
+    new[np.unique(codes, return_index=True)[1]] = True
     rows = pa.table({"key": keys}).to_batches()
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, pa.schema([("key", keys.type)])) as out:
         for batch in rows:
             out.write_batch(batch)
-    yield _message(owner=chunk % owners, chunk=chunk, kind="order", codes=pack_numbers(codes), words=sink.getvalue().to_pybytes(), sizes=pack_numbers(counts))
+    yield _message(owner=chunk % owners, chunk=chunk, kind="order", codes=pack_numbers(np.where(new, 0, codes + 1), LEVEL), words=sink.getvalue().to_pybytes(), sizes=pack_numbers(counts))
     if not len(distinct):
         return
     owner = pd.util.hash_array(distinct, categorize=False) % owners
@@ -93,7 +98,7 @@ def _chunk_messages(chunk: int, keys: pa.Array, texts: list[str | None], owners:
     for mine in np.split(by_owner, cuts):
         encoded = [distinct[i].encode("utf-8", "surrogatepass") for i in mine]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        yield _message(owner=int(owner[mine[0]]), chunk=chunk, kind="words", codes=pack_numbers(mine), words=pack_bytes(b"".join(encoded)), sizes=pack_numbers(sizes))
+        yield _message(owner=int(owner[mine[0]]), chunk=chunk, kind="words", codes=pack_numbers(np.diff(mine, prepend=0)), words=pack_bytes(b"".join(encoded), LEVEL), sizes=pack_numbers(sizes, LEVEL))
 
 
 def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text", owners: int | None = None) -> DataFrame:
@@ -146,14 +151,15 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
                 lo = hi
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             flat = np.fromiter((i for found in ids for i in found), np.int64, int(sizes.sum()))
-            out.append(row | {"kind": "ids", "words": pack_numbers(flat), "sizes": pack_numbers(sizes)})
+            out.append(row | {"kind": "ids", "words": pack_numbers(flat, LEVEL), "sizes": pack_numbers(sizes, LEVEL)})
         return pa.Table.from_pylist(out, schema=_MESSAGE_ARROW)
 
     def assemble(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         order = next(row for row in rows if row["kind"] == "order")
-        found = [(unpack_numbers(r["codes"]), unpack_numbers(r["sizes"]), unpack_numbers(r["words"])) for r in rows if r["kind"] == "ids"]
+        found = [(np.cumsum(unpack_numbers(r["codes"]).astype(np.int64)), unpack_numbers(r["sizes"]), unpack_numbers(r["words"])) for r in rows if r["kind"] == "ids"]
         codes, counts = unpack_numbers(order["codes"]).astype(np.int64), unpack_numbers(order["sizes"]).astype(np.int64)
+        codes = np.where(codes == 0, np.cumsum(codes == 0) - 1, codes - 1)
         keys = pa.ipc.open_stream(order["words"]).read_all().column(0).combine_chunks()
         size = np.zeros(sum(len(c) for c, _, _ in found), np.int64)
         start, base = np.zeros_like(size), 0

@@ -1,7 +1,7 @@
 """Finding passages of test items in training documents.
 
 Seeds are runs of a few words of a test item. A first pass counts them in the
-whole corpus; each item keeps its rarest ones, so stock phrases start no
+whole corpus; each item keeps its rare ones, so stock phrases start no
 comparisons, yet an item that leaked very often keeps seeds too. A second pass
 looks the seeds up in every document and aligns the item with the words around
 each hit (Smith-Waterman), so copies with changed, added or missing words are
@@ -24,8 +24,9 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 
 from vertexload.llm.text_blocks import PLAIN_WORDS, Tokens, column_bytes, row_blocks, window_hashes, within_rows
 
-SEED_WORDS = 4
+SEED_WORDS = 3
 ITEMS = 5_000
+RARE = 100
 MATCH = StructType([StructField("item_id", LongType()), StructField("score", DoubleType()), StructField("at_word", LongType())])
 
 
@@ -83,7 +84,9 @@ def aligned(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
 
 
 def rare_seeds(docs: DataFrame, seeds: Seeds, text: Column) -> Seeds:
-    """Each item's seeds that are no more frequent in ``docs`` than its median one."""
+    """Each item's seeds that ``docs`` has, without stock phrases: those over
+    four times as frequent as the item's median one. Up to ``RARE`` places are
+    never too many."""
     shared = docs.sparkSession.sparkContext.broadcast(seeds)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +106,9 @@ def rare_seeds(docs: DataFrame, seeds: Seeds, text: Column) -> Seeds:
     keep = np.zeros(len(n), bool)
     by_item = np.argsort(seeds.item, kind="stable")
     for mine in np.split(by_item, np.flatnonzero(np.diff(seeds.item[by_item])) + 1):
-        keep[mine] = n[mine] <= np.median(n[mine])
+        there = mine[n[mine] > 0]
+        if len(there):
+            keep[there] = n[there] <= max(RARE, 4 * np.median(n[there]))
     return seeds.kept(keep)
 
 
@@ -157,7 +162,7 @@ def with_matches(docs: DataFrame, items: DataFrame, text: str = "text", to: str
 
     ``items`` has ``item_id`` and ``text``. ``score`` is the alignment's points
     for each word of the item: 1 for an exact copy. Words are compared without
-    case and punctuation. Items of fewer than four words, or without an id or
+    case and punctuation. Items of fewer than three words, or without an id or
     text, match nothing; a NULL document has no matches. Items that repeat an id
     are searched each.
     """

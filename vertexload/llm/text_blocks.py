@@ -114,12 +114,12 @@ def within_rows(first: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(np.arange(len(ends)) + width <= ends)
 
 
-def pack_numbers(x: np.ndarray) -> bytes:
+def pack_numbers(x: np.ndarray, level: int = 1) -> bytes:
     """Compress non-negative whole numbers: like bytes side by side, then zstd."""
     x = np.ascontiguousarray(x, "<u8")
     width = max(1, (int(x.max(initial=0)).bit_length() + 7) // 8)
     planes = x.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-    return width.to_bytes(1, "little") + len(x).to_bytes(8, "little") + pack_bytes(planes)
+    return width.to_bytes(1, "little") + len(x).to_bytes(8, "little") + pack_bytes(planes, level)
 
 
 def unpack_numbers(blob: bytes) -> np.ndarray:
@@ -130,8 +130,8 @@ def unpack_numbers(blob: bytes) -> np.ndarray:
     return out.reshape(-1).view("<u8")
 
 
-def pack_bytes(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+def pack_bytes(data: bytes, level: int = 1) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=level).compress(data, asbytes=True)
 
 
 def unpack_bytes(blob: bytes) -> bytes:
