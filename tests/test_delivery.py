@@ -3,6 +3,7 @@
 from collections import Counter
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from vertexload.plans.delivery import deliver_batches, read_delivered
@@ -38,26 +39,39 @@ def test_each_delivery_has_its_own_write_id(spark, tmp_path):
     assert read_delivered(spark, str(tmp_path), a).count() == 10
 
 
-def test_failed_batches_are_rebuilt_and_sent_again(spark, tmp_path):
+def test_failed_batches_are_sent_again_with_what_they_held(spark, tmp_path):
     from vertexload.plans.delivery import redeliver_failed
 
-    vertices = spark.range(0, 1000).select("id", F.concat(F.lit("P"), "id").alias("name"), (F.col("id") % 50).alias("age"))
-    target = str(tmp_path / "loader")
-    wid = deliver_batches(spark, vertices, target, batch_rows=100, partitions=3)
-    delivered = read_delivered(spark, target, wid)
-    # Made-up acknowledgements: batch (1, 2) failed twice, batch (2, 0) used all attempts.
+    vertices = spark.range(0, 100).select("id", F.concat(F.lit("P"), "id").alias("name"), (F.col("id") % 50).alias("age"))
+    # Made-up acknowledgements: one batch failed twice, one four times, one held a vertex that is gone.
     failed = spark.createDataFrame(
-        [(wid, 3, 1, 2, "load_person", 100, 2), (wid, 3, 2, 0, "load_person", 100, 4)],
-        "write_id string, n_partitions int, partition_id int, seq_no long, job_name string, n_lines long, last_attempt int",
+        [(1, 1, 2, "load_person", 100, 2), (1, 2, 0, "load_person", 100, 4), (2, 0, 0, "load_person", 1, 1)],
+        "write_id long, partition_id int, seq_no long, job_name string, n_lines long, last_attempt int",
+    )
+    contents = spark.createDataFrame(
+        [(1, 1, 2, 5), (1, 1, 2, 6), (1, 1, 2, 6), (1, 2, 0, 5), (1, 2, 0, 400), (2, 0, 0, 401), (9, 0, 0, 7)],
+        "write_id long, partition_id int, seq_no long, id long",
     )
-    out = {(r["partition_id"], r["seq_no"]): r for r in
-           redeliver_failed(spark, vertices, failed, str(tmp_path / "again"), 100).collect()}
-    assert out[(1, 2)]["status"] == "committed" and out[(1, 2)]["final_attempt"] == 3
-    assert out[(2, 0)]["status"] == "exhausted" and out[(2, 0)]["n_lines_sent"] == 0
-    again = spark.read.text(str(tmp_path / "again")).filter("partition_id = 1 AND seq_no = 2 AND attempt = 3")
-    original = delivered.filter(F.col("batch_file").contains("partition_id=1/batch-00000002.txt"))
-    assert sorted(r[0] for r in again.select("value").collect()) == sorted(r[0] for r in original.select("line").collect())
-    assert again.count() == out[(1, 2)]["n_lines_sent"] > 0
+    out = {tuple(r)[:3]: tuple(r)[5:] for r in redeliver_failed(spark, vertices, contents, failed, str(tmp_path / "again")).collect()}
+    assert out == {(1, 1, 2): (2, 3, "committed"), (1, 2, 0): (1, 5, "committed"), (2, 0, 0): (0, 1, "empty")}
+    again = spark.read.text(str(tmp_path / "again")).collect()
+    assert sorted((r.write_id, r.partition_id, r.seq_no, r.value) for r in again) == [(1, 1, 2, "5,P5,5"), (1, 1, 2, "6,P6,6"), (1, 2, 0, "5,P5,5")]
+
+
+def test_an_error_of_the_last_attempt_surfaces(spark, tmp_path):
+    from vertexload.plans.delivery import redeliver_failed
+
+    (tmp_path / "file").write_text("in the way")
+    failed = spark.createDataFrame([(1, 1, 2, "job", 1, 1)], "write_id long, partition_id int, seq_no long, job_name string, n_lines long, last_attempt int")
+    contents = spark.createDataFrame([(1, 1, 2, 5)], "write_id long, partition_id int, seq_no long, id long")
+    with pytest.raises(Exception):
+        redeliver_failed(spark, spark.range(9), contents, failed, str(tmp_path / "file" / "x"), max_attempts=2)
+
+
+def test_a_carriage_return_in_a_name_survives(spark, tmp_path):
+    vertices = spark.createDataFrame([(1, "a\rb", 3), (2, "c", 4)], "id long, name string, age long")
+    write_id = deliver_batches(spark, vertices, str(tmp_path))
+    assert sorted(r["line"] for r in read_delivered(spark, str(tmp_path), write_id).collect()) == ["1,a\rb,3", "2,c,4"]
 
 
 def test_a_retried_task_publishes_its_batches_once(tmp_path, monkeypatch):

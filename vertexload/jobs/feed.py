@@ -120,8 +120,10 @@ LIMIT 20
 
 def sample_feed_rows(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 20260101) -> DataFrame:
     """A reproducible Bernoulli sample: each row kept with probability
-    ``fraction``, independently, by a seeded generator per partition."""
-    return feed(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    ``fraction``, by a seeded hash of its place in its file, so the sample
+    doesn't depend on how the scan is split."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return feed(spark, data_dir).where(F.pmod(place, F.lit(1 << 32)) < int(fraction * (1 << 32)))
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,19 +157,9 @@ def roundtrip_documents_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
 ROUNDTRIP_DOCUMENTS_QUOTED_SQL = "SELECT doc_id, text, n_chars FROM documents"
 
 
-def retry_failed_deliveries(spark: SparkSession, data_dir: str, batch_rows: int = 5000,
-                            max_attempts: int = 4) -> DataFrame:
-    """Deliver again every acknowledged batch that never committed.
-
-    The acknowledgements name batches of deterministic deliveries of the
-    stored vertices: a delivery's partition count is one more than its
-    greatest partition id, and ``batch_rows`` is the delivery batch size.
-    Each failed batch is rebuilt from the stored table and sent again until
-    it commits or has used ``max_attempts``.
-    """
-    acks = read_table(spark, data_dir, "load_stats")
-    parts = acks.groupBy("write_id").agg((F.max("partition_id") + 1).alias("n_partitions"))
-    failed = failed_batches(acks).join(parts, "write_id")
+def retry_failed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver again every acknowledged batch that never committed, with the
+    vertices that the sender logged for it, as they are stored now."""
+    failed = failed_batches(read_table(spark, data_dir, "load_stats"))
     target = f"{new_work_dir(spark, 'redelivery')}/loader"
-    return redeliver_failed(spark, _stored(spark, data_dir).select(*VERTEX_COLUMNS), failed, target,
-                            batch_rows, max_attempts)
+    return redeliver_failed(spark, _stored(spark, data_dir).select(*VERTEX_COLUMNS), read_table(spark, data_dir, "delivered_ids"), failed, target)

@@ -6,8 +6,7 @@ Input is one row per physical line: ``file_name``, ``line_no`` (1-based) and
 whether line 1 is a header, and the input field of each attribute. Rows that
 repeat a (file_name, line_no) are copies and count once.
 
-Jobs are a small catalog joined to the lines by broadcast, after a check of
-their number (see :func:`vertexload.operators.joins.join_small`).
+Jobs are a small catalog; Spark broadcasts it to the lines if its size allows.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vertexload.functions.scalar import is_int64_text, parse_int64, trim_blanks
-from vertexload.operators.joins import join_small
 
 JOB_FOLDER = r"inbound/([^/]+)/"
 
@@ -43,7 +41,7 @@ def bind_jobs(lines: DataFrame, specs: DataFrame) -> DataFrame:
         F.col("positions").alias("_positions"),
     )
     with_job = distinct_lines(lines).withColumn("_job", job_of("file_name"))
-    return join_small(with_job, jobs, "_job")
+    return with_job.join(jobs, "_job")
 
 
 def is_header(c_line_no: str = "line_no") -> Column:

@@ -141,7 +141,7 @@ class GraphCatalog:
             # or dropping the definition never moves or deletes shard data
             # (its partitions may point into several load folders).
             path = f"{self._shard_run_dir(graph, vertex_type)}/table"
-            df.select(*df.columns, self.shard_of(key)).write.partitionBy(SHARD).parquet(path)
+            df.select(*df.columns, self.shard_of(key)).repartition(SHARD).write.partitionBy(SHARD).parquet(path)
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
             self.spark.sql(
                 f"CREATE TABLE {staged} ({cols}, {SHARD} int) USING parquet PARTITIONED BY ({SHARD}) "
@@ -159,12 +159,17 @@ class GraphCatalog:
         return staged
 
     def _swap_in(self, graph: str, vertex_type: str, staged: str) -> None:
+        """Put ``staged`` in the vertex table's place. If that fails, the old
+        table gets its name back."""
         name = self.table(graph, vertex_type)
-        ns = self.namespace(graph)
         if self.exists(graph, vertex_type):
-            aside = f"`{ns}`.`{_ident(vertex_type)}__old_{uuid.uuid4().hex[:10]}`"
+            aside = f"`{self.namespace(graph)}`.`{_ident(vertex_type)}__old_{uuid.uuid4().hex[:10]}`"
             self.spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
-            self.spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+            try:
+                self.spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+            except Exception:
+                self.spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
+                raise
             self._drop(aside)
         else:
             self.spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
@@ -195,7 +200,7 @@ class GraphCatalog:
         """
         name = self.table(graph, vertex_type)
         run = self._shard_run_dir(graph, vertex_type)
-        batch.select(*batch.columns, self.shard_of(key)).write.partitionBy(SHARD).parquet(f"{run}/batch")
+        batch.select(*batch.columns, self.shard_of(key)).repartition(SHARD).write.partitionBy(SHARD).parquet(f"{run}/batch")
         touched = sorted(int(v) for v in list_partition_values(self.spark, f"{run}/batch", SHARD))
         if not touched:
             return self.read(graph, vertex_type)
@@ -205,7 +210,8 @@ class GraphCatalog:
         ).parquet(f"{run}/batch").drop(SHARD)
         stored = current.filter(F.col(SHARD).isin(touched)).drop(SHARD)
         new = upsert_vertices(stored, staged_batch, key, stamps)
-        new.select(*new.columns, self.shard_of(key)).write.partitionBy(SHARD).parquet(f"{run}/table")
+        # One task writes a shard, so it has one file and not one from every task.
+        new.select(*new.columns, self.shard_of(key)).repartition(SHARD).write.partitionBy(SHARD).parquet(f"{run}/table")
         existing = {int(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         for k in touched:
             location = f"{run}/table/{SHARD}={k}"

@@ -11,11 +11,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vertexload.operators.joins import join_small
 from vertexload.sources.delimited import RAW, encode_delimited, raw_conflict
 from vertexload.sources.delivery import FORMAT, FolderLoaderSink
 from vertexload.specs import TextFormat
@@ -53,9 +52,8 @@ def deliver_batches(
     Rows that cannot be carried go to ``rejects`` (Parquet: key, line,
     conflict) when given. Each delivered batch holds at most ``batch_rows``
     lines and is tagged with the write id, its partition id and its sequence
-    number within the partition. With ``partitions`` the layout is
-    deterministic (see :func:`batch_layout`), so a batch can be rebuilt and
-    delivered again later.
+    number within the partition. With ``partitions`` rows are dealt by key and
+    sent in key order, so the same vertices give the same batches.
     """
     write_id = write_id or uuid.uuid4().hex[:16]
     encoded = encode_for_delivery(vertices, key, fmt)
@@ -79,102 +77,58 @@ def deliver_batches(
     return write_id
 
 
-def read_delivered(spark: SparkSession, target: str, write_id: str) -> DataFrame:
+def read_delivered(spark: SparkSession, target: str, write_id: str, fmt: TextFormat = RAW) -> DataFrame:
     """The lines of one delivery, read back from the published batch files,
-    with the partition id and the batch file they came from."""
+    with the partition id and the batch file they came from. Only the format's
+    terminator ends a line; other line breaks belong to the values."""
     return (
-        spark.read.text(f"{target.rstrip('/')}/write_id={write_id}")
+        spark.read.text(f"{target.rstrip('/')}/write_id={write_id}", lineSep=fmt.terminator)
         .withColumnRenamed("value", "line")
         .withColumn("batch_file", F.input_file_name())
     )
 
 
-def batch_layout(
-    vertices: DataFrame, partition_counts: list[int], batch_rows: int, key: str = "id", fmt: TextFormat = RAW
-) -> DataFrame:
-    """Where each deliverable vertex lands under a deterministic delivery.
-
-    With ``partitions`` set, :func:`deliver_batches` hash-partitions rows by
-    key (Spark's Murmur3 hash) and sends each partition in key order, so a
-    batch is fully determined by (partition count, partition_id, seq_no).
-    Returns n_partitions, partition_id, seq_no, the key and line for every
-    partition count asked for. Each window covers one delivery partition,
-    which is what one delivery task holds anyway.
-    """
-    encoded = encode_for_delivery(vertices, key, fmt).filter(F.col("conflict").isNull()).drop("conflict")
-    counts = F.array(*[F.lit(int(p)) for p in sorted(set(partition_counts))])
-    laid = encoded.select("*", F.explode(counts).alias("n_partitions"))
-    laid = laid.withColumn("partition_id", F.pmod(F.hash(F.col(key)), F.col("n_partitions")).cast("int"))
-    w = Window.partitionBy("n_partitions", "partition_id").orderBy(key)
-    seq = F.floor((F.row_number().over(w) - 1) / F.lit(batch_rows)).cast("bigint")
-    return laid.withColumn("seq_no", seq)
+BATCH = ["write_id", "partition_id", "seq_no"]
 
 
 def redeliver_failed(
     spark: SparkSession,
     vertices: DataFrame,
+    contents: DataFrame,
     failed: DataFrame,
     target: str,
-    batch_rows: int,
-    max_attempts: int = 4,
     key: str = "id",
+    max_attempts: int = 4,
+    fmt: TextFormat = RAW,
 ) -> DataFrame:
-    """Deliver again every batch that never committed, attempt after attempt,
-    until it commits or has used ``max_attempts``.
-
-    ``failed`` holds one row per batch: write_id, n_partitions (the
-    delivery's partition count), partition_id, seq_no, job_name, n_lines and
-    last_attempt. Batches are rebuilt from ``vertices`` with
-    :func:`batch_layout` and written under
-    ``target/write_id=/partition_id=/seq_no=/attempt=`` (one Spark write per
-    round: all of a round's batches are published together or not at all).
+    """Deliver again every batch in ``failed``, as the vertices are now.
+
+    ``failed`` holds one row per batch: write_id, partition_id, seq_no,
+    job_name, n_lines and last_attempt. ``contents`` lists the keys that each
+    batch held (write_id, partition_id, seq_no and the key). The lines are
+    written under ``target``, in a folder for each batch. All batches are
+    published together or not at all; a write that fails is tried again up to
+    ``max_attempts`` times, however often the batches failed before, and the
+    last error is raised.
+
     Returns, per batch: write_id, partition_id, seq_no, job_name, n_lines,
-    n_lines_sent, final_attempt and status (``committed`` or
-    ``exhausted``).
+    n_lines_sent, final_attempt and status: ``committed``, or ``empty`` if no
+    vertex of the batch exists or can be carried by the format.
     """
-    pending = failed.filter(F.col("last_attempt") < max_attempts)
-    # One value per distinct delivery layout: metadata, not data.
-    counts = [r[0] for r in pending.select("n_partitions").distinct().collect()]
-    outcome = failed.select(
-        "write_id", "partition_id", "seq_no", "job_name", "n_lines",
-        F.col("last_attempt").alias("final_attempt"), F.lit("exhausted").alias("status"),
-    )
-    if not counts:
-        return outcome.select(
-            "write_id", "partition_id", "seq_no", "job_name", "n_lines",
-            F.lit(0).cast("bigint").alias("n_lines_sent"), "final_attempt", "status",
-        )
-    laid = batch_layout(vertices, counts, batch_rows, key)
-    # Failed batches are broadcast only while their count is within the catalog bound.
-    batches = join_small(
-        laid,
-        pending.select("write_id", "n_partitions", "partition_id", "seq_no", "last_attempt"),
-        ["n_partitions", "partition_id", "seq_no"],
-    )
-    committed_round = None
-    for r in range(1, max_attempts + 1):
-        sendable = batches.filter(F.col("last_attempt") + r <= max_attempts)
+    held = contents.select(*BATCH, key).join(failed.select(*BATCH), BATCH, "left_semi").distinct()
+    lines = encode_for_delivery(vertices, key, fmt).filter(F.col("conflict").isNull()).select(key, "line")
+    batches = held.join(lines, key).select(*BATCH, "line").repartition(*BATCH)
+    for attempt in range(1, max_attempts + 1):
         try:
-            (
-                sendable.select("write_id", "partition_id", "seq_no",
-                                (F.col("last_attempt") + r).cast("int").alias("attempt"), "line")
-                .write.mode("append").partitionBy("write_id", "partition_id", "seq_no", "attempt")
-                .text(target)
-            )
-            committed_round = r
+            batches.write.mode("append").partitionBy(*BATCH).text(target, lineSep=fmt.terminator)
             break
         except Exception:
-            # The round failed as a whole; the next round is the next attempt.
-            continue
-    sent = (
-        batches.groupBy("write_id", "partition_id", "seq_no").agg(F.count(F.lit(1)).alias("n_lines_sent"))
-    )
-    result = outcome.join(sent, ["write_id", "partition_id", "seq_no"], "left")
-    if committed_round is not None:
-        ok = F.col("final_attempt") + committed_round <= max_attempts
-        result = result.withColumn("status", F.when(ok, "committed").otherwise("exhausted")).withColumn(
-            "final_attempt", F.when(ok, F.col("final_attempt") + committed_round).otherwise(F.col("final_attempt"))
-        )
-    return result.withColumn("n_lines_sent", F.coalesce("n_lines_sent", F.lit(0)).cast("bigint")).select(
-        "write_id", "partition_id", "seq_no", "job_name", "n_lines", "n_lines_sent", "final_attempt", "status"
+            if attempt == max_attempts:
+                raise
+    sent = held.join(lines, key).groupBy(*BATCH).agg(F.count(F.lit(1)).alias("n_lines_sent"))
+    n_sent = F.coalesce("n_lines_sent", F.lit(0)).cast("bigint")
+    return failed.join(sent, BATCH, "left").select(
+        *BATCH, "job_name", "n_lines", n_sent.alias("n_lines_sent"),
+        F.when(n_sent > 0, F.col("last_attempt") + attempt).otherwise(F.col("last_attempt")).cast("int").alias("final_attempt"),
+        F.when(n_sent > 0, "committed").otherwise("empty").alias("status"),
     )

@@ -92,19 +92,14 @@ def write_partitioned_by_day(
     """Write ``df`` under one sub-folder per calendar day of ``time_column``,
     replacing earlier contents of ``path``.
 
-    No shuffle for a large input: each task writes its own rows per day
-    (the writer sorts locally by day; a landed feed arrives in landing order,
-    so a task holds few days), and files are capped at
-    ``max_records_per_file`` rows. Only an input with fewer partitions than
-    the cluster has cores is spread by day first, so that its writes run in
-    parallel. Overwrite is static, so the whole target is replaced.
+    Rows are brought together by day before the write, so a day has few files;
+    adaptive execution splits a day that is too large for one task. Files are
+    capped at ``max_records_per_file`` rows. Overwrite is static, so the whole
+    target is replaced.
     """
     dated = df.withColumn(day_column, F.to_date(F.col(time_column)))
-    cores = dated.sparkSession.sparkContext.defaultParallelism
-    if dated.rdd.getNumPartitions() < cores:
-        dated = dated.repartition(cores, F.col(day_column))
     (
-        dated
+        dated.hint("rebalance", F.col(day_column))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", max_records_per_file)

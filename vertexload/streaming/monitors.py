@@ -28,8 +28,7 @@ def running_aggregate(
     older change rows."""
     log = ChangeLog(spark, f"{work_dir}/{name}", with_field(grouped.schema, EPOCH, T.LongType()), list(key), [EPOCH])
     run_until_caught_up(
-        grouped.writeStream.outputMode("update").foreachBatch(log.sink()),
-        f"{work_dir}/checkpoints/{name}",
+        (grouped.writeStream.outputMode("update").foreachBatch(log.sink()), f"{work_dir}/checkpoints/{name}"),
     )
     if compact:
         log.compact()
@@ -90,7 +89,6 @@ def distinct_rows(spark: SparkSession, stream: DataFrame, work_dir: str) -> Data
     the seen rows are operator state, kept across restarts."""
     out = f"{work_dir}/distinct"
     run_until_caught_up(
-        stream.dropDuplicates().writeStream.format("parquet").option("path", out).outputMode("append"),
-        f"{work_dir}/checkpoints/distinct",
+        (stream.dropDuplicates().writeStream.format("parquet").option("path", out).outputMode("append"), f"{work_dir}/checkpoints/distinct"),
     )
     return spark.read.schema(stream.schema).parquet(out)

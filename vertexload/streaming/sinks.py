@@ -20,13 +20,13 @@ def with_field(schema: T.StructType, name: str, data_type: T.DataType) -> T.Stru
     return T.StructType(list(schema.fields) + [T.StructField(name, data_type)])
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, then stop. Progress and state go to
-    ``checkpoint``; running again later continues where this run stopped."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def run_until_caught_up(*streams: tuple[DataStreamWriter, str]) -> None:
+    """Process everything available now, side by side, then stop. Each stream
+    comes with the folder for its progress and state; running again later
+    continues where this run stopped."""
+    queries = [writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start() for writer, checkpoint in streams]
+    for query in queries:
+        query.awaitTermination()
 
 
 def append_changes(path: str) -> Callable[[DataFrame, int], None]:

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from vertexload.operators.upsert import upsert_vertices
 from vertexload.streaming.sinks import EPOCH, ChangeLog, run_until_caught_up, with_field
-from vertexload.tables import read_parquet_or_empty
 
 
 def stream_upsert(
@@ -50,14 +49,10 @@ def stream_upsert(
     winners = valid.groupBy(key).agg(F.max(F.struct(*ranked)).alias("_w"))
     versions = winners.select(key, *[F.col(f"_w.{c}").alias(c) for c in ranked])
     log = ChangeLog(spark, work_dir, with_field(versions.schema, EPOCH, T.LongType()), [key], ranked)
+    rejects = stream.filter(F.col(key).isNull()).withColumn("reason", F.lit("missing_key"))
     run_until_caught_up(
-        versions.writeStream.outputMode("update").foreachBatch(log.sink()),
-        f"{work_dir}/checkpoints/winners",
-    )
-    run_until_caught_up(
-        stream.filter(F.col(key).isNull()).withColumn("reason", F.lit("missing_key"))
-        .writeStream.format("parquet").option("path", f"{work_dir}/quarantine"),
-        f"{work_dir}/checkpoints/quarantine",
+        (versions.writeStream.outputMode("update").foreachBatch(log.sink()), f"{work_dir}/checkpoints/winners"),
+        (rejects.writeStream.format("parquet").option("path", f"{work_dir}/quarantine"), f"{work_dir}/checkpoints/quarantine"),
     )
     if compact:
         log.compact()
@@ -74,19 +69,19 @@ def stream_lines_load(
     key: str = "id",
     attrs: Sequence[str] = ("name", "age"),
 ) -> DataFrame:
-    """Load landed delimited files as they arrive, each file once.
+    """Load landed delimited files as they arrive, each line once.
 
-    Each micro-batch skips files already recorded as processed, classifies
-    the rest by their loading jobs, writes rejects to the quarantine folder,
-    appends the valid lines' winners (greatest file, then line) as change
-    rows, and finally records the files as processed. All lines of a landed
-    file arrive in one micro-batch (one input file per landed file).
+    A line that repeats an earlier file name and line number is dropped by the
+    stream's state, so a file may arrive in any number of parts and more than
+    once. Each micro-batch is classified by its loading jobs and kept in the
+    work folder; its rejects go to the quarantine folder, and the winners
+    (greatest file, then line) of its valid lines are appended as change rows.
+    A repeated micro-batch replaces its own rejects.
     """
     from vertexload.operators import lines as line_ops
     from vertexload.operators.dedup import latest_per_key
 
     attrs = list(attrs)
-    processed = f"{work_dir}/processed_files"
     schema = T.StructType(
         [T.StructField(key, T.LongType()), T.StructField("file_name", T.StringType()),
          T.StructField("line_no", T.LongType())]
@@ -96,22 +91,17 @@ def stream_lines_load(
     log = ChangeLog(spark, work_dir, schema, [key], ["file_name", "line_no"])
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        seen = read_parquet_or_empty(spark, processed, "file_name string, epoch bigint").select("file_name")
-        fresh = batch.join(seen, "file_name", "left_anti").persist()
-        try:
-            classified = line_ops.classify(fresh, specs).persist()
-            classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason") \
-                .write.mode("append").parquet(f"{work_dir}/quarantine")
-            valid = classified.filter(F.col("reason").isNull())
-            winners = latest_per_key(valid, key, ["file_name", "line_no"], keep=[key, "file_name", "line_no", *attrs])
-            winners.withColumn(EPOCH, F.lit(epoch).cast("bigint")).write.mode("append") \
-                .partitionBy(EPOCH).parquet(log.changes_path)
-            fresh.select("file_name").distinct().withColumn("epoch", F.lit(epoch).cast("bigint")) \
-                .write.mode("append").parquet(processed)
-            classified.unpersist()
-        finally:
-            fresh.unpersist()
+        staged = f"{work_dir}/classified/epoch={epoch}"
+        line_ops.classify(batch, specs).write.mode("overwrite").parquet(staged)
+        classified = batch.sparkSession.read.parquet(staged)
+        classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason") \
+            .write.mode("overwrite").parquet(f"{work_dir}/quarantine/epoch={epoch}")
+        valid = classified.filter(F.col("reason").isNull())
+        winners = latest_per_key(valid, key, ["file_name", "line_no"], keep=[key, "file_name", "line_no", *attrs])
+        winners.withColumn(EPOCH, F.lit(epoch).cast("bigint")).write.mode("append") \
+            .partitionBy(EPOCH).parquet(log.changes_path)
 
-    run_until_caught_up(lines.writeStream.foreachBatch(sink), f"{work_dir}/checkpoints/lines")
+    fresh = lines.dropDuplicates(["file_name", "line_no"])
+    run_until_caught_up((fresh.writeStream.foreachBatch(sink), f"{work_dir}/checkpoints/lines"))
     current = log.current()
     return upsert_vertices(stored.select(key, *attrs), current.select(key, *attrs), key)
