@@ -31,7 +31,7 @@ from vertexload.llm.text_blocks import pack_bytes, pack_numbers, unpack_bytes, u
 
 #: What splits a text into pre-tokens. White space is Unicode's property, as in the reference tokenizer.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_CHARS = 14_000_000
+CHUNK_CHARS = 8_000_000
 #: Compression of what chunks send; it moves twice, so it is worth more time than usual.
 LEVEL = 9
 
