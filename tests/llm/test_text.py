@@ -122,7 +122,11 @@ def test_top_scores_equal_brute_force(spark):
     rows = [(i, [float(x) for x in v]) for i, v in vectors.items()]
     odd = [(600, None), (601, [None] * 16), (602, [float("nan")] * 16), (603, [float("inf")] + [0.0] * 15), (604, []), (None, rows[0][1]), rows[2], (605, [1.0])]
     table = top_scores.whole_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"))
-    found = top_scores.top_scores(table.where("vec_id % 20 = 0"), table, k=20, block=64).where("query_id < 600").collect()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the cells are in different partitions
+    try:
+        found = top_scores.top_scores(table.where("vec_id % 20 = 0"), table, k=20, block=64).where("query_id < 600").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
     ids, whole = np.array([*vectors]), np.floor(64 * np.array([*vectors.values()])).astype(np.int64)
     expected = set()
     for i in ids[ids % 20 == 0]:

@@ -91,7 +91,8 @@ def top_scores(queries: DataFrame, vectors: DataFrame, k: int = 20, block: int =
     rows, columns = (max(1, -(-table.count() // block)) for table in (queries, vectors))
 
     def placed(table: DataFrame, own: str, n: int, other: str, copies: int) -> DataFrame:
-        return table.withColumns({own: F.pmod(F.xxhash64("vec_id"), F.lit(n)), other: F.explode(F.sequence(F.lit(0), F.lit(copies - 1))), "size": F.size("vector")})
+        # Both tables need the same types here: cogroup deals keys out by their hash, which differs between int and long.
+        return table.withColumns({own: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int"), other: F.explode(F.sequence(F.lit(0), F.lit(copies - 1))), "size": F.size("vector")})
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         parts = []
