@@ -133,18 +133,13 @@ FROM v WHERE id IS NOT NULL GROUP BY id HAVING count(DISTINCT id_text) >= 2
 
 def reject_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: lines, header, valid lines and rejects by reason."""
-    lines, specs = _inputs(spark, data_dir)
-    bound = line_ops.bind_jobs(lines, specs)
-    headers = bound.filter(line_ops.is_header()).select("file_name", F.lit("header").alias("reason"))
-    data = line_ops.classify(lines, specs).select(
-        "file_name", F.coalesce(F.col("reason"), F.lit("valid")).alias("reason")
-    )
+    mapped = line_ops.map_fields(line_ops.all_lines(*_inputs(spark, data_dir)))
+    kind = F.when(line_ops.is_header(), "header").otherwise(F.coalesce(line_ops.reason(), F.lit("valid")))
     kinds = ["header", "valid", "too_few_fields", "missing_key", "bad_key", "bad_attribute"]
-    counted = headers.unionByName(data).groupBy("file_name").agg(
+    return mapped.select("file_name", kind.alias("reason")).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         *[F.count_if(F.col("reason") == k).alias(f"n_{k}") for k in kinds],
     )
-    return counted
 
 
 REJECT_COUNTS_BY_FILE_SQL = DATA_LINES_CTE + """

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vertexload.operators import lines as line_ops
 from vertexload.operators.dedup import latest_per_key
 from vertexload.operators.upsert import classify_changes, upsert_vertices
 from vertexload.plans.catalog import GraphCatalog
+from vertexload.plans.configured import configured_job
 from vertexload.plans.load import load_vertices, prepare_batch, rebuild_graph
 from vertexload.plans.replay import BatchReplay, change_log
 from vertexload.session import new_work_dir
@@ -94,7 +94,7 @@ def feed_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_feed_to_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed feed into the stored Person table of people_graph.
 
-    The source is chosen from a job configuration; its schema and a 20-row
+    The source and the loading job are those that a job configuration names; the source's schema and a 20-row
     preview are printed before loading; rejects go to a quarantine folder;
     the stored table is replaced only once the new one is complete.
     """
@@ -105,7 +105,8 @@ def ingest_feed_to_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     source = scan_configured_source(spark, conf)
     source.printSchema()
     source.show(20, truncate=False)
-    table = load_vertices(catalog, source, FEED_SPEC, quarantine=f"{work}/quarantine", stamps=load_stamps()).table
+    spec = configured_job(conf, read_table(spark, data_dir, "load_specs"), read_table(spark, data_dir, "vertex_schema"), FEED_ORDER)
+    table = load_vertices(catalog, source, spec, quarantine=f"{work}/quarantine", stamps=load_stamps()).table
     return table.select(*VERTEX_COLUMNS)
 
 
@@ -158,19 +159,21 @@ def load_result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row of one load as rejected, superseded, inserted, updated
     or unchanged."""
     feed = read_table(spark, data_dir, "person_feed")
-    n_input = feed.select(F.count(F.lit(1))).scalar()
-    n_rejected = feed.select(F.count_if(F.col("id").isNull())).scalar()
-    cls = classify_changes(stored(spark, data_dir), feed_winners(spark, data_dir), "id", ["name", "age"])
-    outcome = cls.agg(
-        F.count(F.lit(1)).alias("_n_winners"),
-        F.count_if(F.col("change") == "insert").alias("n_inserted"),
-        F.count_if(F.col("change") == "update").alias("n_updated"),
-        F.count_if(F.col("change") == "unchanged").alias("n_unchanged"),
-    )
-    return outcome.select(
-        n_input.alias("n_input"), n_rejected.alias("n_rejected"),
-        (n_input - n_rejected - F.col("_n_winners")).alias("n_superseded"),
-        "n_inserted", "n_updated", "n_unchanged",
+    # Rows are counted while the winners are picked; rows without an id are one group.
+    picked = feed.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct(*FEED_ORDER, "name", "age")).alias("_w"))
+    cls = classify_changes(stored(spark, data_dir), picked.select("id", "_n", "_w.name", "_w.age"), "id", ["name", "age"])
+    keyed = F.col("id").isNotNull()
+
+    def total(n) -> Column:
+        return F.coalesce(F.sum(n), F.lit(0))
+
+    return cls.agg(
+        total(F.col("_n")).alias("n_input"),
+        total(F.when(~keyed, F.col("_n"))).alias("n_rejected"),
+        total(F.when(keyed, F.col("_n") - 1)).alias("n_superseded"),
+        F.count_if(keyed & (F.col("change") == "insert")).alias("n_inserted"),
+        F.count_if(keyed & (F.col("change") == "update")).alias("n_updated"),
+        F.count_if(keyed & (F.col("change") == "unchanged")).alias("n_unchanged"),
     )
 
 
@@ -336,16 +339,13 @@ def load_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
     the resulting vertices into the stored table."""
     catalog, work = new_catalog(spark, "delimited")
     catalog.register_external(GRAPH, PERSON.name, table_path(data_dir, "vertex_person"))
-    # Classified once, used by the quarantine write and the load.
-    classified = classify_lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        winners, rejected = line_winners(spark, data_dir, classified)
-        rejected.write.mode("append").parquet(f"{work}/quarantine")
-        current = catalog.read(GRAPH, PERSON.name)
-        new = upsert_vertices(current, winners, "id", load_stamps())
-        table = catalog.replace(GRAPH, PERSON.name, new, key="id")
-    finally:
-        classified.unpersist()
+    # Classified once, used by the quarantine write and the load. Only rejected lines keep their text.
+    text = F.when(F.col("reason").isNotNull(), F.col("line"))
+    classify_lines(spark, data_dir).withColumn("line", text).drop("id_text").write.parquet(f"{work}/classified")
+    winners, rejected = line_winners(spark, data_dir, spark.read.parquet(f"{work}/classified"))
+    rejected.write.mode("append").parquet(f"{work}/quarantine")
+    new = upsert_vertices(catalog.read(GRAPH, PERSON.name), winners, "id", load_stamps())
+    table = catalog.replace(GRAPH, PERSON.name, new, key="id")
     return table.select(*VERTEX_COLUMNS)
 
 

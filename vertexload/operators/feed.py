@@ -88,9 +88,10 @@ def late_rows(
     landing order. To keep a hot key from becoming one task it is computed in
     two levels: per (key, landing ``bucket``) a maximum, carried across
     buckets by a window over the few bucket rows of a key; and a running
-    maximum inside each (key, bucket).
+    maximum inside each (key, bucket). Repeated rows don't change a maximum,
+    so they are removed from the late rows only.
     """
-    rows = feed.filter(F.col(key).isNotNull()).dropDuplicates()
+    rows = feed.filter(F.col(key).isNotNull())
     bkt = F.date_trunc(bucket, F.col(landed)).alias("_bucket")
     per_instant = rows.groupBy(key, bkt, F.col(landed)).agg(F.max(changed).alias("_m"))
     per_bucket = per_instant.groupBy(key, "_bucket").agg(F.max("_m").alias("_bm"))
@@ -113,6 +114,7 @@ def late_rows(
         rows.join(prior, [key, landed])
         .filter(F.col(f"newer_{changed}") > F.col(changed))
         .select(*feed.columns, f"newer_{changed}")
+        .dropDuplicates()
     )
 
 

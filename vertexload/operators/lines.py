@@ -55,13 +55,14 @@ def split_fields(lines_with_jobs: DataFrame) -> DataFrame:
     return lines_with_jobs.withColumn("_pieces", F.split(F.col("line"), pattern, -1))
 
 
+def all_lines(lines: DataFrame, specs: DataFrame) -> DataFrame:
+    """Every line, headers too, with its job, pieces and field count."""
+    return split_fields(bind_jobs(lines, specs)).withColumn("n_fields", F.size("_pieces").cast("int"))
+
+
 def data_lines(lines: DataFrame, specs: DataFrame) -> DataFrame:
     """Data lines (headers out) with their job, pieces and field count."""
-    return (
-        split_fields(bind_jobs(lines, specs))
-        .filter(~is_header())
-        .withColumn("n_fields", F.size("_pieces").cast("int"))
-    )
+    return all_lines(lines, specs).filter(~is_header())
 
 
 def _field(attr_index: int) -> Column:

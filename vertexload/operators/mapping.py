@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from vertexload.functions.scalar import parse_int64, trim_blanks
 from vertexload.specs import VID, VertexType
 
+# The greatest unsigned 64-bit integer.
+MAX_UINT = str(2**64 - 1)
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 # Reasons a record cannot become a vertex, in the order they are tested.
@@ -69,7 +71,11 @@ def _coerce(c: Column, source: T.DataType, target: T.DataType) -> Column:
     """Cast one value to an attribute type without silent truncation."""
     if isinstance(target, T.StringType):
         return c.cast("string")
-    if isinstance(target, (T.LongType, T.DecimalType)) and isinstance(source, INTEGRAL):
+    if isinstance(target, T.DecimalType):
+        text = trim_blanks(c.cast("string"))
+        number = F.when(text.rlike(r"^\+?[0-9]+$"), text.try_cast(target))
+        return F.when(number <= F.lit(MAX_UINT).cast(target), number)
+    if isinstance(target, T.LongType) and isinstance(source, INTEGRAL):
         return c.cast(target)
     if isinstance(target, T.LongType):
         # Through the string form: 30.0 or 1.7 are rejected, never truncated,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,18 +113,20 @@ def top_keys(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     )
 
 
-def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
-    """Keys holding more than ``min_share`` of all rows, with their row counts.
+def heavy_hitters(df: DataFrame, key: str, min_share: float, tracked: int = 10_000) -> DataFrame:
+    """Keys holding more than ``min_share`` of all rows, NULL keys included,
+    with an estimate of their rows.
 
-    Counts are exact (a map-side combined aggregation), which satisfies any
-    approximate heavy-hitter bound; the threshold is applied against the total
-    row count, NULL keys included, taken as a scalar subquery.
+    Each task keeps a sketch of at most ``tracked`` keys and only sketches are
+    shuffled. Estimates are off by at most about 3.5 / ``tracked`` of all rows.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
+    most = 2 * ceil(1 / min_share)
+    top = f"approx_top_k(`{key}`, {most}, {tracked}) FILTER (WHERE `{key}` IS NOT NULL)"
+    found = df.agg(F.expr(top).alias("_top"), F.count(F.lit(1)).alias("_total"))
     return (
-        key_counts(df, key)
-        .filter(F.col("n_rows") > total * F.lit(min_share))
-        .select(F.col(key), F.col("n_rows").alias("est_rows"))
+        found.select(F.inline("_top").alias(key, "est_rows"), "_total")
+        .filter(F.col("est_rows") > F.col("_total") * F.lit(min_share))
+        .select(key, "est_rows")
     )
 
 
