@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vertexload.session import new_work_dir
+from vertexload.llm.scratch import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     that grows with the logarithm of the longest path. The edges of each round
     are written to the shared folder. No task holds a node's whole neighbourhood.
     """
-    spark, folder = edges.sparkSession, new_work_dir(edges.sparkSession, "components")
-
-    def kept(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+    scratch = Scratch(edges.sparkSession, "components")
 
     def both_ways(pairs: DataFrame) -> DataFrame:
         return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -31,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         row = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         return row[0], int(row[1] or 0)
 
-    pairs = kept(edges.select("a", "b").where("a <> b").distinct(), "edges")
+    pairs = scratch.keep(edges.select("a", "b").where("a <> b").distinct(), "small-0")
     seen, turn = size(pairs), 0
     while True:
         # greater neighbours move to the smallest neighbour
@@ -39,11 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         large = near.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
         # a node and its smaller neighbours move to the smallest of them
-        large = kept(large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), f"large-{turn}")
+        large = scratch.keep(large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), f"large-{turn}")
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").unionByName(least.withColumnRenamed("least", "b"))
-        pairs = kept(small.distinct(), f"small-{turn}")
-        now, turn = size(pairs), turn + 1
+        pairs, turn = scratch.keep(small.distinct(), f"small-{turn + 1}"), turn + 1
+        scratch.drop(f"small-{turn - 1}", f"large-{turn - 1}")
+        now = size(pairs)
         if now == seen:
             break
         seen = now

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from vertexload.llm.components import connected_components
+from vertexload.llm.scratch import Scratch
 from vertexload.llm.text_blocks import PLAIN_WORDS, Tokens, column_bytes, mixed, row_blocks, window_hashes, within_rows
-from vertexload.session import new_work_dir
 
 SHINGLE_WORDS = 5
 HASHES = 12
@@ -111,13 +111,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     than five words. Words are compared without case and punctuation. A NULL
     text is a class of its own. NULL keys are grouped too, but name no class.
     """
-    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "near-duplicates")
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col(key).alias("key"), F.unhex(F.md5(text)).alias("copy"), F.col(text).alias("text"))
 
-    def kept(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
-
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, data, starts in row_blocks(batch.column(2)):
@@ -130,23 +126,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     kind = docs.schema["key"].dataType.simpleString()
     lowered = docs.withColumn("text", F.lower("text"))
-    all_docs = kept(lowered.mapInArrow(sketch, f"key {kind}, copy binary, sketch array<long>"), "sketches")
+    all_docs = scratch.keep(lowered.mapInArrow(sketch, f"key {kind}, copy binary, sketch array<long>"), "sketches")
     # one row for each different text, however many copies it has
     texts = all_docs.where("size(sketch) > 0").groupBy("copy").agg(F.first("sketch").alias("sketch"))
 
     values = texts.select("copy", F.posexplode("sketch").alias("nth", "value"))
     shared = values.groupBy("nth", "value").agg(F.count("*").alias("n")).where("n > 1")
-    members = kept(values.join(shared, ["nth", "value"]), "members")
+    members = scratch.keep(values.join(shared, ["nth", "value"]), "members")
     central = members.groupBy("copy").agg(F.sum(F.log("n")).alias("weight"))
     hubs = members.join(central, "copy").groupBy("nth", "value").agg(F.max(F.struct("weight", "copy"))["copy"].alias("hub"))
     pairs = members.join(hubs, ["nth", "value"]).where("copy <> hub").select("copy", "hub").distinct()
 
     agreed = F.aggregate(F.zip_with("sketch", "hub_sketch", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
     pairs = pairs.join(texts, "copy").join(texts.select(F.col("copy").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
-    pairs = kept(pairs.where(agreed >= LEAST_AGREED).select("copy", "hub"), "pairs")
+    pairs = scratch.keep(pairs.where(agreed >= LEAST_AGREED).select("copy", "hub"), "pairs")
+    scratch.drop("members")
 
     wanted = pairs.select("copy").unionByName(pairs.select(F.col("hub").alias("copy"))).distinct()
-    bodies = kept(docs.select("copy", "text").join(wanted, "copy", "left_semi").groupBy("copy").agg(F.lower(F.first("text")).alias("text")), "texts")
+    bodies = scratch.keep(docs.select("copy", "text").join(wanted, "copy", "left_semi").groupBy("copy").agg(F.lower(F.first("text")).alias("text")), "texts")
 
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         scores = []
@@ -158,9 +155,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     links = both.where(F.arrow_udf(compare, DoubleType())("text", "hub_text") > 0).select(F.col("copy").alias("a"), F.col("hub").alias("b"))
 
     classes = connected_components(links)
+    scratch.drop("pairs", "texts")
     placed = all_docs.select("key", "copy").join(classes.withColumnRenamed("node", "copy"), "copy", "left").select("key", F.coalesce("component", "copy").alias("class"))
     groups = placed.where("class is not null").groupBy("class").agg(F.min("key").alias("group_id"), F.count("*").alias("group_size"))
-    return placed.join(groups, "class", "left").select(F.col("key").alias(key), F.coalesce("group_id", F.when(F.col("class").isNull(), F.col("key"))).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    found = placed.join(groups, "class", "left").select(F.col("key").alias(key), F.coalesce("group_id", F.when(F.col("class").isNull(), F.col("key"))).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    found = scratch.keep(found, "groups")
+    scratch.drop("sketches")
+    return found
 
 
 def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:

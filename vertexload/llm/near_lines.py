@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
+from vertexload.llm.scratch import Scratch
 from vertexload.llm.text_blocks import _BASE, PLAIN_WORDS, Tokens, column_bytes, mixed, powers, row_blocks
-from vertexload.session import new_work_dir
 
 #: Shorter lines count as repeats only if all their words are equal.
 LEAST_WORDS = 10
@@ -97,14 +97,10 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     both key and text count as one document. A NULL key comes last; a NULL text
     stays NULL. All columns are kept.
     """
-    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "near-lines")
+    scratch = Scratch(docs.sparkSession, "near-lines")
     document = F.xxhash64(F.col(key), F.col(text))
     narrow = docs.select(document.alias("document"), F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1)).alias("place"), F.lower(text).alias("text"))
 
-    def kept(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
-
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, data, rows in row_blocks(batch.column(2)):
@@ -122,7 +118,7 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
                 )
 
     where = F.struct("place", "document", "line")
-    lines = kept(narrow.mapInArrow(keys, _LINE), "lines")
+    lines = scratch.keep(narrow.mapInArrow(keys, _LINE), "lines")
     first = lines.groupBy("whole").agg(F.min(where).alias("first"), F.count("*").alias("n"), F.any_value("halves").alias("halves"))
 
     # lines that share a half with a different line
@@ -147,7 +143,7 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     wanted = close.groupBy(F.col("first.document").alias("document")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "whole")).alias("lines"))
     bodies = narrow.dropDuplicates(["document"]).join(wanted, "document").select("text", F.col("lines.line").alias("line"), F.col("lines.whole").alias("whole"))
-    close = kept(close.join(bodies.mapInArrow(words, "whole long, words array<long>"), "whole"), "close")
+    close = scratch.keep(close.join(bodies.mapInArrow(words, "whole long, words array<long>"), "whole"), "close")
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,7 +179,8 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     )
     repeats = first.where("n > 1").select("whole", "first").join(near, "whole", "full")
     gone = lines.select("document", "place", "line", "whole").join(repeats, "whole").where(F.col("near") | (where != F.col("first")))
-    gone = gone.select("document", "line").distinct().groupBy("document").agg(F.sort_array(F.collect_list("line")).alias("gone"))
+    gone = scratch.keep(gone.select("document", "line").distinct().groupBy("document").agg(F.sort_array(F.collect_list("line")).alias("gone")), "gone")
+    scratch.drop("lines", "close")
 
     marked = docs.withColumn("__document", document).join(gone.withColumnRenamed("document", "__document").withColumnRenamed("gone", "__gone"), "__document", "left")
     return marked.withColumns({text: _without(text, "__gone"), removed: F.coalesce(F.size("__gone"), F.lit(0))}).drop("__document", "__gone")
