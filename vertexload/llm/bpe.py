@@ -73,14 +73,14 @@ def _message(**columns: object) -> pa.RecordBatch:
 def _chunk_messages(chunk: int, keys: pa.Array, texts: list[str | None], owners: int) -> Iterator[pa.RecordBatch]:
     import pandas as pd
 
-    words: list[str] = []
-    counts = np.zeros(len(texts), np.int64)
-    for i, text in enumerate(texts):
-        found = pre_tokens(text) if text else []
-        counts[i] = len(found)
-        words += found
-    codes, distinct = pd.factorize(np.array(words, object)) if words else (np.zeros(0, np.int64), np.zeros(0, object))
-    words.clear()
+    # Only distinct words stay in memory; every occurrence is a number.
+    number: dict[str, int] = {}
+    order = []
+    for text in texts:
+        order.append(np.array([number.setdefault(word, len(number)) for word in pre_tokens(text)] if text else [], np.int32))
+    counts = np.array([len(found) for found in order], np.int64)
+    codes, distinct = np.concatenate(order).astype(np.int64), np.array(list(number), object)
+    del number, order
     # Words are numbered as they appear, so a word's first place needs no number: 0 stands for the next new one.
     new = np.zeros(len(codes), bool)
     new[np.unique(codes, return_index=True)[1]] = True

@@ -103,7 +103,7 @@ def fit(rows: DataFrame, features: Features, slots: int, outputs: int, shards: i
 def outputs(texts: pa.Array, model: Model, features: Features) -> np.ndarray:
     """The model's outputs (log odds) for each whole text, a row each."""
     parts = [np.zeros((0, len(model.bias)))]
-    for _, _, data, starts in row_blocks(texts, 2 << 20):
+    for _, _, data, starts in row_blocks(texts):
         total, n = np.zeros((len(starts) - 1, len(model.bias))), np.zeros(len(starts) - 1)
         for slot, first, end in features(data, starts):
             end = np.maximum(first, end)

@@ -2,7 +2,7 @@
 
 Operators that compare words across documents need one 64-bit number per word,
 not a Python string. The functions here read the UTF-8 bytes of an Arrow column
-directly, a few megabytes at a time, so memory stays bounded by the block (or
+directly, about a megabyte at a time, so memory stays bounded by the block (or
 by one document, if it is longer).
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _random = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
