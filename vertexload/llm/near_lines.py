@@ -91,7 +91,8 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     """Drop every line for which an earlier one has the same words, or differs
     in one word and has at least ``least_words``; add the count ``removed``.
 
-    Earlier means a smaller ``key``, or the same document and a line before.
+    Earlier means a smaller ``key``, or the same document and a line before; of
+    different texts under one key, the line with the smaller number is earlier.
     Lines are judged on the input, not on what is left. Words are compared
     without case and punctuation; lines without words stay. Rows that repeat
     both key and text count as one document. A NULL key comes last; a NULL text
@@ -117,7 +118,7 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
                     ["document", "place", "line", "whole", "halves"],
                 )
 
-    where = F.struct("place", "document", "line")
+    where = F.struct("place", "line", "document")
     lines = scratch.keep(narrow.mapInArrow(keys, _LINE), "lines")
     first = lines.groupBy("whole").agg(F.min(where).alias("first"), F.count("*").alias("n"), F.any_value("halves").alias("halves"))
 
@@ -149,9 +150,9 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
         for batch in batches:
             for lo in range(0, len(batch), 1000):
                 part = batch.slice(lo, 1000)
-                own = part.column(2)
+                own = part.column(3)
                 variant, kind, sizes = [], [], []
-                for i, (left, right) in enumerate(zip(part.column(3).to_pylist(), part.column(4).to_pylist(), strict=True)):
+                for i, (left, right) in enumerate(zip(part.column(4).to_pylist(), part.column(5).to_pylist(), strict=True)):
                     line = own[i].values.to_numpy().view(np.uint64)
                     changed, added = variants(line, left, right)
                     itself = mixed(prefix_sums(line)[-1:] + np.uint64(len(line)))
@@ -159,23 +160,23 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
                     kind += [np.zeros(len(changed), np.int8), np.ones(len(added), np.int8), np.full(1, 2, np.int8)]
                     sizes.append(2 * len(changed) + 1)
                 at = pa.array(np.repeat(np.arange(len(part)), sizes))
-                yield pa.RecordBatch.from_arrays([part.column(0).take(at), part.column(1).take(at), pa.array(np.concatenate(variant).view(np.int64)), pa.array(np.concatenate(kind))], ["whole", "first", "variant", "kind"])
+                yield pa.RecordBatch.from_arrays([*(part.column(k).take(at) for k in range(3)), pa.array(np.concatenate(variant).view(np.int64)), pa.array(np.concatenate(kind))], ["whole", "place", "line", "variant", "kind"])
 
-    emitted = close.select("whole", "first", "words", "left", "right").mapInArrow(emit, "whole long, first struct<place: long, document: long, line: int>, variant long, kind byte")
+    emitted = close.select("whole", "first.place", "first.line", "words", "left", "right").mapInArrow(emit, "whole long, place long, line int, variant long, kind byte")
     # A changed word meets a changed word; a line with a word deleted meets a whole line, and the reverse.
-    side = lambda kind: F.min(F.when(F.col("kind") == kind, F.struct("first", "whole")))
+    side = lambda kind: F.min(F.when(F.col("kind") == kind, F.struct("place", "line", "whole")))
     earliest = emitted.groupBy("variant").agg(side(0).alias("changed"), side(1).alias("longer"), side(2).alias("shorter"), F.count("*").alias("n")).where("n > 1").drop("n")
     partner = F.when(F.col("kind") == 0, F.col("changed")).when(F.col("kind") == 1, F.col("shorter")).otherwise(F.col("longer"))
-    pairs = emitted.join(earliest, "variant").select("whole", "first", partner.alias("partner")).where("partner.first < first")
-    pairs = pairs.select("whole", F.col("partner.whole").alias("partner")).distinct()
+    # Variants are the bulk of the data, so they meet without their places; the few pairs get those back.
+    pairs = emitted.select("variant", "kind", "whole").join(earliest, "variant").select("whole", partner["whole"].alias("partner")).where("partner <> whole").distinct()
 
     def verify(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([one_edit(x, y) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.bool_())
 
-    known = close.select("whole", "words")
+    known = close.select("whole", F.struct("first.place", "first.line", "whole").alias("at"), "words")
     near = (
-        pairs.join(known, "whole").join(known.select(F.col("whole").alias("partner"), F.col("words").alias("partner_words")), "partner")
-        .where(F.arrow_udf(verify, BooleanType())("words", "partner_words")).select("whole").distinct().withColumn("near", F.lit(True))
+        pairs.join(known, "whole").join(known.select(F.col("whole").alias("partner"), F.col("at").alias("partner_at"), F.col("words").alias("partner_words")), "partner")
+        .where("partner_at < at").where(F.arrow_udf(verify, BooleanType())("words", "partner_words")).select("whole").distinct().withColumn("near", F.lit(True))
     )
     repeats = first.where("n > 1").select("whole", "first").join(near, "whole", "full")
     gone = lines.select("document", "place", "line", "whole").join(repeats, "whole").where(F.col("near") | (where != F.col("first")))
