@@ -115,6 +115,15 @@ def test_edited_copies_of_test_items_are_found(spark):
     assert contamination.with_matches(table, tests.limit(0)).where("size(matches) > 0").count() == 0
 
 
+def test_a_frequent_edited_copy_is_found_beside_an_exact_one(spark):
+    item = [f"word{i}" for i in range(38)]
+    edited = " ".join("other" if i % 5 == 4 else w for i, w in enumerate(item))
+    docs = spark.createDataFrame([(i, f"before {edited} after") for i in range(300)] + [(300, " ".join(item))], "doc_id long, text string")
+    tests = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: [m.score for m in r.matches] for r in contamination.with_matches(docs, tests).collect()}
+    assert found == {i: [align(item, edited.split())] for i in range(300)} | {300: [1.0]}
+
+
 def test_top_scores_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     vectors = {i: rng.normal(0, 0.3, 16) for i in range(400)}

@@ -1,11 +1,11 @@
 """Finding passages of test items in training documents.
 
-Seeds are runs of a few words of a test item. A first pass counts them in the
-whole corpus; each item keeps its rare ones, so stock phrases start no
-comparisons, yet an item that leaked very often keeps seeds too. A second pass
-looks the seeds up in every document and aligns the item with the words around
-each hit (Smith-Waterman), so copies with changed, added or missing words are
-found as well.
+Seeds are runs of a few words of a test item. All of them are looked up in every
+document, however common they are: a copy that leaked often makes its own seeds
+common. Each hit puts the item at a place in the document. If the words there
+could give a match at all, they are aligned with the item (Smith-Waterman), so
+copies with changed, added or missing words are found as well. What is found in
+a document depends on no other document.
 
 Test items are taken in blocks of bounded size. Only a block's seeds are sent
 to the tasks; the documents are never shuffled.
@@ -26,7 +26,6 @@ from vertexload.llm.text_blocks import PLAIN_WORDS, Tokens, column_bytes, row_bl
 
 SEED_WORDS = 3
 ITEMS = 5_000
-RARE = 100
 MATCH = StructType([StructField("item_id", LongType()), StructField("score", DoubleType()), StructField("at_word", LongType())])
 
 
@@ -40,9 +39,6 @@ class Seeds:
     item: np.ndarray
     place: np.ndarray
 
-    def kept(self, keep: np.ndarray) -> Seeds:
-        return Seeds(self.ids, self.words, self.hashes[keep], self.item[keep], self.place[keep])
-
     def filter(self) -> np.ndarray:
         """For each value of a hash's first 20 bits, whether a seed has it."""
         out = np.zeros(1 << 20, bool)
@@ -83,35 +79,6 @@ def aligned(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return best
 
 
-def rare_seeds(docs: DataFrame, seeds: Seeds, text: Column) -> Seeds:
-    """Each item's seeds that ``docs`` has, without stock phrases: those over
-    four times as frequent as the item's median one. Up to ``RARE`` places are
-    never too many."""
-    shared = docs.sparkSession.sparkContext.broadcast(seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, near = shared.value, shared.value.filter()
-        total = np.zeros(len(seeds.hashes), np.int64)
-        for batch in batches:
-            for _, _, data, rows in row_blocks(batch.column(0)):
-                tokens = Tokens(data, rows, PLAIN_WORDS)
-                windows = window_hashes(tokens.hashes, SEED_WORDS)[within_rows(tokens.first, SEED_WORDS)] if len(tokens.hashes) >= SEED_WORDS else tokens.hashes[:0]
-                total += np.bincount(seeds.hits(windows, near)[1], minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"seed": at, "n": total[at]})
-
-    counts = docs.select(text).mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()  # a row for each seed at most
-    n = np.zeros(len(seeds.hashes), np.int64)
-    n[counts["seed"].to_numpy()] = counts["n"].to_numpy()
-    keep = np.zeros(len(n), bool)
-    by_item = np.argsort(seeds.item, kind="stable")
-    for mine in np.split(by_item, np.flatnonzero(np.diff(seeds.item[by_item])) + 1):
-        there = mine[n[mine] > 0]
-        if len(there):
-            keep[there] = n[there] <= max(RARE, 4 * np.median(n[there]))
-    return seeds.kept(keep)
-
-
 def find(tokens: Tokens, seeds: Seeds, near: np.ndarray, least: float) -> list[tuple[int, int, float, int]]:
     """Row, item id, score and place of the best match of each item in each row of a block."""
     windows = within_rows(tokens.first, SEED_WORDS)
@@ -122,7 +89,7 @@ def find(tokens: Tokens, seeds: Seeds, near: np.ndarray, least: float) -> list[t
         return []
     at, item = windows[at], seeds.item[seed]
     row = np.searchsorted(tokens.first, at, "right") - 1
-    sizes = np.array([len(seeds.words[i]) for i in item])
+    sizes = np.array([len(words) for words in seeds.words])[item]
     start = at - seeds.place[seed]
     # Hits that put the item at about the same place share a passage of three times its spare room.
     room = np.maximum(sizes // 4, 2)
@@ -135,6 +102,9 @@ def find(tokens: Tokens, seeds: Seeds, near: np.ndarray, least: float) -> list[t
             places = part[:, 2:] - room + np.arange(len(words) + 3 * room)
             inside = (places >= tokens.first[part[:, 1]][:, None]) & (places < tokens.first[part[:, 1] + 1][:, None])
             passages = np.where(inside, tokens.hashes[np.clip(places, 0, len(tokens.hashes) - 1)], 0)
+            # An alignment has no more points than the passage has words of the item.
+            able = np.isin(passages, words).sum(axis=1) / len(words) >= least
+            part, passages = part[able], passages[able]
             for (i, r, place), points in zip(part.tolist(), aligned(words, passages).tolist(), strict=True):
                 if points / len(words) >= least:
                     found[r, i] = max(found.get((r, i), (0.0, 0)), (points / len(words), -max(0, place - int(tokens.first[r]))))
@@ -173,6 +143,5 @@ def with_matches(docs: DataFrame, items: DataFrame, text: str = "text", to: str
     for block in range(blocks):
         # about ITEMS rows each, and at most a few times as many
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        seeds = rare_seeds(docs, seeds_of([r.item_id for r in rows], [r.text for r in rows]), words)
-        found = F.concat(found, _matches(docs, seeds, words, least))
+        found = F.concat(found, _matches(docs, seeds_of([r.item_id for r in rows], [r.text for r in rows]), words, least))
     return docs.withColumn(to, found)
