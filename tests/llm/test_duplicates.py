@@ -49,6 +49,16 @@ def test_near_copies_share_a_group(spark):
     assert kept[0].document == "x"
 
 
+def test_pairs_within_a_family_of_pages_are_found(spark):
+    rng = random.Random(9)
+    shared, texts = prose(rng, 280), []
+    for i in range(0, 160, 2):  # each two are 0.8 alike, and 0.6 like the others
+        both = prose(rng, 52)
+        texts += [(i + k, " ".join(shared + both + prose(rng, 32))) for k in (0, 1)]
+    found = {row.doc_id: row.group_id for row in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(160)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicates(none).count() == 0

@@ -5,11 +5,16 @@ hash function picks the two shingles with the smallest hashes and keeps them in
 text order, so two documents agree on a sketch value only if they share both
 shingles in the same order: a measure close to edit similarity.
 
-Documents that agree on a value are linked to the one among them that agrees
-with the most others, and not to each other, so a group of any size gives as
-many pairs as it has members. Pairs are checked by aligning their shingles in
-order, within a band as wide as the least similarity allows. Classes are the
-connected components of the pairs that pass.
+Documents that agree on a value are first compared with the one among them that
+agrees with the most others, and not with each other, so a group of any size
+gives as many pairs as it has members. Pairs are checked by aligning their
+shingles in order, within a band as wide as the least similarity allows. Classes
+are the connected components of the pairs that pass.
+
+Pages that share much text can be unlike that central one and still like each
+other. So all that agree on two values and are in different classes are compared
+too: in rounds, with a few of them first and with four times as many each time.
+Classes that grow together in one round need no more comparisons in the next.
 """
 
 from __future__ import annotations
@@ -140,10 +145,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     agreed = F.aggregate(F.zip_with("sketch", "hub_sketch", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
     pairs = pairs.join(texts, "copy").join(texts.select(F.col("copy").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
     pairs = scratch.keep(pairs.where(agreed >= LEAST_AGREED).select("copy", "hub"), "pairs")
-    scratch.drop("members")
 
-    wanted = pairs.select("copy").unionByName(pairs.select(F.col("hub").alias("copy"))).distinct()
-    bodies = scratch.keep(docs.select("copy", "text").join(wanted, "copy", "left_semi").groupBy("copy").agg(F.lower(F.first("text")).alias("text")), "texts")
+    def texts_of(copies: DataFrame, name: str) -> DataFrame:
+        return scratch.keep(docs.select("copy", "text").join(copies, "copy", "left_semi").groupBy("copy").agg(F.lower(F.first("text")).alias("text")), name)
 
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         scores = []
@@ -151,11 +155,45 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
             scores.append(similarity(one, other, least))
         return pa.array(scores, pa.float64())
 
-    both = pairs.join(bodies, "copy").join(bodies.select(F.col("copy").alias("hub"), F.col("text").alias("hub_text")), "hub")
-    links = both.where(F.arrow_udf(compare, DoubleType())("text", "hub_text") > 0).select(F.col("copy").alias("a"), F.col("hub").alias("b"))
+    def alike(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+        both = pairs.join(bodies, "copy").join(bodies.select(F.col("copy").alias("hub"), F.col("text").alias("hub_text")), "hub")
+        return both.where(F.arrow_udf(compare, DoubleType())("text", "hub_text") > 0).select(F.col("copy").alias("a"), F.col("hub").alias("b"))
 
-    classes = connected_components(links)
+    wanted = pairs.select("copy").unionByName(pairs.select(F.col("hub").alias("copy"))).distinct()
+    links = scratch.keep(alike(pairs, texts_of(wanted, "texts")), "links")
     scratch.drop("pairs", "texts")
+    classes = connected_components(links)
+
+    def unsettled(table: DataFrame, *bucket: str) -> DataFrame:
+        """The rows of buckets that hold different classes, with their class."""
+        placed = table.join(classes.withColumnRenamed("node", "copy"), "copy", "left").withColumn("class", F.coalesce("component", "copy")).drop("component")
+        mixed_up = placed.groupBy(*bucket).agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
+        return placed.join(mixed_up, [*bucket], "left_semi")
+
+    # A bucket for each two values of a document
+    own = unsettled(members.select("copy", "nth", "value"), "nth", "value").groupBy("copy").agg(F.sort_array(F.collect_list(F.struct("nth", "value"))).alias("own"))
+    twos = F.flatten(F.transform("own", lambda one, i: F.transform(F.slice("own", i + 2, HASHES), lambda other: F.xxhash64(one, other))))
+    rest = scratch.keep(unsettled(own.select("copy", F.explode(twos).alias("bucket")), "bucket").drop("class"), "rest")
+    scratch.drop("members")
+    largest = rest.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0
+    if largest:
+        bodies = texts_of(rest.select("copy").distinct(), "rest-texts")
+    # Digests are evenly spread, so the hubs of a round are those in a range of them.
+    place = F.conv(F.hex(F.substring("copy", 1, 6)), 16, 10).cast("double") / 2**48 * largest
+    done, turn = 0, 0
+    while done < largest:
+        reach = max(4, 4 * done)
+        still = scratch.keep(unsettled(rest, "bucket"), f"still-{turn}")
+        hubs = still.where((place >= done) & (place < reach)).select("bucket", F.col("copy").alias("hub"), F.col("class").alias("hub_class"))
+        pairs = still.join(hubs, "bucket").where("hub < copy and class <> hub_class").select("copy", "hub").distinct()
+        found = scratch.keep(alike(pairs, bodies), f"links-{turn}")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            classes = connected_components(links)
+        scratch.drop(f"still-{turn}")
+        done, turn = reach, turn + 1
+    scratch.drop("rest", "rest-texts")
+
     placed = all_docs.select("key", "copy").join(classes.withColumnRenamed("node", "copy"), "copy", "left").select("key", F.coalesce("component", "copy").alias("class"))
     groups = placed.where("class is not null").groupBy("class").agg(F.min("key").alias("group_id"), F.count("*").alias("group_size"))
     found = placed.join(groups, "class", "left").select(F.col("key").alias(key), F.coalesce("group_id", F.when(F.col("class").isNull(), F.col("key"))).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
