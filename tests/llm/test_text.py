@@ -45,6 +45,19 @@ def test_main_text(spark):
     assert found[5].startswith("No article here, but a fair amount of text in this paragraph.\nAnd in that.")
 
 
+def test_names_do_not_cut_off_what_holds_the_article():
+    lines = [f"Paragraph {i} of a text that goes on for a while, as texts do." for i in range(6)]
+    text, body = "\n".join(lines), "".join(f"<p>{x}</p>" for x in lines)
+    beside = '<div class="sidebar"><p>Other stories of today.</p></div>'
+    comments = '<div id="comments">' + '<article class="comment"><p>I have read this and I think that it is long.</p></article>' * 20 + "</div>"
+    for name in ("elementor-widget-container", "content no-sidebar", "layout-with-sidebar"):
+        for page in ("<div class='{}'>{}</div>", "<div class='{}'><article>{}</article></div>", "<main><div class='{}'>{}</div></main>", "<article><div class='{}'>{}</div></article>"):
+            assert html_text.main_text(page.format(name, body) + ("" if "widget" in name else beside)) == text
+    assert html_text.main_text("<div>" + "".join(f"<div class='text-widget'><p>{x}</p></div>" for x in lines) + "</div>") == text
+    assert html_text.main_text(f"<main><article class='post comments-open'>{body}</article>{comments}</main>") == text
+    assert html_text.main_text(f"<div class='ad'>{body}</div><article><p>A short one.</p></article>") == "A short one."
+
+
 def test_quality_and_language_on_held_out_texts(spark):
     rng = random.Random(5)
     words = {"xa": ["shra", "ombo", "tilu", "wen"], "xb": ["krzy", "gdzo", "wiet", "prz"], "xc": ["aioe", "ueia", "oaui", "eaiu"]}

@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
 A page is parsed into a tree. Elements that by their tag, role, id or class are
-menus, notices, adverts, forms, comments and the like are cut off first. Each
+menus, notices, adverts, forms, comments and the like are cut off first, but an
+id or class cuts nothing off that holds the article or most of the text. Each
 remaining element gets a density: its characters per tag, lowered by the share
 that stands in links. The container whose children's densities have the
 greatest sum holds the article; other parts are added if they are at least as
@@ -38,6 +39,8 @@ DROPPED_NAMES = frozenset(
     "popup promo promoted promotion recommended related replies reply respond share sharing sidebar signup skip social sponsor sponsored "
     "subscribe subscription toolbar widget widgets".split()
 )
+#: Those of them that mark what readers wrote, which can be longer than the article.
+COMMENT_NAMES = frozenset("comment comments commentlist disqus replies reply respond".split())
 #: What an opening tag closes, if open: an element of this kind that isn't outside the second set.
 CLOSES = {
     "li": (frozenset(["li"]), frozenset(["ul", "ol", "menu"])),
@@ -54,12 +57,12 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "parts", "dropped", "names", "plain_chars", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False, names: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.dropped, self.names = tag, parent, dropped, names
         self.parts: list[Element | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.plain_chars = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
 
@@ -77,7 +80,7 @@ class _Tree(HTMLParser):
         ends = CLOSES.get(tag) or (_IN_P if tag in BLOCKS else None)
         if ends:
             self.close_open(*ends)
-        element = Element(tag, self.open, self.open.dropped or self.is_dropped(tag, attrs))
+        element = Element(tag, self.open, self.open.dropped or self.is_dropped(tag, attrs), self.dropped_names(tag, attrs))
         self.open.parts.append(element)
         self.elements.append(element)
         if tag not in VOID:
@@ -115,12 +118,69 @@ class _Tree(HTMLParser):
         if not attrs or tag in ("html", "body", "main"):
             return False
         at = dict(attrs)
-        names = {x.lower() for x in _NAME_PARTS.findall(f"{at.get('id') or ''} {at.get('class') or ''}")}
         return bool(
-            names & DROPPED_NAMES or (at.get("role") or "").lower() in DROPPED_ROLES
+            (at.get("role") or "").lower() in DROPPED_ROLES
             or "hidden" in at or at.get("aria-hidden") == "true" or _HIDDEN.search(at.get("style") or "")
         )
 
+    def dropped_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+        if not attrs or tag in ("html", "body", "main"):
+            return frozenset()
+        at = dict(attrs)
+        return DROPPED_NAMES.intersection(x.lower() for x in _NAME_PARTS.findall(f"{at.get('id') or ''} {at.get('class') or ''}"))
+
+
+def drop_named(elements: list[Element]) -> None:
+    """Drop elements by id and class, with all they hold.
+
+    One that holds ``main`` or the longest article is a frame around the content
+    and stays. So does one within the longest article (or else ``main``, or else
+    the page) that has most of its text outside links, and so do all of a name
+    that together have most of it: page builders wrap each paragraph in a
+    "widget". Long comments count as a frame only on pages that mark no article.
+    """
+    named = [e for e in elements if e.names and not e.dropped]
+    if not named:
+        return
+    for e in reversed(elements):
+        if e.dropped or e.tag == "a":
+            e.plain_chars = 0
+            continue
+        e.plain_chars += sum(len("".join(x.split())) for x in e.parts if isinstance(x, str))
+        if e.parent:
+            e.parent.plain_chars += e.plain_chars
+    articles = [e for e in elements if e.tag == "article" and not e.dropped]
+    marked = [e for e in elements if e.tag == "main" and not e.dropped] + ([max(articles, key=lambda e: e.plain_chars)] if articles else [])
+    region = marked[-1] if marked else elements[0]
+    within = {id(region)}
+    for e in elements[1:]:
+        if id(e.parent) in within:
+            within.add(id(e))
+    frames: set[int] = set()
+    for at in marked:
+        while at and id(at) not in frames:
+            frames.add(id(at))
+            at = at.parent
+    most = region.plain_chars / 2
+    beside = COMMENT_NAMES if marked else frozenset()
+    named = [e for e in named if id(e) not in frames and (id(e) not in within or e.plain_chars <= most or e.names & beside)]
+    chars: dict[str, int] = {}
+    own = {id(e): e.names for e in named}
+    for e in named:
+        if id(e) not in within:
+            continue
+        outer, at = set(), e.parent
+        while at:
+            outer |= own.get(id(at), frozenset())
+            at = at.parent
+        for name in e.names - outer:
+            chars[name] = chars.get(name, 0) + e.plain_chars
+    common = {name for name, n in chars.items() if n > most} - beside
+    for e in named:
+        e.dropped = id(e) not in within or bool(e.names - common)
+    for e in elements[1:]:
+        e.dropped = e.dropped or e.parent.dropped
+
 
 def measure(elements: list[Element]) -> None:
     """Set every element's counts, density and the sum of its children's densities."""
@@ -180,6 +240,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    drop_named(tree.elements)
     measure(tree.elements)
     roots = content(tree.elements)
     lines: list[str] = []
