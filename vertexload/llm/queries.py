@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vertexload.llm import bpe, contamination, html_text, language, near_duplicates, near_lines, quality, repeated_passages, top_scores, warc
+from vertexload.llm import alignment, bpe, contamination, html_text, language, near_duplicates, near_lines, pieces, quality, repeated_passages, top_scores, warc
 from vertexload.session import new_work_dir
 from vertexload.tables import read_table
 
@@ -25,6 +25,29 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again: doc_id,
+    n_tokens, and digests of the ids and of the decoded text."""
+    model = pieces.read_model(pieces.vocabulary_path("piece_bpe_32k.model"))
+    encoded = pieces.encode(read_table(spark, data_dir, "documents"), model)
+    return encoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of two tokenizers aligned in every document: doc_id, n_a, n_b,
+    n_groups, n_links, n_best, count_sum, and a digest of the groups."""
+    vocabulary, model = alignment.read_vocabulary("byte_bpe_50k.json"), pieces.read_model(pieces.vocabulary_path("piece_bpe_32k.model"))
+    found = alignment.align_documents(read_table(spark, data_dir, "documents"), vocabulary, model)
+    cuts = F.size("links").cast("long")
+    return found.select(
+        "doc_id", "n_a", "n_b", cuts.alias("n_groups"), cuts.alias("n_links"), "n_best", "count_sum",
+        F.when(cuts > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page: page_id, url, text, n_chars."""
     pages = html_text.extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
