@@ -11,7 +11,7 @@ import tokenizers
 
 from vertexload.llm import alignment, pieces
 
-ODD_TEXTS = [None, "", " ", "  two  spaces ", "\n\n\t", "tab\tand\x00nul", "a ▁ mark", "<s>plain</s><0x0A>", "naïve ①😀语", "x" * 3000, " " * 3000 + "end", "<|endoftext|> twice <|endoftext|>"]
+ODD_TEXTS = ["a \t b\t c\n\n d\x1c e\x85f \u00a0 g\u3000 h  \n", "it's  Bob's\r\n\r\nline ", None, "", " ", "  two  spaces ", "\n\n\t", "tab\tand\x00nul", "a ▁ mark", "<s>plain</s><0x0A>", "naïve ①😀语", "x" * 3000, " " * 3000 + "end", "<|endoftext|> twice <|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -75,20 +75,22 @@ def test_alignment_equals_a_walk_over_both_id_lists(spark, model, library):
     ours = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ours.encode_special_tokens = True
     texts = [*ODD_TEXTS, *["the thing that the other one said"] * 3, "tokenization of untokenizable words", "the"]
+    draw = random.Random(2)
+    texts += ["".join(draw.choices([*" \t\n\r\x0b\x1c\x85\u00a0\u2003\u3000", " ", "the", "’s", "'s", "12", "é", "語", "...", "😀"], k=40)) for _ in range(200)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, links string")
     expected = [plain_alignment(t, ours, library) for t in texts]
     count = Counter(link for *_, links in expected for link in links)
     best = {}
     for (_, b), n in count.items():
         best[b] = max(n, best.get(b, 0))
-    found = {r.doc_id: r for r in alignment.align_documents(docs, vocabulary, model).collect()}
+    found = {r.doc_id: r for r in alignment.with_collection_counts(alignment.align(docs, vocabulary, model)).collect()}
     assert len(found) == len(texts)
     for i, (n_a, n_b, groups, links) in enumerate(expected):
         row = found[i]
         assert (row.n_a, row.n_b, row.groups, [tuple(x) for x in row.links]) == (n_a, n_b, groups, links), texts[i]
         assert row.count_sum == sum(count[x] for x in links)
         assert row.n_best == sum(count[x] == best[x[1]] for x in links)
-    assert alignment.align_documents(docs.limit(0), vocabulary, model).count() == 0
+    assert alignment.with_collection_counts(alignment.align(docs.limit(0), vocabulary, model)).count() == 0
 
 
 def test_long_texts_take_the_other_library(spark):

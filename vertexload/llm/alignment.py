@@ -1,11 +1,14 @@
 """Aligning the tokens of two tokenizers over whole document collections.
 
 Both tokenizers cut the same bytes, so their tokens can be matched by where
-they end. For each document, one dictionary per tokenizer leads from the byte
-offset where a token ends to the number of tokens up to there. The offsets in
-both are the cuts that the tokenizers share; in order, they slice both id lists
-into groups that cover the same bytes. The last tokens of a group end together
-and are linked.
+they end. One dictionary per tokenizer leads from the byte offset where a token
+ends to the number of tokens up to there. The offsets in both are the cuts that
+the tokenizers share; in order, they slice both id lists into groups that cover
+the same bytes. The last tokens of a group end together and are linked.
+
+Both tokenizers always cut before the white space after a word. Texts are
+therefore aligned from one such place to the next, and a task remembers the
+stretches it met.
 
 How often two ids are linked in all documents tells how well they match. Linked
 tokens end together, so one of them is the end of the other. The vocabularies
@@ -18,8 +21,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import accumulate, count
 
 import numpy as np
@@ -28,10 +32,9 @@ import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from vertexload.llm.bpe import SPLIT_PATTERN
-from vertexload.llm.pieces import encoder
+from vertexload.llm.pieces import SPACE, PieceEncoder, Remembered
 from vertexload.llm.scratch import Scratch
 
 #: The faster library fails on runs of white space of about a million characters.
@@ -53,29 +56,27 @@ class ByteEncoder:
     whole texts without special tokens."""
 
     def __init__(self, content: str):
-        self.library = tokenizers.Tokenizer.from_str(content)
-        self.library.encode_special_tokens = True
-        letters, model = byte_letters(), json.loads(content)["model"]
-        special = {i for i, token in self.library.get_added_tokens_decoder().items()}
-        self.bytes_of = {i: bytes(map(letters.__getitem__, token)) for token, i in model["vocab"].items() if i not in special}
+        self.content, letters, whole = content, byte_letters(), json.loads(content)
+        model, special = whole["model"], {token["id"] for token in whole["added_tokens"]}
+        self.size_of = {i: len(token) for token, i in model["vocab"].items()}
         # Merges in the order of their ids are ranks, which the faster library takes too.
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        ranked = [model["vocab"][a + b] for a, b in pairs]
-        in_order = ranked == list(range(256, 256 + len(ranked)))
-        ranks = {token: i for i, token in self.bytes_of.items()}
+        in_order = [model["vocab"][a + b] for a, b in pairs] == list(range(256, 256 + len(pairs)))
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in model["vocab"].items() if i not in special} if in_order else {}
         self.ranked = tiktoken.Encoding("ranked", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}) if in_order else None
 
+    @cached_property
+    def library(self) -> tokenizers.Tokenizer:
+        library = tokenizers.Tokenizer.from_str(self.content)
+        library.encode_special_tokens = True
+        return library
+
     def encode(self, text: str) -> list[int]:
         if self.ranked and len(text) < LONG_TEXT:
             return self.ranked.encode_ordinary(text)
         return self.library.encode(text, add_special_tokens=False).ids
 
 
-@lru_cache(maxsize=1)
-def byte_encoder(content: str) -> ByteEncoder:
-    return ByteEncoder(content)
-
-
 def shared_cuts(a: Iterable[int], b: Iterable[int]) -> tuple[list[int], list[int]]:
     """Where both id lists can be cut, given the lengths of their tokens in
     bytes: the numbers of tokens up to each cut, in order, for both lists."""
@@ -84,6 +85,41 @@ def shared_cuts(a: Iterable[int], b: Iterable[int]) -> tuple[list[int], list[int
     return list(map(ends_a.__getitem__, common)), list(map(ends_b.__getitem__, common))
 
 
+class Aligner:
+    """Aligns the tokens of whole texts."""
+
+    def __init__(self, byte_vocabulary: str, piece_model: bytes):
+        self.bytes, self.pieces = ByteEncoder(byte_vocabulary), PieceEncoder(piece_model)
+        self.piece_sizes = list(map(len, self.pieces.bytes_of))
+        cuts = re.escape(self.pieces.cuts)
+        self.stretches = re.compile(rf"\s*\S+(?:(?![{cuts}])\s+\S*)*|\s+" if cuts else "(?s:.+)")
+        self.known = Remembered(self.align_stretch)
+
+    def align_stretch(self, text: str) -> tuple[int, int, str, bytes]:
+        """The numbers of tokens, the groups as text, and the links as pairs of
+        32-bit ids."""
+        a = self.bytes.encode(text)
+        words = self.pieces.words.findall(text.replace(" ", SPACE))
+        b = np.frombuffer(b"".join(map(self.pieces.encode_word, words)), "<u4").tolist()
+        cuts_a, cuts_b = shared_cuts(map(self.bytes.size_of.__getitem__, a), map(self.piece_sizes.__getitem__, b))
+        groups = [(a[i:j], b[k:m]) for i, j, k, m in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)]
+        named = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
+        return len(a), len(b), named, np.array([(x[-1], y[-1]) for x, y in groups], "<i4").tobytes()
+
+    def align(self, text: str) -> tuple[int, int, str, bytes]:
+        """The same for a whole text after a space."""
+        whole = " " + text
+        if not text or self.pieces.library.normalize(text).replace(SPACE, " ") != whole:
+            return 0, 0, "", b""
+        n_a, n_b, groups, links = zip(*map(self.known.__getitem__, self.stretches.findall(whole)))
+        return sum(n_a), sum(n_b), ";".join(groups), b"".join(links)
+
+
+@lru_cache(maxsize=1)
+def aligner(byte_vocabulary: str, piece_model: bytes) -> Aligner:
+    return Aligner(byte_vocabulary, piece_model)
+
+
 def align(docs: DataFrame, byte_vocabulary: str, piece_model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode a space and every whole text with both tokenizers and align the
     tokens; return ``key``, ``n_a``, ``n_b``, ``groups`` and ``links``.
@@ -98,39 +134,15 @@ def align(docs: DataFrame, byte_vocabulary: str, piece_model: bytes, key: str =
     key_type = docs.schema[key].dataType.simpleString()
 
     def align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ours, theirs = byte_encoder(shared.value[0]), encoder(shared.value[1])
-        bytes_a, bytes_b = ours.bytes_of, theirs.bytes_of
-        size_a = {i: len(token) for i, token in bytes_a.items()}
-        size_b = list(map(len, bytes_b))
-        names = list(map(str, range(max(len(bytes_b), max(bytes_a) + 1))))
+        tokens = aligner(*shared.value)
         for batch in batches:
             for lo in range(0, len(batch), 200):
                 keys, texts = batch.slice(lo, 200).columns
-                rows, last_a, last_b, ends = [], [], [], [0]
-                for value in texts:
-                    text = " " + (value.as_py() or "")
-                    a = ours.encode(text) if len(text) > 1 else []
-                    b = np.frombuffer(theirs.encode(text[1:]), "<u4").tolist()
-                    whole = text.encode()
-                    if b"".join(map(bytes_a.__getitem__, a)) != whole or b"".join(map(bytes_b.__getitem__, b)) != whole:
-                        a, b = [], []
-                    cuts_a, cuts_b = shared_cuts(map(size_a.__getitem__, a), map(size_b.__getitem__, b))
-                    names_a, names_b = list(map(names.__getitem__, a)), list(map(names.__getitem__, b))
-                    groups, from_a, from_b = [], 0, 0
-                    for to_a, to_b in zip(cuts_a, cuts_b):
-                        if to_a - from_a == 1 == to_b - from_b:  # most groups
-                            groups.append(f"{names_a[from_a]}|{names_b[from_b]}")
-                        else:
-                            groups.append(f"{','.join(names_a[from_a:to_a])}|{','.join(names_b[from_b:to_b])}")
-                        from_a, from_b = to_a, to_b
-                    last_a += [a[to - 1] for to in cuts_a]
-                    last_b += [b[to - 1] for to in cuts_b]
-                    ends.append(len(last_a))
-                    rows.append((len(a), len(b), ";".join(groups)))
-                n_a, n_b, named = zip(*rows)
-                pairs = pa.StructArray.from_arrays([pa.array(last_a, pa.int32()), pa.array(last_b, pa.int32())], ["a", "b"])
-                links = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
-                yield pa.RecordBatch.from_arrays([keys, pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(named, pa.string()), links], [key, "n_a", "n_b", "groups", "links"])
+                n_a, n_b, groups, links = zip(*(tokens.align(t.as_py() or "") for t in texts))
+                pairs = np.frombuffer(b"".join(links), "<i4").reshape(-1, 2)
+                ends = np.cumsum([0, *(len(x) // 8 for x in links)])
+                links = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"]))
+                yield pa.RecordBatch.from_arrays([keys, pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), links], [key, "n_a", "n_b", "groups", "links"])
 
     return docs.select(key, text).mapInArrow(align_batches, f"`{key}` {key_type}, {_ALIGNED}")
 
@@ -147,25 +159,23 @@ def with_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     table = counts.select((F.col("a").cast("long") * 2**32 + F.col("b")).alias("pair"), "n", (F.col("n") == F.max("n").over(Window.partitionBy("b"))).alias("best")).toArrow()
     table = table.sort_by("pair")
     shared = aligned.sparkSession.sparkContext.broadcast([table.column(c).to_numpy() for c in ("pair", "n", "best")])
-    at = aligned.columns.index("links")
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("n_best long, count_sum long")
+    def sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs, n, best = shared.value
-        for batch in batches:
-            links = batch.column(at)
+        for links in batches:
             a, b = (part.to_numpy(zero_copy_only=False).astype(np.int64) for part in links.flatten().flatten())
             found = np.searchsorted(pairs, (a << 32) + b)
             ends = np.concatenate([[0], np.cumsum(links.value_lengths().to_numpy(zero_copy_only=False))])
-            sums = [np.diff(np.concatenate([[0], np.cumsum(of[found], dtype=np.int64)])[ends]) for of in (best, n)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, sums)], [*batch.schema.names, "n_best", "count_sum"])
+            yield pa.StructArray.from_arrays([np.diff(np.concatenate([[0], np.cumsum(of[found], dtype=np.int64)])[ends]) for of in (best, n)], ["n_best", "count_sum"])
 
-    return aligned.mapInArrow(look_up, StructType([*aligned.schema, StructField("n_best", LongType()), StructField("count_sum", LongType())]))
+    return aligned.withColumn("_sums", sums("links")).select("*", "_sums.*").drop("_sums")
 
 
-def align_documents(docs: DataFrame, byte_vocabulary: str, piece_model: bytes) -> DataFrame:
-    """:func:`align` with the counts of all documents. The alignment is written
-    once, since the counts need all of it before the first row is complete."""
-    aligned = Scratch(docs.sparkSession, "alignment").keep(align(docs, byte_vocabulary, piece_model), "aligned")
+def with_collection_counts(aligned: DataFrame) -> DataFrame:
+    """:func:`with_link_counts` with the counts of all of ``aligned``, which is
+    written once: the counts need all of it before the first row is complete."""
+    aligned = Scratch(aligned.sparkSession, "alignment").keep(aligned, "aligned")
     return with_link_counts(aligned, link_counts(aligned))
 
 

@@ -56,7 +56,7 @@ def merge(symbols: Iterable[str], scores: dict[str, float]) -> list[str]:
     return symbols
 
 
-class _Remembered(dict):
+class Remembered(dict):
     """A bounded memory of a function's results."""
 
     def __init__(self, compute):
@@ -106,12 +106,14 @@ class PieceEncoder:
         self.packed = {piece: packed([i]) for piece, i in ids.items()}
         self.spell = lambda char: packed([spelled[b] for b in char.encode()])
         # Cut before spaces, and around line ends and the like if no piece holds them.
-        alone = "".join(re.escape(chr(c)) for c in range(32) if chr(c) not in letters)
-        word = rf"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+" + (f"|[{alone}]" if alone else "")
+        alone = "".join(chr(c) for c in range(32) if chr(c) not in letters)
         crossed = any(b == SPACE and a != SPACE for a, b in self.inside)
-        self.words = re.compile("(?s:.+)" if crossed else word)
-        self.apart = _Remembered(lambda both: merge(both[0] + both[1], self.scores) == list(both))
-        self.word_ids = _Remembered(self._encode_word)
+        #: Characters before which every encoding is cut, unless they follow a space.
+        self.cuts = "" if crossed else " " + alone
+        others = re.escape(SPACE + alone)
+        self.words = re.compile("(?s:.+)" if crossed else f"{SPACE}+[^{others}]*|[^{others}]+|[{others}]")
+        self.apart = Remembered(lambda both: merge(both[0] + both[1], self.scores) == list(both))
+        self.word_ids = Remembered(self.encode_word)
 
     def last_pieces(self, word: str) -> list[str | None]:
         """The last piece of each prefix's encoding; None after a character
@@ -127,7 +129,8 @@ class PieceEncoder:
                     last[end] = piece
         return last
 
-    def _encode_word(self, word: str) -> bytes:
+    def encode_word(self, word: str) -> bytes:
+        """The ids of a normalised text between two cuts."""
         last, end, found = self.last_pieces(word), len(word), []
         while end:
             piece = last[end] or word[end - 1]
