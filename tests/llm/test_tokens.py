@@ -87,7 +87,7 @@ def test_alignment_equals_a_walk_over_both_id_lists(spark, model, library):
     assert len(found) == len(texts)
     for i, (n_a, n_b, groups, links) in enumerate(expected):
         row = found[i]
-        assert (row.n_a, row.n_b, row.groups, [tuple(x) for x in row.links]) == (n_a, n_b, groups, links), texts[i]
+        assert (row.n_a, row.n_b, row.groups, [*zip(*[iter(numbers(row.links))] * 2)]) == (n_a, n_b, groups, links), texts[i]
         assert row.count_sum == sum(count[x] for x in links)
         assert row.n_best == sum(count[x] == best[x[1]] for x in links)
     assert alignment.with_collection_counts(alignment.align(docs.limit(0), vocabulary, model)).count() == 0

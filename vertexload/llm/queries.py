@@ -41,7 +41,7 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     n_groups, n_links, n_best, count_sum, and a digest of the groups."""
     vocabulary, model = alignment.read_vocabulary("byte_bpe_50k.json"), pieces.read_model(pieces.vocabulary_path("piece_bpe_32k.model"))
     found = alignment.align(read_table(spark, data_dir, "documents"), vocabulary, model)
-    cuts = F.size("links").cast("long")
+    cuts = (F.octet_length("links") / 8).cast("long")
     found = found.withColumn("groups_sha256", F.when(cuts > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
     return alignment.with_collection_counts(found).select("doc_id", "n_a", "n_b", cuts.alias("n_groups"), cuts.alias("n_links"), "n_best", "count_sum", "groups_sha256")
 
