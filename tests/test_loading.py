@@ -223,7 +223,7 @@ def test_sharded_load_rewrites_only_the_shards_it_touches(spark, work_dir):
     after = _files_by_shard(spark, catalog)
     assert {s for s in range(8) if after[s] != before[s]} == {3, 5}
     # A filter on the shard prunes the scan to that shard's files.
-    one = spark.table(catalog.table("g", "Person")).filter(F.col("_shard") == 3)
+    one = spark.table(f"{catalog.namespace('g')}.{catalog.version('g', 'Person')}").filter(F.col("_shard") == 3)
     assert set(one.inputFiles()) == after[3]
     # Replaying the batch changes no row.
     assert rows(load_vertices(catalog, batch, SPEC).table) == rows(expected)

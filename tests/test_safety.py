@@ -1,22 +1,81 @@
 """Nothing stored or landed is lost: table swaps, files in parts, samples, large days."""
 
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from vertexload.jobs import feed
 from vertexload.plans.catalog import GraphCatalog
+from vertexload.plans.load import load_vertices
+from vertexload.plans.setup import setup_graphs
 from vertexload.sources.parquet import write_partitioned_by_day
+from vertexload.specs import PERSON, LoadSpec
 from vertexload.streaming import upserts
+from vertexload.tables import read_table
 
 
-def test_a_failed_swap_leaves_the_stored_table(spark, tmp_path, monkeypatch):
-    catalog = GraphCatalog(spark, str(tmp_path))
-    catalog.replace("swap_graph", "Person", spark.range(3), "id")
-    write = catalog._write_staged
-    monkeypatch.setattr(catalog, "_write_staged", lambda *a: write(*a) and "`no_such_db`.`no_such_table`")
-    with pytest.raises(Exception):
-        catalog.replace("swap_graph", "Person", spark.range(9), "id")
-    assert catalog.read("swap_graph", "Person").count() == 3
+class Stopped(Exception):
+    """Stands for the loss of the Spark driver."""
+
+
+def stop_at(monkeypatch, step):
+    """Stop at the given catalog statement or write, before it happens."""
+    left = [step]
+
+    def stopping(call):
+        def instead(*args, **kwargs):
+            if left[0] == 0:
+                raise Stopped
+            left[0] -= 1
+            return call(*args, **kwargs)
+        return instead
+
+    for owner, name in ((SparkSession, "sql"), (DataFrameWriter, "parquet"), (DataFrameWriter, "saveAsTable")):
+        monkeypatch.setattr(owner, name, stopping(getattr(owner, name)))
+
+
+@pytest.mark.parametrize("layout", [{}, {"buckets": 3}, {"shards": 4}], ids=["plain", "bucketed", "sharded"])
+def test_a_load_that_stops_anywhere_leaves_the_old_or_the_new_table(spark, tmp_path, monkeypatch, layout):
+    spec = LoadSpec(name="load", graph="stopped", vertex_type=PERSON, positions=(0, 1, 2))
+    source = lambda lo, hi: spark.range(lo, hi).select("id", F.lit(f"from {lo}").alias("name"), F.lit(30).alias("age"))
+    new_catalog = lambda: GraphCatalog(spark, str(tmp_path), prefix=f"{next(iter(layout), 'plain')}_", **layout)
+    names = lambda: {r["id"]: r["name"] for r in new_catalog().read("stopped", "Person").collect()}
+    load_vertices(new_catalog(), source(0, 20), spec)
+    old = names()
+    assert len(old) == 20
+    new = {i: "from 10" if i >= 10 else "from 0" for i in range(25)}
+    stops = 0
+    while True:
+        with monkeypatch.context() as patch:
+            stop_at(patch, stops)
+            try:
+                load_vertices(new_catalog(), source(10, 25), spec)
+                break
+            except Stopped:
+                pass
+        assert names() in (old, new), stops  # as a new Spark driver finds it
+        stops += 1
+    assert stops >= 4 and names() == new
+
+
+def test_older_versions_of_a_table_go_and_readers_keep_theirs(spark, tmp_path):
+    catalog = GraphCatalog(spark, str(tmp_path), prefix="versions_")
+    first = catalog.replace("g", "Person", spark.range(3), "id")
+    second = catalog.replace("g", "Person", spark.range(4), "id")
+    assert (first.count(), second.count(), len(catalog.superseded("g"))) == (3, 4, 1)
+    catalog.replace("g", "Person", spark.range(5), "id")
+    assert second.count() == 4 and len(catalog.superseded("g")) == 1
+    later = GraphCatalog(spark, str(tmp_path), prefix="versions_")
+    later.clear_graph("g")
+    assert not later.exists("g", "Person")
+    assert len(list((tmp_path / "versions_g.db").glob("person__v*"))) == 2  # files of another catalog stay
+
+
+def test_graphs_can_be_set_up_again(spark, data_root, tmp_path):
+    schema, specs = (read_table(spark, f"{data_root}/sf0.001", t) for t in ("vertex_schema", "load_specs"))
+    catalog = GraphCatalog(spark, str(tmp_path), prefix="again_")
+    first = setup_graphs(catalog, schema, specs).collect()
+    assert first and setup_graphs(GraphCatalog(spark, str(tmp_path), prefix="again_"), schema, specs).collect() == first
 
 
 def test_a_file_in_two_parts_loads_every_line_once(spark, tmp_path):

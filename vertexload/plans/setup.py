@@ -35,13 +35,13 @@ def setup_graphs(catalog: GraphCatalog, schema: DataFrame, specs: DataFrame | No
     declared = vertex_types(declared_attributes(schema).collect())
     graphs = sorted({g for g, _ in declared})
     for g in graphs:
-        catalog.drop_graph(g)
+        catalog.clear_graph(g)
     for g, vt in declared:
         catalog.create_empty(g, vt.name, vt.stored_schema())
     if specs is not None:
         for g in graphs:
             jobs = specs.filter(F.col("graph_name") == g)
-            jobs.write.saveAsTable(f"`{catalog.namespace(g)}`.`{JOBS_TABLE}`")
+            catalog.replace(g, JOBS_TABLE, jobs)
     rows = []
     for g, vt in declared:
         table = catalog.read(g, vt.name)
