@@ -16,9 +16,9 @@ import argparse
 import inspect
 import sys
 
-from vertexload.jobs import acks, catalog, feed, graphs, lines, loads, streams, vertices
+from vertexload.jobs import acks, catalog, checks, feed, graphs, lines, loads, streams, vertices
 
-MODULES = (loads, feed, lines, acks, catalog, vertices, graphs, streams)
+MODULES = (loads, feed, lines, acks, catalog, vertices, graphs, checks, streams)
 
 
 def available_jobs() -> dict:

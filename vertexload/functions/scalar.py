@@ -89,3 +89,10 @@ def encode_fields(cols: Sequence[Column | str], fmt: TextFormat) -> Column:
         return F.array_join(F.array(*parts), fmt.separator)
     parts = [_col(c).cast("string") for c in cols]
     return F.array_join(F.array(*parts), fmt.separator, "")
+
+
+def fingerprint(columns: Sequence[str], seed: int = 0) -> Column:
+    """128 bits that stand for the values of several columns: a struct of two
+    hashes, ``a`` and ``b``. NULL is a value of its own."""
+    parts = [part for c in columns for part in (F.col(c).isNull(), F.col(c))]
+    return F.struct(*[F.xxhash64(F.lit(seed + i), *parts).alias(half) for i, half in enumerate("ab")])

@@ -20,7 +20,7 @@ from vertexload.operators.upsert import classify_changes, upsert_vertices
 from vertexload.plans.catalog import GraphCatalog
 from vertexload.plans.configured import configured_job
 from vertexload.plans.load import load_vertices, prepare_batch, rebuild_graph
-from vertexload.plans.replay import BatchReplay, change_log
+from vertexload.plans.replay import BATCHES_PER_STEP, BatchReplay, change_log
 from vertexload.session import new_work_dir
 from vertexload.sources.parquet import scan_configured_source
 from vertexload.specs import PERSON, LoadSpec
@@ -235,18 +235,12 @@ SELECT id, name, age FROM (
 """
 
 
-def resume_interrupted_load(spark: SparkSession, data_dir: str, batches_per_step: int | None = None) -> DataFrame:
+def resume_interrupted_load(spark: SparkSession, data_dir: str, batches_per_step: int = BATCHES_PER_STEP) -> DataFrame:
     """Apply the feed batch by batch in landing order with durable progress;
-    a rerun resumes after the last committed batch.
-
-    Every step rewrites the whole vertex table, so by default one step
-    applies all pending batches (ranked by batch first, which gives the table
-    that applying them one at a time would); ``batches_per_step`` bounds the
-    work a stop can lose at the price of more rewrites."""
+    a rerun resumes after the last committed batch. ``batches_per_step`` bounds
+    the work that a stop can lose."""
     replay = BatchReplay(spark, new_work_dir(spark, "replay"))
-    final = replay.run(read_table(spark, data_dir, "person_feed"), stored(spark, data_dir),
-                       batches_per_step=batches_per_step)
-    return final.select(*VERTEX_COLUMNS)
+    return replay.run(read_table(spark, data_dir, "person_feed"), stored(spark, data_dir), batches_per_step)
 
 
 RESUME_INTERRUPTED_LOAD_SQL = """

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vertexload.functions.scalar import fingerprint
+
 # Sketch size of distinct-count estimates: 2^14 buckets, about 0.8% error.
 LG_K = 14
 
@@ -137,3 +139,17 @@ def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> Da
     if not order_by:
         return df.limit(n)
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+
+
+def sample_per_group(df: DataFrame, group: str, k: int, seed: int = 0) -> DataFrame:
+    """``k`` distinct whole rows of every group, or all if it has fewer; the
+    same ones for the same seed, however the input is ordered or split.
+
+    A row is drawn if its hash is among the ``k`` smallest of its group. Exact
+    repeats share a hash and count once. Each task passes on only the rows with
+    the ``k`` smallest hashes that it met, so no group is ever shuffled whole.
+    """
+    hashed = df.withColumn("_hash", fingerprint(df.columns, seed))
+    smallest = F.dense_rank().over(Window.partitionBy(group).orderBy("_hash"))
+    drawn = hashed.withColumn("_rank", smallest).filter(F.col("_rank") <= k)
+    return drawn.dropDuplicates([group, "_rank"]).select(*df.columns)

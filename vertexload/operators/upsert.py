@@ -57,6 +57,14 @@ def upsert_vertices(
     return joined.select(*out)
 
 
+def newer_rows(batch: DataFrame, stored: DataFrame, key: str, rank: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose key isn't stored, or is stored with a lower
+    ``rank``. NULL ranks lowest. Both inputs are unique by key."""
+    ranked = stored.select(key, F.struct(*rank).alias("_stored_rank"))
+    newer = F.col("_stored_rank").isNull() | (F.struct(*rank) > F.col("_stored_rank"))
+    return batch.join(ranked, key, "left").filter(newer).select(*batch.columns)
+
+
 def classify_changes(
     stored: DataFrame, winners: DataFrame, key: str, compare: Sequence[str], name: str = "change"
 ) -> DataFrame:

@@ -187,6 +187,9 @@ class GraphCatalog:
             self._define_shards(graph, version, df.schema, self._write_shards(df, key, f"{folder}/shards"))
             return version
         w = df.write.format("parquet").option("path", folder)
+        if key:
+            # A scan for a few keys skips the row groups that don't hold them.
+            w = w.option(f"parquet.bloom.filter.enabled#{key}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
         if self.buckets and key:
             # Bucketing by key lets the next upsert join without shuffling
             # the stored side.

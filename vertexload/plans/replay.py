@@ -1,16 +1,16 @@
 """Applying a feed to a vertex table batch by batch, surviving stops.
 
 Landing batches are applied in ascending order; within a batch one winner
-per key replaces the stored row. Progress is durable: after each step the
-new table is written to its own folder and the applied batches are appended
-to a progress log (one Spark write, the commit point). A restart reads the
-log, takes the table of the last committed step and resumes after its last
-batch, so a batch is never applied twice and an interrupted step is simply
-redone.
-
-A step may apply several consecutive batches at once: ranking by batch first
-gives exactly the table that applying them one by one would give, at the
-cost of one table rewrite per step instead of per batch.
+per key replaces the stored row. Work is done in steps of some batches each. A
+step writes only its winners, at most one row a key, and then appends its
+batches to a progress log (one Spark write, the commit point). A restart reads
+the log and goes on after the last committed batch, so a stop loses one step at
+most and no batch is applied twice.
+
+The vertex table itself is written once, after the last step: the latest winner
+of each key over all steps, folded into the table as it was before. Ranking by
+batch first gives exactly the table that applying the batches one by one would.
+The fold is logged too; batches that land later start from its table.
 """
 
 from __future__ import annotations
@@ -23,7 +23,11 @@ from pyspark.sql import functions as F
 
 from vertexload.operators.dedup import latest_per_key
 from vertexload.operators.upsert import upsert_vertices
-from vertexload.tables import path_exists
+from vertexload.tables import read_parquet_or_empty
+
+
+#: Landing batches of one step: what a stop can lose.
+BATCHES_PER_STEP = 1_000
 
 
 class BatchReplay:
@@ -46,73 +50,74 @@ class BatchReplay:
         self.batch = batch
         self.order_by = list(order_by)
 
-    @property
-    def progress_path(self) -> str:
-        return f"{self.state_dir}/progress"
-
-    def progress(self) -> DataFrame | None:
-        """The committed steps: step, batch_id, table_path, quarantine_path."""
-        if not path_exists(self.spark, self.progress_path):
-            return None
-        return self.spark.read.parquet(self.progress_path)
-
-    def _last_commit(self) -> tuple[int, int | None, str | None]:
-        p = self.progress()
-        if p is None:
-            return 0, None, None
-        row = p.orderBy(F.col("step").desc(), F.col(self.batch).desc()).select("step", self.batch, "table_path").first()
-        if row is None:
-            return 0, None, None
-        return row["step"], row[self.batch], row["table_path"]
+    def _log(self, name: str, schema: str, rows: list[tuple] | None = None) -> DataFrame:
+        """A log under the state folder, after appending ``rows`` to it."""
+        path = f"{self.state_dir}/{name}"
+        if rows:
+            self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+        return read_parquet_or_empty(self.spark, path, self.spark.createDataFrame([], schema).schema)
+
+    def progress(self, rows: list[tuple] | None = None) -> DataFrame:
+        """The committed batches: step, batch, winners_path, quarantine_path."""
+        return self._log("progress", f"step int, {self.batch} bigint, winners_path string, quarantine_path string", rows)
+
+    def folds(self, rows: list[tuple] | None = None) -> DataFrame:
+        """The tables written so far, each with its last step: step, table_path."""
+        return self._log("folds", "step int, table_path string", rows)
+
+    def _commit_step(self, feed: DataFrame, step: int, batches: list[int]) -> None:
+        tag = f"step-{step:06d}-{uuid.uuid4().hex[:8]}"
+        winners_path, quarantine_path = (f"{self.state_dir}/{kind}/{tag}" for kind in ("winners", "quarantine"))
+        part = feed.filter(F.col(self.batch).between(batches[0], batches[-1]))
+        rejected = part.filter(F.col(self.key).isNull()).withColumn("reason", F.lit("missing_key"))
+        rejected.write.parquet(quarantine_path)
+        order = [self.batch, *self.order_by, *self.attrs]
+        latest_per_key(part, self.key, order, keep=[self.batch, self.key, *self.attrs]).write.parquet(winners_path)
+        self.progress([(step, b, winners_path, quarantine_path) for b in batches])
+
+    def current(self, initial: DataFrame) -> DataFrame:
+        """The table after the last committed step, computed when it is read."""
+        fold = self.folds().orderBy(F.col("step").desc()).first()
+        base = self.spark.read.parquet(fold["table_path"]) if fold else initial.select(self.key, *self.attrs)
+        later = self.progress().filter(F.col("step") > (fold["step"] if fold else 0))
+        paths = [r[0] for r in later.select("winners_path").distinct().collect()]
+        if not paths:
+            return base
+        winners = latest_per_key(self.spark.read.parquet(*paths), self.key, [self.batch], keep=[self.key, *self.attrs])
+        return upsert_vertices(base, winners, self.key)
 
     def run(
         self,
         feed: DataFrame,
         initial: DataFrame,
-        batches_per_step: int | None = None,
+        batches_per_step: int = BATCHES_PER_STEP,
         max_steps: int | None = None,
     ) -> DataFrame:
         """Apply every batch not yet committed and return the final table.
 
-        ``initial`` (key and attributes) is the table before the first batch.
-        ``batches_per_step`` bounds how many batches one step applies (default:
-        all pending). ``max_steps`` stops early, as an interruption would.
+        ``initial`` (key and attributes) is the table before the first batch;
+        give the same one at each restart. ``max_steps`` stops early, as an
+        interruption would.
         """
-        step, last_batch, table_path = self._last_commit()
-        cols = [self.key, *self.attrs]
-        current = self.spark.read.parquet(table_path) if table_path else initial.select(*cols)
+        last = self.progress().agg(F.max("step").alias("step"), F.max(self.batch).alias("batch")).first()
         pending_df = feed.select(self.batch).distinct()
-        if last_batch is not None:
-            pending_df = pending_df.filter(F.col(self.batch) > F.lit(last_batch))
+        if last["step"]:
+            pending_df = pending_df.filter(F.col(self.batch) > F.lit(last["batch"]))
         # One id per landing batch: metadata, not data.
         pending = [r[0] for r in pending_df.orderBy(self.batch).collect()]
-        size = batches_per_step or max(len(pending), 1)
-        done = 0
-        for start in range(0, len(pending), size):
-            if max_steps is not None and done >= max_steps:
-                break
-            chunk = pending[start:start + size]
-            lo, hi = chunk[0], chunk[-1]
-            step += 1
-            tag = f"step-{step:06d}-{uuid.uuid4().hex[:8]}"
-            part = feed.filter((F.col(self.batch) >= F.lit(lo)) & (F.col(self.batch) <= F.lit(hi)))
-            rejected = part.filter(F.col(self.key).isNull())
-            quarantine_path = f"{self.state_dir}/quarantine/{tag}"
-            rejected.withColumn("reason", F.lit("missing_key")).write.parquet(quarantine_path)
-            winners = latest_per_key(
-                part, self.key, [self.batch, *self.order_by, *self.attrs], keep=cols
-            )
-            new = upsert_vertices(current, winners, self.key)
-            table_path = f"{self.state_dir}/tables/{tag}"
-            new.write.parquet(table_path)
-            log = self.spark.createDataFrame(
-                [(step, b, table_path, quarantine_path) for b in chunk],
-                f"step int, {self.batch} bigint, table_path string, quarantine_path string",
-            )
-            log.write.mode("append").parquet(self.progress_path)
-            current = self.spark.read.parquet(table_path)
-            done += 1
-        return current
+        steps = [pending[i:i + batches_per_step] for i in range(0, len(pending), batches_per_step)]
+        first = (last["step"] or 0) + 1
+        for step, batches in enumerate(steps[:max_steps], first):
+            self._commit_step(feed, step, batches)
+        if max_steps is not None and max_steps < len(steps):
+            return self.current(initial)
+        done = first + len(steps) - 1
+        fold = self.folds().filter(F.col("step") == done).first()
+        if fold is None:
+            table_path = f"{self.state_dir}/tables/step-{done:06d}-{uuid.uuid4().hex[:8]}"
+            self.current(initial).write.parquet(table_path)
+            fold = self.folds([(done, table_path)]).filter(F.col("step") == done).first()
+        return self.spark.read.parquet(fold["table_path"])
 
 
 def change_log(
