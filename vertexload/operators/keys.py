@@ -34,10 +34,11 @@ def possible_keys(table: DataFrame, work: str) -> DataFrame:
     """The smallest column sets in which no two distinct rows agree:
     key_columns (names in table order, joined by commas), n_columns, has_null.
 
-    Exact repeats count once, and NULL equals NULL. Two rows that agree are
-    proof against a set, so some rows rule out most sets. The others are tested
-    against all rows, the smallest first, and sets that hold a known key are
-    skipped. The number of sets doubles with each column: select the columns
+    Exact repeats count once, and NULL equals NULL. A column is in every key if
+    rows agree in all others; only sets with all such columns are looked at. Two
+    rows that agree are proof against a set, so some rows rule out most of these.
+    The others are tested against all rows, the smallest first, and sets that
+    hold a known key are skipped. The number of sets doubles with each column: select the columns
     that may be part of a key. Values are compared by 128-bit fingerprints,
     which are written once, under ``work``.
     """
@@ -47,7 +48,9 @@ def possible_keys(table: DataFrame, work: str) -> DataFrame:
     nulls = table.agg(*[F.coalesce(F.bool_or(F.col(c).isNull()), F.lit(False)).alias(c) for c in columns]).first()
     some = rows.limit(SAMPLE_ROWS)
     keys: list[tuple[str, ...]] = []
-    possible = [s for size in range(1, len(columns) + 1) for s in combinations(columns, size)]
+    without = {tuple(c for c in columns if c != left_out): left_out for left_out in columns if len(columns) > 1}
+    needed = {without[s] for s in _repeated(rows, list(without))} if without else set()
+    possible = [s for size in range(1, len(columns) + 1) for s in combinations(columns, size) if needed <= set(s)]
     ruled_out = _repeated(some, possible)
     for size in range(1, len(columns) + 1):
         left = [s for s in possible if len(s) == size and s not in ruled_out and not any(set(k) <= set(s) for k in keys)]
