@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from vertexload.__main__ import main
 from vertexload.operators.compare import PARTS, compare_tables, part_digests
 from vertexload.operators.keys import possible_keys, rows_with_keys
 from vertexload.operators.profile import sample_per_group
@@ -116,3 +117,16 @@ def test_a_configuration_file_names_source_graph_and_job(spark, data_root, tmp_p
     with pytest.raises(ValueError) as error:
         read_config(spark, str(file))
     assert "made-up-secret" not in str(error.value)
+
+
+def test_the_load_command_reports_errors_before_it_writes(spark, data_root, tmp_path, capsys):
+    spark.range(3).selectExpr("id", "'x' AS name", "id AS age").write.parquet(str(tmp_path / "source"))
+    conf = {"source_type": "local", "local_file_path": str(tmp_path / "source"), "tg_graph": "people_graph", "tg_load_job": "load_person"}
+    (tmp_path / "good.json").write_text(json.dumps(conf))
+    (tmp_path / "bad.json").write_text(json.dumps(conf | {"tg_graph": "people_v2"}))
+    arguments = [f"{data_root}/sf0.001", str(tmp_path / "graphs"), "--output", str(tmp_path / "out")]
+    assert main(["load", str(tmp_path / "bad.json"), *arguments]) == 2
+    assert not (tmp_path / "graphs").exists()
+    assert main(["load", str(tmp_path / "good.json"), *arguments]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+    assert main(["load", str(tmp_path / "good.json"), *arguments[:2]]) == 2

@@ -101,3 +101,39 @@ def test_a_retried_task_publishes_its_batches_once(tmp_path, monkeypatch):
     assert published == ["write_id=w1/partition_id=0/batch-00000000.txt", "write_id=w1/partition_id=0/batch-00000001.txt"]
     assert (tmp_path / published[0]).read_text() == "a\nb\n"
     assert (tmp_path / published[1]).read_text() == "c\n"
+
+
+def test_a_commit_moves_one_folder_a_task(spark, tmp_path, monkeypatch):
+    from vertexload.sources import delivery
+    from vertexload.tables import qualified_path
+
+    moves = []
+
+    class Counting:
+        def __init__(self, fs):
+            self.fs = fs
+
+        def __getattr__(self, name):
+            return getattr(self.fs, name)
+
+        def move(self, source, to):
+            moves.append(to)
+            self.fs.move(source, to)
+
+    find = delivery._fs
+    staged = [tmp_path / "_staging" / "write_id=w" / f"task-{i}" for i in range(2)]
+    for i, folder in enumerate(staged):
+        folder.mkdir(parents=True)
+        for n in range(50):
+            (folder / f"batch-{n:08d}.txt").write_text("x\n")
+    monkeypatch.setattr(delivery, "_fs", lambda root: (Counting(find(root)[0]), find(root)[1]))
+    writer = delivery.FolderBatchWriter({"path": qualified_path(spark, str(tmp_path)), "write_id": "w"}, None)
+    writer.commit([delivery.StagedBatches(str(f), f"{tmp_path}/write_id=w/partition_id={i}") for i, f in enumerate(staged)] + [delivery.StagedBatches(), None])
+    assert len(moves) == 2 and len(list(tmp_path.glob("write_id=w/*/batch-*.txt"))) == 100
+
+
+def test_a_path_without_a_scheme_is_on_the_default_file_system(spark, tmp_path):
+    from vertexload.tables import qualified_path
+
+    assert qualified_path(spark, str(tmp_path)) == f"file:{tmp_path}"
+    assert qualified_path(spark, f"file://{tmp_path}").startswith("file:/")

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from vertexload.sources.delimited import RAW, encode_delimited, raw_conflict
 from vertexload.sources.delivery import FORMAT, FolderLoaderSink
 from vertexload.specs import TextFormat
+from vertexload.tables import qualified_path
 
 
 def register_sink(spark: SparkSession) -> None:
@@ -68,7 +69,7 @@ def deliver_batches(
         .select("line")
         .write.format(FORMAT)
         .mode("append")
-        .option("path", target)
+        .option("path", qualified_path(spark, target))
         .option("write_id", write_id)
         .option("batch_rows", str(batch_rows))
         .option("terminator", fmt.terminator)

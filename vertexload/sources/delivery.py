@@ -4,10 +4,10 @@ The loader picks up files from a folder. :class:`FolderLoaderSink` is a
 Spark Python data source whose writer runs in every task: it cuts the task's
 records into batches of at most ``batch_rows`` lines and stages each batch as
 a file tagged with the write id, the partition id and a sequence number.
-Staged files are published (moved into the loader's folder) only by the
-Spark driver's commit, and only for the task attempts Spark committed, so a
-retried or speculative task never publishes a batch twice. An aborted write
-removes what it staged.
+What a task staged is one folder, which the Spark driver's commit moves into the
+loader's folder as a whole: one move a task, however many batches it holds. Only
+the task attempts that Spark committed are moved, so a retried or speculative
+task never publishes a batch twice. An aborted write removes what it staged.
 
 This module runs on executors and imports nothing from the rest of the
 package, so it can be shipped by value.
@@ -18,7 +18,7 @@ from __future__ import annotations
 import sys
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -65,16 +65,18 @@ def _text_bytes(lines):
     return lines.buffers()[2].slice(start, end - start)
 
 
-def batch_file(write_id: str, partition_id: int, seq_no: int) -> str:
-    """Relative path of a published batch."""
-    return f"write_id={write_id}/partition_id={partition_id}/batch-{seq_no:08d}.txt"
+def partition_folder(write_id: str, partition_id: int) -> str:
+    """Relative path of the published batches of one task."""
+    return f"write_id={write_id}/partition_id={partition_id}"
 
 
 @dataclass
 class StagedBatches(WriterCommitMessage):
-    """Files one task attempt staged: (staged path, published path) pairs."""
+    """The folder that one task attempt staged and where it belongs; None if
+    the task had no records."""
 
-    files: list = field(default_factory=list)
+    staged: str | None = None
+    published: str | None = None
 
 
 class FolderBatchWriter(DataSourceArrowWriter):
@@ -95,15 +97,12 @@ class FolderBatchWriter(DataSourceArrowWriter):
         fs, root = _fs(self.root)
         stage = f"{root}/_staging/write_id={self.write_id}/task-{ctx.taskAttemptId()}"
         fs.create_dir(stage, recursive=True)
-        message = StagedBatches()
         pending = None
         seq = 0
 
         def flush(lines, seq_no: int) -> None:
-            staged = f"{stage}/batch-{seq_no:08d}.txt"
-            with fs.open_output_stream(staged) as out:
+            with fs.open_output_stream(f"{stage}/batch-{seq_no:08d}.txt") as out:
                 out.write(_text_bytes(lines))
-            message.files.append((staged, f"{root}/{batch_file(self.write_id, pid, seq_no)}"))
 
         for batch in iterator:
             lines = _terminated(batch.column(self.column), self.terminator)
@@ -113,7 +112,8 @@ class FolderBatchWriter(DataSourceArrowWriter):
                 pending, seq = pending.slice(self.batch_rows), seq + 1
         if pending is not None and len(pending):
             flush(pending, seq)
-        return message
+            seq += 1
+        return StagedBatches(stage, f"{root}/{partition_folder(self.write_id, pid)}") if seq else StagedBatches()
 
     def _drop_staging(self, fs, root: str) -> None:
         """Remove this write's staging folder, including files of task
@@ -126,12 +126,10 @@ class FolderBatchWriter(DataSourceArrowWriter):
 
     def commit(self, messages: list) -> None:
         fs, root = _fs(self.root)
+        fs.create_dir(f"{root}/write_id={self.write_id}", recursive=True)
         for m in messages:
-            if m is None:
-                continue
-            for staged, final in m.files:
-                fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
-                fs.move(staged, final)
+            if m is not None and m.staged:
+                fs.move(m.staged, m.published)
         self._drop_staging(fs, root)
 
     def abort(self, messages: list) -> None:

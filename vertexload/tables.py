@@ -19,6 +19,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of its file system. One without a scheme is on
+    the cluster's default file system, which need not be the local disk."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of its Hadoop file system (local, HDFS
     or object store alike). Folders that jobs create on first write (progress
