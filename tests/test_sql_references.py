@@ -10,9 +10,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from vertexload.jobs import acks, catalog, checks, feed, graphs, lines, loads, streams, vertices
+from vertexload.jobs import acks, catalog, checks, feed, graphs, lines, loads, streams, upkeep, vertices
 
-MODULES = [acks, catalog, checks, feed, graphs, lines, loads, streams, vertices]
+MODULES = [acks, catalog, checks, feed, graphs, lines, loads, streams, upkeep, vertices]
 CASES = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES

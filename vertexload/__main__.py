@@ -27,12 +27,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from vertexload.jobs import acks, catalog, checks, feed, graphs, lines, loads, streams, vertices
+from vertexload.jobs import acks, catalog, checks, feed, graphs, lines, loads, streams, upkeep, vertices
 from vertexload.plans.catalog import GraphCatalog
 from vertexload.plans.configured import load_configured_source, read_config
 from vertexload.tables import read_table
 
-MODULES = (loads, feed, lines, acks, catalog, vertices, graphs, checks, streams)
+MODULES = (loads, feed, lines, acks, catalog, vertices, graphs, checks, upkeep, streams)
 
 
 def available_jobs() -> dict:

@@ -92,6 +92,15 @@ def read_delivered(spark: SparkSession, target: str, write_id: str, fmt: TextFor
 BATCH = ["write_id", "partition_id", "seq_no"]
 
 
+def delivered_contents(spark: SparkSession, target: str, write_id: str, key: str = "id", fmt: TextFormat = RAW) -> DataFrame:
+    """Which keys each batch of a delivery held, from the published files: the
+    batch and the key (the records' first field, an integer)."""
+    lines = read_delivered(spark, target, write_id, fmt)
+    seq_no = F.regexp_extract("batch_file", r"batch-(\d+)\.txt$", 1).cast("bigint")
+    held = F.substring_index("line", fmt.separator, 1).cast("bigint")
+    return lines.select(F.lit(write_id).alias("write_id"), F.col("partition_id").cast("int"), seq_no.alias("seq_no"), held.alias(key))
+
+
 def redeliver_failed(
     spark: SparkSession,
     vertices: DataFrame,
