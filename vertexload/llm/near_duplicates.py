@@ -12,9 +12,13 @@ shingles in order, within a band as wide as the least similarity allows. Classes
 are the connected components of the pairs that pass.
 
 Pages that share much text can be unlike that central one and still like each
-other. So all that agree on two values and are in different classes are compared
-too: in rounds, with a few of them first and with four times as many each time.
-Classes that grow together in one round need no more comparisons in the next.
+other. So all documents that agree on a value and are in different classes are
+sampled again: each keeps its minimum shingles in an order that puts rare ones
+first, and as many of them as may be missing in a similar document, so any two
+similar ones share one. What a whole family shares is not rare, and brings no two
+of its members together. Those that do meet are compared in rounds, with a few of
+them first and with four times as many each time. Classes that grow together in
+one round need no more comparisons in the next.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ from pyspark.sql.types import DoubleType
 
 from vertexload.llm.components import connected_components
 from vertexload.llm.scratch import Scratch
-from vertexload.llm.text_blocks import PLAIN_WORDS, Tokens, column_bytes, mixed, row_blocks, window_hashes, within_rows
+from vertexload.llm.text_blocks import PLAIN_WORDS, Tokens, mixed, row_blocks, window_hashes, within_rows
 
 SHINGLE_WORDS = 5
 HASHES = 12
@@ -122,77 +126,94 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, data, starts in row_blocks(batch.column(2)):
-                rows, values = sketches(*numbered_shingles(Tokens(data, starts, PLAIN_WORDS)))
+                shingles, first = numbered_shingles(Tokens(data, starts, PLAIN_WORDS))
+                rows, values = sketches(shingles, first)
                 sizes = np.zeros(hi - lo + 1, np.int32)
                 sizes[rows + 1] = HASHES
                 lists = pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), values.ravel().view(np.int64))
                 part = batch.slice(lo, hi - lo)
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), lists], ["key", "copy", "sketch"])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), lists, pa.array(np.diff(first))], ["key", "copy", "sketch", "shingles"])
 
     kind = docs.schema["key"].dataType.simpleString()
     lowered = docs.withColumn("text", F.lower("text"))
-    all_docs = scratch.keep(lowered.mapInArrow(sketch, f"key {kind}, copy binary, sketch array<long>"), "sketches")
+    all_docs = scratch.keep(lowered.mapInArrow(sketch, f"key {kind}, copy binary, sketch array<long>, shingles long"), "sketches")
     # one row for each different text, however many copies it has
-    texts = all_docs.where("size(sketch) > 0").groupBy("copy").agg(F.first("sketch").alias("sketch"))
+    texts = all_docs.where("size(sketch) > 0").groupBy("copy").agg(F.first("sketch").alias("sketch"), F.first("shingles").alias("shingles"))
+    texts = scratch.keep(texts, "different-texts")
 
     values = texts.select("copy", F.posexplode("sketch").alias("nth", "value"))
     shared = values.groupBy("nth", "value").agg(F.count("*").alias("n")).where("n > 1")
     members = scratch.keep(values.join(shared, ["nth", "value"]), "members")
     central = members.groupBy("copy").agg(F.sum(F.log("n")).alias("weight"))
     hubs = members.join(central, "copy").groupBy("nth", "value").agg(F.max(F.struct("weight", "copy"))["copy"].alias("hub"))
-    pairs = members.join(hubs, ["nth", "value"]).where("copy <> hub").select("copy", "hub").distinct()
 
-    agreed = F.aggregate(F.zip_with("sketch", "hub_sketch", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
-    pairs = pairs.join(texts, "copy").join(texts.select(F.col("copy").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
-    pairs = scratch.keep(pairs.where(agreed >= LEAST_AGREED).select("copy", "hub"), "pairs")
+    def likely(pairs: DataFrame) -> DataFrame:
+        """The pairs that can be similar enough, by their lengths and sketches."""
+        agreed = F.aggregate(F.zip_with("sketch", "hub_sketch", lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
+        both = pairs.join(texts, "copy").join(texts.select(F.col("copy").alias("hub"), F.col("sketch").alias("hub_sketch"), F.col("shingles").alias("hub_shingles")), "hub")
+        return both.where(near_lengths & (agreed >= LEAST_AGREED)).select("copy", "hub")
 
-    def texts_of(copies: DataFrame, name: str) -> DataFrame:
-        return scratch.keep(docs.select("copy", "text").join(copies, "copy", "left_semi").groupBy("copy").agg(F.lower(F.first("text")).alias("text")), name)
+    near_lengths = F.least("shingles", "hub_shingles") >= F.greatest("shingles", "hub_shingles") * (least - 1e-9)
+    pairs = scratch.keep(likely(members.join(hubs, ["nth", "value"]).where("copy <> hub").select("copy", "hub").distinct()), "pairs")
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, data, starts in row_blocks(batch.column(1)):
+                own, first = numbered_shingles(Tokens(data, starts, PLAIN_WORDS))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(first.astype(np.int32), own.view(np.int64))], ["copy", "own"])
+
+    def shingles_of(copies: DataFrame, name: str) -> DataFrame:
+        """Each text's shingles in order, made once however often it is compared."""
+        found = lowered.select("copy", "text").join(copies, "copy", "left_semi").groupBy("copy").agg(F.first("text").alias("text"))
+        return scratch.keep(found.mapInArrow(shingle, "copy binary, own array<long>"), name)
 
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        scores = []
-        for one, other in zip(*([numbered_shingles(Tokens(*column_bytes(x.slice(i, 1)), PLAIN_WORDS))[0] for i in range(len(x))] for x in (a, b)), strict=True):
-            scores.append(similarity(one, other, least))
-        return pa.array(scores, pa.float64())
+        (one, at), (other, to) = ((x.values.to_numpy(), x.offsets.to_numpy()) for x in (a, b))
+        return pa.array([similarity(one[at[i] : at[i + 1]], other[to[i] : to[i + 1]], least) for i in range(len(a))], pa.float64())
 
     def alike(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
-        both = pairs.join(bodies, "copy").join(bodies.select(F.col("copy").alias("hub"), F.col("text").alias("hub_text")), "hub")
-        return both.where(F.arrow_udf(compare, DoubleType())("text", "hub_text") > 0).select(F.col("copy").alias("a"), F.col("hub").alias("b"))
+        both = pairs.join(bodies, "copy").join(bodies.select(F.col("copy").alias("hub"), F.col("own").alias("hub_own")), "hub")
+        return both.where(F.arrow_udf(compare, DoubleType())("own", "hub_own") > 0).select(F.col("copy").alias("a"), F.col("hub").alias("b"))
 
     wanted = pairs.select("copy").unionByName(pairs.select(F.col("hub").alias("copy"))).distinct()
-    links = scratch.keep(alike(pairs, texts_of(wanted, "texts")), "links")
-    scratch.drop("pairs", "texts")
+    links = scratch.keep(alike(pairs, shingles_of(wanted, "compared")), "links")
+    scratch.drop("pairs", "compared")
     classes = connected_components(links)
 
-    def unsettled(table: DataFrame, *bucket: str) -> DataFrame:
-        """The rows of buckets that hold different classes, with their class."""
-        placed = table.join(classes.withColumnRenamed("node", "copy"), "copy", "left").withColumn("class", F.coalesce("component", "copy")).drop("component")
+    def in_classes(table: DataFrame) -> DataFrame:
+        return table.join(classes.withColumnRenamed("node", "copy"), "copy", "left").withColumn("class", F.coalesce("component", "copy")).drop("component")
+
+    def unsettled(placed: DataFrame, *bucket: str) -> DataFrame:
+        """The rows of buckets that hold different classes."""
         mixed_up = placed.groupBy(*bucket).agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
         return placed.join(mixed_up, [*bucket], "left_semi")
 
-    # A bucket for each two values of a document
-    own = unsettled(members.select("copy", "nth", "value"), "nth", "value").groupBy("copy").agg(F.sort_array(F.collect_list(F.struct("nth", "value"))).alias("own"))
-    twos = F.flatten(F.transform("own", lambda one, i: F.transform(F.slice("own", i + 2, HASHES), lambda other: F.xxhash64(one, other))))
-    rest = scratch.keep(unsettled(own.select("copy", F.explode(twos).alias("bucket")), "bucket").drop("class"), "rest")
+    open_texts = unsettled(in_classes(members.select("copy", "nth", "value")), "nth", "value").select("copy").distinct()
+    bodies = shingles_of(open_texts, "open")
     scratch.drop("members")
+    each = bodies.select("copy", F.explode("own").alias("bucket"))
+    common = each.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    by_rarity = each.join(common, "bucket").groupBy("copy").agg(F.sort_array(F.collect_list(F.struct("n", "bucket"))).alias("common")).join(texts, "copy")
+    # The rarest are those of one document only: they take their part of the sample, and match nothing.
+    sampled = F.col("shingles") - F.ceil(F.col("shingles") * least - 1e-6) + 1 - (F.col("shingles") - F.size("common"))
+    sample = F.slice("common", F.lit(1), F.greatest(sampled, F.lit(0)).cast("int"))["bucket"]
+    rest = scratch.keep(by_rarity.select("copy", "shingles", F.explode(sample).alias("bucket")), "rest")
     largest = rest.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0
-    if largest:
-        bodies = texts_of(rest.select("copy").distinct(), "rest-texts")
     # Digests are evenly spread, so the hubs of a round are those in a range of them.
     place = F.conv(F.hex(F.substring("copy", 1, 6)), 16, 10).cast("double") / 2**48 * largest
     done, turn = 0, 0
     while done < largest:
         reach = max(4, 4 * done)
-        still = scratch.keep(unsettled(rest, "bucket"), f"still-{turn}")
-        hubs = still.where((place >= done) & (place < reach)).select("bucket", F.col("copy").alias("hub"), F.col("class").alias("hub_class"))
-        pairs = still.join(hubs, "bucket").where("hub < copy and class <> hub_class").select("copy", "hub").distinct()
-        found = scratch.keep(alike(pairs, bodies), f"links-{turn}")
+        still = scratch.keep(unsettled(in_classes(rest), "bucket"), f"still-{turn}")
+        hubs = still.where((place >= done) & (place < reach)).select("bucket", F.col("copy").alias("hub"), F.col("class").alias("hub_class"), F.col("shingles").alias("hub_shingles"))
+        pairs = still.join(hubs, "bucket").where(F.expr("hub < copy and class <> hub_class") & near_lengths).select("copy", "hub").distinct()
+        found = scratch.keep(alike(likely(pairs), bodies), f"links-{turn}")
         if not found.isEmpty():
             links = links.unionByName(found)
             classes = connected_components(links)
         scratch.drop(f"still-{turn}")
         done, turn = reach, turn + 1
-    scratch.drop("rest", "rest-texts")
+    scratch.drop("rest", "open", "different-texts")
 
     placed = all_docs.select("key", "copy").join(classes.withColumnRenamed("node", "copy"), "copy", "left").select("key", F.coalesce("component", "copy").alias("class"))
     groups = placed.where("class is not null").groupBy("class").agg(F.min("key").alias("group_id"), F.count("*").alias("group_size"))
