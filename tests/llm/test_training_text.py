@@ -8,7 +8,10 @@ import random
 import numpy as np
 import tiktoken
 
-from vertexload.llm import bpe, contamination, html_text, language, linear, quality, top_scores, warc
+from pyspark.sql import functions as F
+
+from vertexload.llm import bpe, contamination, html_text, language, linear, quality, repeated_passages, top_scores, warc
+from vertexload.llm.scratch import owners_for
 
 
 def test_bpe_equals_the_whole_text_encoder_and_comes_back(spark):
@@ -173,6 +176,23 @@ def test_archives_come_back_whole_from_any_ranges(spark, work_dir):
         for i, _, html in pages
     )
     for size in (997, 50_000, 1 << 24):
-        found = warc.read_archives(archives, size).collect()
+        records = warc.read_archives(archives, size)
+        found = records.collect()
         assert sorted((r.record_id, r.record_type, r.refers_to, r.payload_bytes, r.payload_digest.removeprefix("sha256:")) for r in found) == expected
         assert all(r.payload is None or hashlib.sha256(r.payload).hexdigest() == r.payload_digest[7:] for r in found)
+        if size == 50_000:
+            assert records.select(F.spark_partition_id()).distinct().count() > 1, "ranges are read by different tasks"
+
+
+def test_more_text_gives_more_owners(spark, monkeypatch):
+    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [owners_for(spark, n, 10) for n in (0, 10 * shares, 10 * shares + 1, 1000 * shares)] == [shares, shares, shares + 1, 100 * shares]
+    texts = [(i, f"word{i} and some more words like these {'x' * (i % 7)}") for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    ranks = bpe.read_ranks(bpe.vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    few = {(r.doc_id, bytes(r.ids)) for r in bpe.encode(docs, ranks).collect()}
+    passages = {tuple(r) for r in repeated_passages.without_repeated_passages(docs, window=4).collect()}
+    monkeypatch.setattr(bpe, "OWNER_BYTES", 300)
+    monkeypatch.setattr(repeated_passages, "OWNER_WORDS", 50)
+    assert {(r.doc_id, bytes(r.ids)) for r in bpe.encode(docs, ranks).collect()} == few
+    assert {tuple(r) for r in repeated_passages.without_repeated_passages(docs, window=4).collect()} == passages

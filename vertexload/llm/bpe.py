@@ -25,13 +25,17 @@ import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from vertexload.llm.scratch import owners_for
 from vertexload.llm.text_blocks import pack_bytes, pack_numbers, unpack_bytes, unpack_numbers
 
 #: What splits a text into pre-tokens. White space is Unicode's property, as in the reference tokenizer.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 8_000_000
+#: Text for each owner of pre-tokens, so that what one task holds doesn't grow with the corpus.
+OWNER_BYTES = 256 << 20
 #: Compression of what chunks send; it moves twice, so it is worth more time than usual.
 LEVEL = 9
 
@@ -110,7 +114,8 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
     columns are left out.
     """
     spark = docs.sparkSession
-    owners = owners or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if owners is None:
+        owners = owners_for(spark, docs.agg(F.sum(F.octet_length(text))).first()[0] or 0, OWNER_BYTES)
     shared = spark.sparkContext.broadcast(ranks)
     key_type = docs.schema[key].dataType.simpleString()
 
@@ -176,7 +181,7 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
         return pa.table({key: keys, "ids": column.cast(pa.binary())})
 
     messages = docs.select(key, text).mapInArrow(split, _MESSAGE)
-    encoded = messages.groupBy("owner").applyInArrow(encode_owned, _MESSAGE)
+    encoded = messages.repartition(owners, "owner").groupBy("owner").applyInArrow(encode_owned, _MESSAGE)
     return encoded.groupBy("chunk").applyInArrow(assemble, f"`{key}` {key_type}, ids binary")
 
 

@@ -27,10 +27,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vertexload.llm.scratch import owners_for
 from vertexload.llm.text_blocks import SPACED_WORDS, Tokens, pack_bytes, pack_numbers, row_blocks, unpack_bytes, unpack_numbers, window_hashes, within_rows
 from vertexload.session import new_work_dir
 
 CHUNK_BYTES = 8 << 20
+#: Words for each owner of a range of hashes, so that what one task holds doesn't grow with the corpus.
+OWNER_WORDS = 32_000_000
 
 _CHUNK = "chunk long, words long, keys binary, rows binary, text binary"
 _ASK = "owner int, chunk long, hashes binary, notes binary"
@@ -136,7 +139,6 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
     Of rows with equal keys, one counts as the earlier. ``window`` is even.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "passages")
-    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
     last = 2**63 - 1
 
     def kept(table: DataFrame, name: str) -> DataFrame:
@@ -154,6 +156,7 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
 
     chunks = kept(docs.select(F.col(key).cast("long"), text).mapInArrow(pack, _CHUNK), "chunks")
     total = chunks.agg(F.sum("words")).first()[0] or 0
+    owners = owners_for(spark, total, OWNER_WORDS)
     bits = min(64, max(32, int(total).bit_length() + 8))  # one false hit in some hundred probes
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +214,7 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
         return pa.Table.from_pylist(rows, schema=_ASK_ARROW)
 
     by_chunk = chunks.groupBy("chunk")
-    shared = chunks.mapInArrow(probe, _ASK).groupBy("owner").applyInArrow(_answered(_is_shared), _ANSWER)
+    shared = chunks.mapInArrow(probe, _ASK).repartition(owners, "owner").groupBy("owner").applyInArrow(_answered(_is_shared), _ANSWER)
     asked = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(extend, _ASK)
-    later = asked.groupBy("owner").applyInArrow(later_hashes, _ASK)
+    later = asked.repartition(owners, "owner").groupBy("owner").applyInArrow(later_hashes, _ASK)
     return by_chunk.cogroup(later.groupBy("chunk")).applyInArrow(remove, f"`{key}` long, text string, n_words long, n_removed long")

@@ -1,4 +1,4 @@
-"""Intermediate tables of one job, in the shared folder."""
+"""Intermediate tables of one job, in the shared folder, and shares of its work."""
 
 from __future__ import annotations
 
@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from vertexload.session import new_work_dir
 
 
+def owners_for(spark: SparkSession, amount: int, most: int) -> int:
+    """Into how many shares to split work of this ``amount``, so that none is
+    much over ``most``: at least one for each shuffle partition."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-amount // most))
+
+
 class Scratch:
     """A new folder for tables that a job writes and reads again.
 

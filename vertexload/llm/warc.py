@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 20
+MOST_TASKS = 50_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = "record_id string, record_type string, url string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 _RECORD_ARROW = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("url", pa.string()), ("refers_to", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
@@ -162,7 +163,8 @@ def parsed(record: bytes) -> dict[str, object]:
 def read_archives(archives: DataFrame, range_bytes: int = 16 << 20) -> DataFrame:
     """Every record of the archives listed in ``path`` and ``bytes``.
 
-    Each file is read in ranges of ``range_bytes``, by as many tasks.
+    Each file is read in ranges of ``range_bytes``, by as many tasks, up to
+    ``MOST_TASKS``; beyond that a task reads several.
     ``payload`` is NULL for revisits; ``payload_bytes`` is the length that the
     archived response declared.
     """
@@ -182,4 +184,5 @@ def read_archives(archives: DataFrame, range_bytes: int = 16 << 20) -> DataFrame
                     yield pa.RecordBatch.from_pylist(rows, schema=_RECORD_ARROW)
 
     ranges = archives.where("bytes > 0").select("path", "bytes", F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(range_bytes))).alias("lo"))
-    return ranges.repartition("path", "lo").mapInArrow(read, _RECORD)
+    # An explicit number: left to itself, Spark merges so short a list into one task.
+    return ranges.repartition(min(max(ranges.count(), 1), MOST_TASKS)).mapInArrow(read, _RECORD)
