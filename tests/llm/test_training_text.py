@@ -140,6 +140,25 @@ def test_a_frequent_edited_copy_is_found_beside_an_exact_one(spark):
     assert found == {i: [align(item, edited.split())] for i in range(300)} | {300: [1.0]}
 
 
+def test_copies_without_three_untouched_words_in_a_row_are_found(spark):
+    rng = random.Random(10)
+    items = {i: [f"w{rng.randint(0, 60)}" for _ in range(n)] for i, n in enumerate([3, 4, 5, 5, 8, 13, 30, 31, 40])}
+    docs = {0: "a b x d e".split(), 1: [w for i, word in enumerate(items[6]) for w in ([word, "added"] if i % 2 else [word])]}
+    for i in range(2, 300):
+        words = list(rng.choice([*items.values()]))
+        for _ in range(rng.randint(0, len(words) // 2)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = [f"w{rng.randint(0, 60)}"] * rng.randint(0, 1)
+        docs[i] = [f"w{rng.randint(0, 60)}" for _ in range(rng.randint(0, 30))] + words
+    items[9] = "a b c d e".split()
+    expected = {(i, item): align(own, words) for i, words in docs.items() for item, own in items.items() if align(own, words) >= 0.5}
+    assert expected[0, 9] == 0.6 and 0.5 <= expected[1, 6] < 0.55
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in docs.items()], "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    found = contamination.with_matches(table, tests).collect()
+    assert {(r.doc_id, m.item_id): m.score for r in found for m in r.matches} == expected
+
+
 def test_top_scores_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     vectors = {i: rng.normal(0, 0.3, 16) for i in range(400)}

@@ -1,11 +1,11 @@
 """Finding passages of test items in training documents.
 
-Seeds are runs of a few words of a test item. All of them are looked up in every
-document, however common they are: a copy that leaked often makes its own seeds
-common. Each hit puts the item at a place in the document. If the words there
-could give a match at all, they are aligned with the item (Smith-Waterman), so
-copies with changed, added or missing words are found as well. What is found in
-a document depends on no other document.
+Seeds are pairs of neighbouring words of a test item. A copy that scores high
+enough keeps a known number of them untouched, whatever was changed, added or
+left out. So each item is looked up by its rarest pairs only: one more than a
+copy can lose. A hit puts the item at a place in the document. If enough of its
+pairs are there, the words are aligned with the item (Smith-Waterman). No copy is
+missed, and what is found in a document depends on no other document.
 
 Test items are taken in blocks of bounded size. Only a block's seeds are sent
 to the tasks; the documents are never shuffled.
@@ -13,6 +13,7 @@ to the tasks; the documents are never shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,14 +25,14 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 
 from vertexload.llm.text_blocks import PLAIN_WORDS, Tokens, column_bytes, row_blocks, window_hashes, within_rows
 
-SEED_WORDS = 3
+SEED_WORDS = 2
 ITEMS = 5_000
 MATCH = StructType([StructField("item_id", LongType()), StructField("score", DoubleType()), StructField("at_word", LongType())])
 
 
 @dataclass
 class Seeds:
-    """Test items as word hashes, and their seeds sorted by hash."""
+    """Test items as word hashes, and their rarest seeds sorted by hash."""
 
     ids: np.ndarray
     words: list[np.ndarray]
@@ -53,15 +54,33 @@ class Seeds:
         return np.repeat(at, n), np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
-def seeds_of(ids: list[int], texts: list[str]) -> Seeds:
+def intact_seeds(words: int, least: float) -> int:
+    """How many seeds of an item a copy of score ``least`` has at least: each
+    change costs a point and breaks up one pair of neighbouring equal words."""
+    return max(math.ceil(words * least - 1e-9) - 1, 1)
+
+
+def seeds_of(ids: list[int], texts: list[str], least: float) -> Seeds:
     data, rows = column_bytes(pa.array([t.lower() for t in texts], pa.string()))
     tokens = Tokens(data, rows, PLAIN_WORDS)
     windows = within_rows(tokens.first, SEED_WORDS)
-    hashes = window_hashes(tokens.hashes, SEED_WORDS)[windows]
+    hashes = window_hashes(tokens.hashes, SEED_WORDS)[windows] if len(windows) else np.zeros(0, np.uint64)
     item = np.searchsorted(tokens.first, windows, "right") - 1
-    order = np.argsort(hashes, kind="stable")
+
+    def uses(x: np.ndarray) -> np.ndarray:
+        _, which, n = np.unique(x, return_inverse=True, return_counts=True)
+        return n[which]
+
+    # Of seeds as frequent as each other, those of rare words come first.
+    of_words = uses(tokens.hashes)
+    order = np.lexsort((of_words[windows] * of_words[windows + 1], uses(hashes), item)) if len(windows) else windows
+    sizes = np.diff(tokens.first)
+    rank = np.arange(len(order)) - np.searchsorted(item, item)
+    needed = np.array([n - intact_seeds(n, least) if n > SEED_WORDS else 0 for n in sizes.tolist()], np.int64)
+    chosen = order[rank < needed[item]]
+    chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
     words = [tokens.hashes[a:b] for a, b in zip(tokens.first, tokens.first[1:], strict=False)]
-    return Seeds(np.array(ids, np.int64), words, hashes[order], item[order], (windows - tokens.first[item])[order])
+    return Seeds(np.array(ids, np.int64), words, hashes[chosen], item[chosen], (windows - tokens.first[item])[chosen])
 
 
 def aligned(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -84,27 +103,29 @@ def find(tokens: Tokens, seeds: Seeds, near: np.ndarray, least: float) -> list[t
     windows = within_rows(tokens.first, SEED_WORDS)
     if not len(windows):
         return []
-    at, seed = seeds.hits(window_hashes(tokens.hashes, SEED_WORDS)[windows], near)
+    pairs = np.zeros(len(tokens.hashes), np.uint64)  # 0 at a row's last word
+    pairs[windows] = window_hashes(tokens.hashes, SEED_WORDS)[windows]
+    at, seed = seeds.hits(pairs, near)
     if not len(at):
         return []
-    at, item = windows[at], seeds.item[seed]
+    item = seeds.item[seed]
     row = np.searchsorted(tokens.first, at, "right") - 1
-    sizes = np.array([len(words) for words in seeds.words])[item]
-    start = at - seeds.place[seed]
-    # Hits that put the item at about the same place share a passage of three times its spare room.
-    room = np.maximum(sizes // 4, 2)
-    tried = np.unique(np.stack([item, row, start // room * room], axis=1), axis=0)
+    step = np.maximum(np.array([len(words) for words in seeds.words])[item] // 4, 2)
+    # Hits that put the item at about the same place share a passage.
+    tried = np.unique(np.stack([item, row, (at - seeds.place[seed]) // step * step], axis=1), axis=0)
     found: dict[tuple[int, int], tuple[float, int]] = {}
     for mine in np.split(tried, np.flatnonzero(np.diff(tried[:, 0])) + 1):
         words = seeds.words[mine[0, 0]]
-        room = max(len(words) // 4, 2)
+        own = window_hashes(words, SEED_WORDS)
+        # Each added word moves the rest by one place, and costs a point.
+        room = int(len(words) * (1 - least)) + 1
+        around = np.arange(-room, len(words) + max(len(words) // 4, 2) + room)
         for part in np.split(mine, range(2000, len(mine), 2000)):
-            places = part[:, 2:] - room + np.arange(len(words) + 3 * room)
+            places = part[:, 2:] + around
             inside = (places >= tokens.first[part[:, 1]][:, None]) & (places < tokens.first[part[:, 1] + 1][:, None])
-            passages = np.where(inside, tokens.hashes[np.clip(places, 0, len(tokens.hashes) - 1)], 0)
-            # An alignment has no more points than the passage has words of the item.
-            able = np.isin(passages, words).sum(axis=1) / len(words) >= least
-            part, passages = part[able], passages[able]
+            places = np.clip(places, 0, len(pairs) - 1)
+            able = (np.isin(pairs[places], own) & inside).sum(axis=1) >= intact_seeds(len(words), least)
+            part, passages = part[able], np.where(inside[able], tokens.hashes[places[able]], 0)
             for (i, r, place), points in zip(part.tolist(), aligned(words, passages).tolist(), strict=True):
                 if points / len(words) >= least:
                     found[r, i] = max(found.get((r, i), (0.0, 0)), (points / len(words), -max(0, place - int(tokens.first[r]))))
@@ -143,5 +164,5 @@ def with_matches(docs: DataFrame, items: DataFrame, text: str = "text", to: str
     for block in range(blocks):
         # about ITEMS rows each, and at most a few times as many
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found = F.concat(found, _matches(docs, seeds_of([r.item_id for r in rows], [r.text for r in rows]), words, least))
+        found = F.concat(found, _matches(docs, seeds_of([r.item_id for r in rows], [r.text for r in rows], least), words, least))
     return docs.withColumn(to, found)
