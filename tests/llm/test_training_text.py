@@ -4,6 +4,7 @@ All texts are made up for the tests."""
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import tiktoken
@@ -61,6 +62,22 @@ def test_names_do_not_cut_off_what_holds_the_article():
     assert html_text.main_text(f"<div class='ad'>{body}</div><article><p>A short one.</p></article>") == "A short one."
 
 
+def test_parts_beside_the_densest_container_stay():
+    lines = [f"Paragraph {i} of a text that goes on for a while, as texts do." for i in range(4)]
+    body = "".join(f"<p>{x}</p>" for x in lines)
+    links = "<ul>" + "".join(f"<li><a href='/{i}'>Page {i}</a></li>" for i in range(9)) + "</ul>"
+    whole = "\n".join(["Title", *lines, "Short end."])
+    assert html_text.main_text(f"<div><h1>Title</h1><div>{body}</div><div><p>Short end.</p></div></div>") == whole
+    assert html_text.main_text(f"<body><div>{links}</div><div>{links}<h1>Title</h1><div>{body}</div><div><p>Short end.</p></div></div>") == whole
+
+
+def test_deeply_nested_pages_take_linear_time():
+    for page in ("<div>" * 100_000, "<div class=ad>" * 100_000, "<p><table><td>" + "<div>" * 100_000, "<ul><li>" * 50_000):
+        start = time.process_time()
+        html_text.main_text(page + "deep")
+        assert time.process_time() - start < 20  # minutes, if each tag looked at all open ones
+
+
 def test_quality_and_language_on_held_out_texts(spark):
     rng = random.Random(5)
     words = {"xa": ["shra", "ombo", "tilu", "wen"], "xb": ["krzy", "gdzo", "wiet", "prz"], "xc": ["aioe", "ueia", "oaui", "eaiu"]}

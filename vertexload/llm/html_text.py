@@ -6,13 +6,16 @@ id or class cuts nothing off that holds the article or most of the text. Each
 remaining element gets a density: its characters per tag, lowered by the share
 that stands in links. The container whose children's densities have the
 greatest sum holds the article; other parts are added if they are at least as
-dense as the thinnest element between that container and the body.
+dense as the thinnest element between that container and the body. On a page that
+marks no article, so are the parts right beside that container, such as a title or
+a short last section, unless they are mostly links.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -71,8 +74,10 @@ class _Tree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.open = Element("html", None)
+        self.root = Element("html", None)
         self.elements = [self.root]
+        self.path = [self.root]  # open elements, and below the depths of those of each tag
+        self.depths: defaultdict[str, list[int]] = defaultdict(list, html=[0])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body") and self.has_open(tag):
@@ -80,11 +85,13 @@ class _Tree(HTMLParser):
         ends = CLOSES.get(tag) or (_IN_P if tag in BLOCKS else None)
         if ends:
             self.close_open(*ends)
-        element = Element(tag, self.open, self.open.dropped or self.is_dropped(tag, attrs), self.dropped_names(tag, attrs))
-        self.open.parts.append(element)
+        parent = self.path[-1]
+        element = Element(tag, parent, parent.dropped or self.is_dropped(tag, attrs), self.dropped_names(tag, attrs))
+        parent.parts.append(element)
         self.elements.append(element)
         if tag not in VOID:
-            self.open = element
+            self.depths[tag].append(len(self.path))
+            self.path.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash doesn't close an HTML element
@@ -94,21 +101,20 @@ class _Tree(HTMLParser):
             self.close_open(frozenset([tag]), frozenset(["td", "table"]) - {tag} if tag not in CONTAINERS else frozenset())
 
     def handle_data(self, data: str) -> None:
-        self.open.parts.append(data)
+        self.path[-1].parts.append(data)
 
     def has_open(self, tag: str) -> bool:
-        at: Element | None = self.open
-        while at and at.tag != tag:
-            at = at.parent
-        return at is not None
+        return bool(self.depths[tag])
+
+    def innermost(self, tags: frozenset[str]) -> int:
+        return max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=0)
 
     def close_open(self, tags: frozenset[str], within: frozenset[str]) -> None:
-        at: Element | None = self.open
-        while at and at.parent and at.tag not in within:
-            if at.tag in tags:
-                self.open = at.parent
-                return
-            at = at.parent
+        depth = self.innermost(tags)
+        if depth > self.innermost(within):
+            for element in self.path[depth:]:
+                self.depths[element.tag].pop()
+            del self.path[depth:]
 
     def is_dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED_TAGS:
@@ -166,15 +172,13 @@ def drop_named(elements: list[Element]) -> None:
     named = [e for e in named if id(e) not in frames and (id(e) not in within or e.plain_chars <= most or e.names & beside)]
     chars: dict[str, int] = {}
     own = {id(e): e.names for e in named}
-    for e in named:
-        if id(e) not in within:
-            continue
-        outer, at = set(), e.parent
-        while at:
-            outer |= own.get(id(at), frozenset())
-            at = at.parent
-        for name in e.names - outer:
-            chars[name] = chars.get(name, 0) + e.plain_chars
+    around = {id(elements[0]): own.get(id(elements[0]), frozenset())}  # names of each element and those it is in
+    for e in elements[1:]:
+        outer, names = around[id(e.parent)], own.get(id(e), frozenset())
+        around[id(e)] = outer | names if names else outer
+        if id(e) in within:
+            for name in names - outer:
+                chars[name] = chars.get(name, 0) + e.plain_chars
     common = {name for name, n in chars.items() if n > most} - beside
     for e in named:
         e.dropped = id(e) not in within or bool(e.names - common)
@@ -218,6 +222,9 @@ def content(elements: list[Element]) -> set[int]:
         threshold = min(threshold, at.density)
         if at.tag in ("article", "main"):
             best = at
+    beside = best.parent if not any(e.tag in ("article", "main") for e in found) else None
+    if beside is elements[0] or beside and beside.tag == "body":
+        beside = None  # what stands apart from the article there is the site's
     roots = {id(best)}
     above, at = set(), best
     while at:
@@ -227,7 +234,7 @@ def content(elements: list[Element]) -> set[int]:
     for e in found:
         if e.parent is not None and id(e.parent) in inside:
             inside.add(id(e))
-        elif id(e) not in above and id(e.parent) in above and e.tag in BLOCKS and e.density >= threshold:
+        elif id(e) not in above and id(e.parent) in above and e.tag in BLOCKS and (e.density >= threshold or e.parent is beside and e.link_chars <= e.chars / 2):
             roots.add(id(e))
             inside.add(id(e))
     return roots
