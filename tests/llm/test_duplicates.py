@@ -1,9 +1,12 @@
 """Near duplicates, repeated lines and repeated passages against plain versions.
 
-All texts are made up for the tests."""
+Texts that a test builds are made up for it."""
 
 import random
 import re
+from bisect import bisect_left
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -49,6 +52,41 @@ def test_near_copies_share_a_group(spark):
     assert kept[0].document == "x"
 
 
+def test_classes_equal_those_of_all_pairs(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    shingles = {}
+    for key, text in docs.collect():
+        words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
+        seen, own = Counter(), {}
+        for i in range(len(words) - 4):
+            run = tuple(words[i : i + 5])
+            own[run, seen[run]] = i
+            seen[run] += 1
+        shingles[key] = own
+    root = {key: key for key in shingles}
+
+    def top(x):
+        while root[x] != x:
+            x = root[x]
+        return x
+
+    for (a, one), (b, other) in combinations(sorted(shingles.items()), 2):
+        if not one or not min(len(one), len(other)) >= 0.8 * max(len(one), len(other)):
+            continue
+        if len(common := one.keys() & other.keys()) < 0.8 * max(len(one), len(other)):
+            continue
+        ends = []  # the longest run of common shingles in the same order
+        for place in (other[x] for x in sorted(common, key=one.get)):
+            i = bisect_left(ends, place)
+            ends[i : i + 1] = [place]
+        if len(ends) >= 0.8 * (len(one) + len(other) - len(ends)):
+            first, second = sorted((top(a), top(b)))
+            root[second] = first
+    groups = near_duplicates.near_duplicates(docs).collect()
+    assert len(groups) == len(shingles)
+    assert {r.doc_id: r.group_id for r in groups if shingles[r.doc_id]} == {key: top(key) for key in shingles if shingles[key]}
+
+
 def test_pairs_within_a_family_of_pages_are_found(spark):
     rng = random.Random(9)
     shared, texts = prose(rng, 280), []

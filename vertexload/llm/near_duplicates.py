@@ -15,10 +15,11 @@ Pages that share much text can be unlike that central one and still like each
 other. So all documents that agree on a value and are in different classes are
 sampled again: each keeps its minimum shingles in an order that puts rare ones
 first, and as many of them as may be missing in a similar document, so any two
-similar ones share one. What a whole family shares is not rare, and brings no two
-of its members together. Those that do meet are compared in rounds, with a few of
-them first and with four times as many each time. Classes that grow together in
-one round need no more comparisons in the next.
+similar ones share one. The place of a shared shingle in that order bounds how many
+more two documents can share, so what a whole family has in common, which comes
+late, brings no two of its members together. Those that do meet are compared in
+rounds, with a few of them first and with 64 times as many each time. Classes that
+grow together in one round need no more comparisons in the next.
 """
 
 from __future__ import annotations
@@ -197,16 +198,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     # The rarest are those of one document only: they take their part of the sample, and match nothing.
     sampled = F.col("shingles") - F.ceil(F.col("shingles") * least - 1e-6) + 1 - (F.col("shingles") - F.size("common"))
     sample = F.slice("common", F.lit(1), F.greatest(sampled, F.lit(0)).cast("int"))["bucket"]
-    rest = scratch.keep(by_rarity.select("copy", "shingles", F.explode(sample).alias("bucket")), "rest")
-    largest = rest.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0
+    rest = by_rarity.select("copy", "shingles", (F.col("shingles") - F.size("common")).alias("single"), F.posexplode(sample).alias("nth", "bucket"))
+    # "later": the shingles after this one. Two texts share no more than those and the first one that they share.
+    rest = scratch.keep(rest.select("copy", "shingles", "bucket", (F.col("shingles") - F.col("single") - F.col("nth") - 1).alias("later")), "rest")
+    can_share = F.least("later", "hub_later") + 1 >= (F.col("shingles") + F.col("hub_shingles")) * (least / (1 + least)) - 1e-6
+    # The shorter text of a pair has the stricter bound, so few of the rows can be its.
+    shorter = F.col("later") + 1 >= F.col("shingles") * (2 * least / (1 + least)) - 1e-6
+    largest = rest.where(shorter).groupBy("bucket").count().agg(F.max("count")).first()[0] or 0
     # Digests are evenly spread, so the hubs of a round are those in a range of them.
     place = F.conv(F.hex(F.substring("copy", 1, 6)), 16, 10).cast("double") / 2**48 * largest
     done, turn = 0, 0
     while done < largest:
-        reach = max(4, 4 * done)
+        reach = max(64, 64 * done)
         still = scratch.keep(unsettled(in_classes(rest), "bucket"), f"still-{turn}")
-        hubs = still.where((place >= done) & (place < reach)).select("bucket", F.col("copy").alias("hub"), F.col("class").alias("hub_class"), F.col("shingles").alias("hub_shingles"))
-        pairs = still.join(hubs, "bucket").where(F.expr("hub < copy and class <> hub_class") & near_lengths).select("copy", "hub").distinct()
+        hubs = still.where(shorter & (place >= done) & (place < reach))
+        hubs = hubs.select("bucket", *(F.col(c).alias(f"hub_{c}") for c in ("class", "shingles", "later")), F.col("copy").alias("hub"))
+        ordered = F.struct("hub_shingles", "hub") < F.struct("shingles", "copy")
+        pairs = still.join(hubs, "bucket").where(ordered & F.expr("class <> hub_class") & near_lengths & can_share).select("copy", "hub").distinct()
         found = scratch.keep(alike(likely(pairs), bodies), f"links-{turn}")
         if not found.isEmpty():
             links = links.unionByName(found)
