@@ -120,13 +120,13 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     where = F.struct("place", "line", "document")
     lines = scratch.keep(narrow.mapInArrow(keys, _LINE), "lines")
-    first = lines.groupBy("whole").agg(F.min(where).alias("first"), F.count("*").alias("n"), F.any_value("halves").alias("halves"))
+    first = scratch.keep(lines.groupBy("whole").agg(F.min(where).alias("first"), F.count("*").alias("n"), F.any_value("halves").alias("halves")), "first")
 
     # lines that share a half with a different line
     halves = first.select("whole", F.posexplode("halves").alias("side", "half"))
     common = halves.groupBy("half").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least <> most").select("half")
     close = halves.join(common, "half", "left_semi").groupBy("whole").agg(F.bool_or(F.col("side") % 2 == 0).alias("left"), F.bool_or(F.col("side") % 2 == 1).alias("right"))
-    close = first.join(close, "whole").select("whole", "first", "left", "right")
+    close = scratch.keep(first.join(close, "whole").select("whole", "first", "left", "right"), "places")
 
     def words_of(texts: pa.Array, numbers: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
         for i in range(len(texts)):
@@ -145,14 +145,15 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     wanted = close.groupBy(F.col("first.document").alias("document")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "whole")).alias("lines"))
     bodies = narrow.dropDuplicates(["document"]).join(wanted, "document").select("text", F.col("lines.line").alias("line"), F.col("lines.whole").alias("whole"))
     close = scratch.keep(close.join(bodies.mapInArrow(words, "whole long, words array<long>"), "whole"), "close")
+    scratch.drop("places")
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, len(batch), 1000):
                 part = batch.slice(lo, 1000)
-                own = part.column(3)
+                own = part.column(1)
                 variant, kind, sizes = [], [], []
-                for i, (left, right) in enumerate(zip(part.column(4).to_pylist(), part.column(5).to_pylist(), strict=True)):
+                for i, (left, right) in enumerate(zip(part.column(2).to_pylist(), part.column(3).to_pylist(), strict=True)):
                     line = own[i].values.to_numpy().view(np.uint64)
                     changed, added = variants(line, left, right)
                     itself = mixed(prefix_sums(line)[-1:] + np.uint64(len(line)))
@@ -160,15 +161,19 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
                     kind += [np.zeros(len(changed), np.int8), np.ones(len(added), np.int8), np.full(1, 2, np.int8)]
                     sizes.append(2 * len(changed) + 1)
                 at = pa.array(np.repeat(np.arange(len(part)), sizes))
-                yield pa.RecordBatch.from_arrays([*(part.column(k).take(at) for k in range(3)), pa.array(np.concatenate(variant).view(np.int64)), pa.array(np.concatenate(kind))], ["whole", "place", "line", "variant", "kind"])
+                yield pa.RecordBatch.from_arrays([part.column(0).take(at), pa.array(np.concatenate(variant).view(np.int64)), pa.array(np.concatenate(kind))], ["whole", "variant", "kind"])
 
-    emitted = close.select("whole", "first.place", "first.line", "words", "left", "right").mapInArrow(emit, "whole long, place long, line int, variant long, kind byte")
+    emitted = close.select("whole", "words", "left", "right").mapInArrow(emit, "whole long, variant long, kind byte")
+    # Variants are the bulk of the data, and few are shared. Those are found by
+    # their hashes alone, and only they are joined and compared from then on.
+    shared = scratch.keep(emitted.groupBy("variant").agg(F.count("*").alias("n")).where("n > 1").select("variant"), "shared")
+    met = scratch.keep(emitted.select("variant", "kind", "whole").join(shared, "variant", "left_semi"), "met")
     # A changed word meets a changed word; a line with a word deleted meets a whole line, and the reverse.
     side = lambda kind: F.min(F.when(F.col("kind") == kind, F.struct("place", "line", "whole")))
-    earliest = emitted.groupBy("variant").agg(side(0).alias("changed"), side(1).alias("longer"), side(2).alias("shorter"), F.count("*").alias("n")).where("n > 1").drop("n")
+    placed = met.join(close.select("whole", "first.place", "first.line"), "whole")
+    earliest = placed.groupBy("variant").agg(side(0).alias("changed"), side(1).alias("longer"), side(2).alias("shorter"))
     partner = F.when(F.col("kind") == 0, F.col("changed")).when(F.col("kind") == 1, F.col("shorter")).otherwise(F.col("longer"))
-    # Variants are the bulk of the data, so they meet without their places; the few pairs get those back.
-    pairs = emitted.select("variant", "kind", "whole").join(earliest, "variant").select("whole", partner["whole"].alias("partner")).where("partner <> whole").distinct()
+    pairs = met.join(earliest, "variant").select("whole", partner["whole"].alias("partner")).where("partner <> whole").distinct()
 
     def verify(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([one_edit(x, y) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.bool_())
@@ -181,7 +186,7 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     repeats = first.where("n > 1").select("whole", "first").join(near, "whole", "full")
     gone = lines.select("document", "place", "line", "whole").join(repeats, "whole").where(F.col("near") | (where != F.col("first")))
     gone = scratch.keep(gone.select("document", "line").distinct().groupBy("document").agg(F.sort_array(F.collect_list("line")).alias("gone")), "gone")
-    scratch.drop("lines", "close")
+    scratch.drop("lines", "first", "close", "shared", "met")
 
     marked = docs.withColumn("__document", document).join(gone.withColumnRenamed("document", "__document").withColumnRenamed("gone", "__gone"), "__document", "left")
     return marked.withColumns({text: _without(text, "__gone"), removed: F.coalesce(F.size("__gone"), F.lit(0))}).drop("__document", "__gone")
