@@ -113,9 +113,9 @@ def test_one_edit(a, b, near):
 
 def test_lines_with_one_changed_word_go(spark):
     rng = random.Random(2)
-    lines = [prose(rng, n) for n in (12, 12, 13, 30, 10, 9)]
+    lines = [prose(rng, n) for n in (12, 13, 30, 9, 6, 5, 4, 3)]
     texts = []
-    for i in range(60):
+    for i in range(90):
         picked = []
         for _ in range(4):
             words = list(rng.choice(lines))
@@ -124,13 +124,13 @@ def test_lines_with_one_changed_word_go(spark):
                 words[at : at + rng.randint(0, 1)] = prose(rng, rng.randint(0, 1))
             picked.append(" ".join(words))
         texts.append((i, "\n".join([*picked, "", "...", "short one"])))
-    texts += [(60, None), (61, ""), (None, texts[0][1])]
+    texts += [(90, None), (91, ""), (None, texts[0][1])]
     words = [[re.findall(r"[a-z0-9]+", line.lower()) for line in (t or "").split("\n")] for _, t in texts]
     earlier, expected = [], {}
     for (i, text), own in zip(texts, words, strict=True):
         keep = []
         for line, w in zip((text or "").split("\n"), own, strict=True):
-            gone = bool(w) and any(w == e or min(len(w), len(e)) >= 10 and near_lines.one_edit(w, e) for e in earlier)
+            gone = bool(w) and any(w == e or max(len(w), len(e)) >= 5 and near_lines.one_edit(w, e) for e in earlier)
             earlier.append(w)
             keep += [] if gone else [line]
         expected[i] = None if text is None else "\n".join(keep)

@@ -25,8 +25,9 @@ from pyspark.sql.types import BooleanType, StringType
 from vertexload.llm.scratch import Scratch
 from vertexload.llm.text_blocks import _BASE, PLAIN_WORDS, Tokens, column_bytes, mixed, powers, row_blocks
 
-#: Shorter lines count as repeats only if all their words are equal.
-LEAST_WORDS = 10
+#: One changed word leaves four fifths of a line of five words. Among shorter
+#: lines, which share less, only those with equal words count as repeats.
+LEAST_WORDS = 5
 
 _LINE = "document long, place long, line int, whole long, halves array<long>"
 _BACK = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -89,7 +90,8 @@ def one_edit(a: list[int], b: list[int]) -> bool:
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", removed: str = "removed_lines", least_words: int = LEAST_WORDS) -> DataFrame:
     """Drop every line for which an earlier one has the same words, or differs
-    in one word and has at least ``least_words``; add the count ``removed``.
+    in one word, where the longer of both has at least ``least_words``; add the
+    count ``removed``.
 
     Earlier means a smaller ``key``, or the same document and a line before; of
     different texts under one key, the line with the smaller number is earlier.
@@ -110,7 +112,7 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
                 row = np.searchsorted(rows, starts[:-1], "right") - 1
                 number = np.arange(len(row)) - np.searchsorted(row, row)
                 real = n > 0
-                sizes = np.where(n[real] >= least_words, 4, 0)
+                sizes = np.where(n[real] >= least_words - 1, 4, 0)  # one less, as a word may be missing
                 lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), halves[real][sizes > 0].ravel().view(np.int64))
                 at = pa.array(row[real])
                 yield pa.RecordBatch.from_arrays(
@@ -176,7 +178,7 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     pairs = met.join(earliest, "variant").select("whole", partner["whole"].alias("partner")).where("partner <> whole").distinct()
 
     def verify(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([one_edit(x, y) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.bool_())
+        return pa.array([max(len(x), len(y)) >= least_words and one_edit(x, y) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.bool_())
 
     known = close.select("whole", F.struct("first.place", "first.line", "whole").alias("at"), "words")
     near = (
