@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from vertexload.__main__ import main
+from vertexload.operators import keys
 from vertexload.operators.compare import PARTS, compare_tables, part_digests
 from vertexload.operators.keys import possible_keys, rows_with_keys
 from vertexload.operators.profile import sample_per_group
@@ -50,6 +51,22 @@ def test_possible_keys_by_brute_force(spark, rows):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize("sample_rows, share, passes", [
+    (keys.SAMPLE_ROWS, keys.SHARE, [[("number",), ("pair", "side")]]),
+    # These show nothing, so all sets are tested against all rows.
+    (1, 10**9, [[("pair",), ("side",), ("number",), ("text",)], [("pair", "side"), ("pair", "text"), ("side", "text")]]),
+])
+def test_only_likely_keys_are_tested_against_all_rows(spark, monkeypatch, sample_rows, share, passes):
+    rows = spark.range(4_000).selectExpr("id DIV 2 AS pair", "id % 2 AS side", "NULLIF(id, 7) AS number", "'same' AS text")
+    rows = rows.unionByName(rows.limit(500))
+    seen, tested = [], keys._tested
+    monkeypatch.setattr(keys, "SAMPLE_ROWS", sample_rows)
+    monkeypatch.setattr(keys, "SHARE", share)
+    monkeypatch.setattr(keys, "_tested", lambda table, sets, one_in=1: seen.append(sets) or tested(table, sets, one_in))
+    assert {tuple(r) for r in possible_keys(rows).collect()} == {("number", 1, True), ("pair,side", 2, False)}
+    assert seen[2:] == passes, "after a share of the values and some rows"
+
+
 def test_a_few_keys_skip_most_of_a_stored_table(spark, tmp_path):
     spark.conf.set("parquet.block.size", str(64 << 10))
     try:

find_possible_keys: test only likely keys against all rows, and read the feed twice

Symptom: Finding the keys of a feed shuffled every row whole to drop copies, wrote fingerprints of all columns, then shuffled each row seven more times to see which columns every key needs.
Evidence: On 2.9 million feed rows (0.08 GB) the job read 11,564,424 rows, wrote 747 MB of shuffle and took 0.66 GB of disk; the largest stage alone wrote 455 MB for the seven column sets.
Fix: The needed columns are found from one in 16 values of each set, with all rows that have them, and only the smallest sets left are tested against all rows. Copies are told apart by a row hash inside these passes, which also see NULLs, so nothing is written first.
Effect: at 1 GB of input CPU 1089 -> 409 s, shuffle 9.27 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 9.66 -> 1.64 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 772 -> 671 MB; at 6 GB of input CPU 4900 -> 2376 s, shuffle 51.78 -> 27.45 GB, spill 0.00 -> 0.00 GB, read 63.30 -> 14.36 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 972 -> 399 s, shuffle 7.42 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 1.61 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 805 -> 671 MB.

@@ -12,7 +12,6 @@ from vertexload.operators.keys import possible_keys, rows_with_keys
 from vertexload.operators.profile import sample_per_group
 from vertexload.plans.load import rebuild_graph
 from vertexload.plans.repair import load_ranked_lines, reload_rejects
-from vertexload.session import new_work_dir
 from vertexload.specs import PERSON
 from vertexload.tables import read_table, table_path
 
@@ -54,7 +53,7 @@ WHERE r.id IS NULL OR s.id IS NULL OR s.name IS DISTINCT FROM r.name OR s.age IS
 def find_possible_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest sets of feed columns that identify a row, to choose a
     primary id from."""
-    return possible_keys(read_table(spark, data_dir, "person_feed"), new_work_dir(spark, "keys"))
+    return possible_keys(read_table(spark, data_dir, "person_feed"))
 
 
 FEED_COLUMNS = ("id", "name", "age", "updated_at", "batch_id", "src_path", "ingested_at")
