person_history: shuffle each row once, and spread only keys with many rows

Symptom: The history of a feed shuffled far more than it read: every person's rows were split by hour, so that frequent persons are spread over tasks, and then joined with their groups twice.
Evidence: On 2.9 million feed rows (0.08 GB) the job wrote 958 MB of shuffle and read 1155 MB. Most persons have one row an hour, so there were almost as many groups as rows.
Fix: A sketch finds the persons who hold more than a thousandth of all rows. Only theirs are split by hour; all others are shuffled once by person, and duplicates, neighbours and end times come from that one sorted order. The split rows are read once instead of twice.
Effect: at 1 GB of input CPU 899 -> 362 s, shuffle 9.91 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.74 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 3805 -> 1223 s, shuffle 60.19 -> 8.23 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 10.42 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 503 -> 571 MB; with hot keys, at 1 GB of input CPU 779 -> 398 s, shuffle 9.24 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.67 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 537 -> 370 MB.

@@ -1,24 +1,30 @@
 """Versions of keyed records over time.
 
-A key's rows are never gathered in one task: neighbours are found inside
-(key, hour) groups, and across hours from one row per group.
+Rows are dealt out by key once. A key that holds a large share of them is never
+gathered in one task: its neighbours are found inside (key, hour) groups, and
+across hours from one row per group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vertexload.operators.dedup import latest_per_key
+from vertexload.operators.profile import heavy_hitters
+
+#: Keys with a larger share of all rows are spread over tasks.
+LARGE_SHARE = 0.001
 
 
 def with_neighbour(rows: DataFrame, key: str, at: str, value: str, name: str, after: bool = False) -> DataFrame:
     """Add ``name``: the ``value`` of the key's row just before (or after) in
     order of ``at``, NULL if there is none. ``at`` is unique within a key and
     ``value`` is never NULL."""
-    rows = rows.withColumn("_hour", F.date_trunc("hour", at))
+    # Spark filters the groups that it joins; with the filter on all rows, both sides read one shuffle.
+    rows = rows.withColumn("_hour", F.date_trunc("hour", at)).filter(F.col("_hour").isNotNull())
     nearest = F.min_by if after else F.max_by
 
     def order(c: str):
@@ -34,6 +40,20 @@ def with_neighbour(rows: DataFrame, key: str, at: str, value: str, name: str, af
     )
 
 
+def _with_neighbour_in_task(rows: DataFrame, key: str, at: str, value: str, name: str, after: bool = False) -> DataFrame:
+    """As :func:`with_neighbour`, for keys whose rows fit one task."""
+    nearest = F.lead if after else F.lag
+    return rows.withColumn(name, nearest(value).over(Window.partitionBy(key).orderBy(at)))
+
+
+def _versions(feed: DataFrame, key: str, attrs: Sequence[str], changed: str, landed: str, neighbour: Callable[..., DataFrame]) -> DataFrame:
+    states = latest_per_key(feed, [key, changed], [landed, *attrs], keep=[key, *attrs, changed])
+    states = neighbour(states.withColumn("_state", F.struct(*attrs)), key, changed, "_state", "_before")
+    starts = states.filter(F.col("_before").isNull() | ~F.col("_state").eqNullSafe(F.col("_before")))
+    starts = neighbour(starts, key, changed, changed, "valid_to", after=True)
+    return starts.select(key, *attrs, F.col(changed).alias("valid_from"), "valid_to")
+
+
 def versions(
     feed: DataFrame, key: str = "id", attrs: Sequence[str] = ("name", "age"),
     changed: str = "updated_at", landed: str = "ingested_at",
@@ -41,8 +61,7 @@ def versions(
     """Every version of each key: key, attributes, valid_from and valid_to
     (NULL for the last). Of rows with one change time the last landed counts,
     then the greatest attributes; equal neighbours are one version."""
-    states = latest_per_key(feed, [key, changed], [landed, *attrs], keep=[key, *attrs, changed])
-    states = with_neighbour(states.withColumn("_state", F.struct(*attrs)), key, changed, "_state", "_before")
-    starts = states.filter(F.col("_before").isNull() | ~F.col("_state").eqNullSafe(F.col("_before")))
-    starts = with_neighbour(starts, key, changed, changed, "valid_to", after=True)
-    return starts.select(key, *attrs, F.col(changed).alias("valid_from"), "valid_to")
+    large = F.col(key).isin([r[0] for r in heavy_hitters(feed, key, LARGE_SHARE).collect()])
+    # Sorted by key and change time within a task, all that follows needs no other shuffle.
+    small_keys = _versions(feed.filter(~large).repartition(key), key, attrs, changed, landed, _with_neighbour_in_task)
+    return small_keys.unionByName(_versions(feed.filter(large), key, attrs, changed, landed, with_neighbour))
