@@ -12,6 +12,7 @@ import pytest
 
 from vertexload.llm import near_duplicates, near_lines, repeated_passages
 from vertexload.llm.components import connected_components
+from vertexload.llm.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, document string, place int"
 
@@ -97,6 +98,23 @@ def test_pairs_within_a_family_of_pages_are_found(spark):
     assert found == {i: i - i % 2 for i in range(160)}
 
 
+def test_texts_are_read_for_sketches_and_once_to_compare_them(spark, monkeypatch):
+    rng = random.Random(4)
+    shared, plans, keep = prose(rng, 150), {}, Scratch.keep
+
+    def kept(self, table, name):
+        plans[name] = table._jdf.queryExecution().optimizedPlan().toString()
+        return keep(self, table, name)
+
+    monkeypatch.setattr(Scratch, "keep", kept)
+    texts = [(i, " ".join(shared + prose(rng, 80))) for i in range(30)]
+    texts += [(30 + i, f"{text} {i}") for i, text in texts[:10]]
+    found = {row.doc_id: row.group_id for row in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    assert found == {i: i % 30 for i in range(40)}
+    assert "rest" in plans, "texts that share much, but not enough, are compared again"
+    assert sum("MapInArrow" in plan for plan in plans.values()) == 2
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicates(none).count() == 0

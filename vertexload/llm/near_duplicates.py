@@ -173,12 +173,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         return pa.array([similarity(one[at[i] : at[i + 1]], other[to[i] : to[i + 1]], least) for i in range(len(a))], pa.float64())
 
     def alike(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
-        both = pairs.join(bodies, "copy").join(bodies.select(F.col("copy").alias("hub"), F.col("own").alias("hub_own")), "hub")
-        return both.where(F.arrow_udf(compare, DoubleType())("own", "hub_own") > 0).select(F.col("copy").alias("a"), F.col("hub").alias("b"))
-
-    wanted = pairs.select("copy").unionByName(pairs.select(F.col("hub").alias("copy"))).distinct()
-    links = scratch.keep(alike(pairs, shingles_of(wanted, "compared")), "links")
-    scratch.drop("pairs", "compared")
+        # The columns of both sides keep their names, so that Spark shuffles the shingles once.
+        both = pairs.select(F.col("copy").alias("a"), F.col("hub").alias("b")).join(bodies.alias("one"), F.expr("a = one.copy")).join(bodies.alias("other"), F.expr("b = other.copy"))
+        return both.where(F.arrow_udf(compare, DoubleType())("one.own", "other.own") > 0).select("a", "b")
+
+    def comparable(values: DataFrame) -> DataFrame:
+        """Texts with enough of these sketch values to be similar to another one."""
+        return values.groupBy("copy").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_AGREED).select("copy")
+
+    # All comparisons read these shingles, so the texts are shuffled only once.
+    shingled = shingles_of(comparable(members), "shingled")
+    links = scratch.keep(alike(pairs, shingled), "links")
+    scratch.drop("pairs")
     classes = connected_components(links)
 
     def in_classes(table: DataFrame) -> DataFrame:
@@ -189,9 +195,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         mixed_up = placed.groupBy(*bucket).agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
         return placed.join(mixed_up, [*bucket], "left_semi")
 
-    open_texts = unsettled(in_classes(members.select("copy", "nth", "value")), "nth", "value").select("copy").distinct()
-    bodies = shingles_of(open_texts, "open")
-    scratch.drop("members")
+    open_texts = comparable(unsettled(in_classes(members.select("copy", "nth", "value")), "nth", "value"))
+    bodies = scratch.keep(shingled.join(open_texts, "copy", "left_semi"), "open")
+    scratch.drop("members", "shingled")
     each = bodies.select("copy", F.explode("own").alias("bucket"))
     common = each.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     by_rarity = each.join(common, "bucket").groupBy("copy").agg(F.sort_array(F.collect_list(F.struct("n", "bucket"))).alias("common")).join(texts, "copy")
